@@ -41,11 +41,15 @@ def token_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
     as grouping keys, so callers get them back without a second scan and a
     join.  Texts with no token or no lexicon word still get a row of zeros.
     """
-    toks = tokens(F.col(text_col))
-    pairs = F.transform(toks, lambda t, i: F.struct(
-        t.alias("tok"), F.when(i > 0, F.get(toks, i - 1)).alias("prev")))
     keys = [id_col] + [c for c in keep if c != id_col]
-    exploded = df.select(*keys, F.explode_outer(pairs).alias("_p"))
+    # Tokenise once into a column; each token is then paired with its
+    # predecessor by zipping the array with itself shifted by one, so the
+    # regex never runs again per token.
+    tokenised = df.select(*keys, tokens(F.col(text_col)).alias("_tk"))
+    tk = F.col("_tk")
+    shifted = F.concat(F.array(F.lit(None).cast("string")), tk)
+    pairs = F.zip_with(tk, shifted, lambda t, p: F.struct(t.alias("tok"), p.alias("prev")))
+    exploded = tokenised.select(*keys, F.explode_outer(pairs).alias("_p"))
     lex = lexicon_side(lexicon)
     joined = exploded.join(lex, exploded["_p.tok"] == lex["_tok"], "left")
     signed = F.when(F.col("_p.prev").isin(*NEGATORS), -F.col("_w")).otherwise(F.col("_w"))

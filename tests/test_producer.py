@@ -18,7 +18,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_reference_sql(spark, sf, plan, sql):
     folder = sf_folder(sf)
