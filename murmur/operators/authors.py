@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.functions.timeutil import utc_date
 
@@ -100,3 +101,58 @@ def hot_authors(first: DataFrame, k: int = 10) -> DataFrame:
                         (F.col("posts") / total).alias("share"))
     return ranked.withColumn("cumulative_share", F.sum("share").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+# Stored profile table: the public columns plus the full sighting key of the
+# latest sighting, so later batches can be merged in exactly.
+PROFILE_TABLE = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("screen_name", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("followers_count", T.LongType()),
+    T.StructField("friends_count", T.LongType()),
+    T.StructField("statuses_count", T.LongType()),
+    T.StructField("verified", T.BooleanType()),
+    T.StructField("last_poll_seq", T.LongType()),
+    T.StructField("posts", T.LongType()),
+    T.StructField("last_created_at", T.TimestampType()),
+    T.StructField("last_id_str", T.StringType()),
+])
+
+# Index of known post ids and their authors, for exact post counts.
+ID_INDEX = T.StructType([
+    T.StructField("id_str", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+])
+
+PUBLIC_PROFILE_COLUMNS = [f.name for f in PROFILE_TABLE.fields][:9]
+
+
+def merge_profiles(old: DataFrame, known_ids: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch of sightings: returns (id index, profiles).
+
+    Each author's row is replaced when the batch holds a later sighting
+    (poll round, creation time, id as a number); post counts are recounted
+    from the id index, so loading in halves equals loading at once.
+    """
+    flat = batch.select(F.col("user.id_str").alias("user_id"), "id_str", "poll_seq", "created_at",
+                        *[F.col(f"user.{f}").alias(f) for f in PROFILE_FIELDS])
+    batch_ids = flat.select("id_str", "user_id").distinct()
+    new_ids = batch_ids.join(known_ids.select("id_str"), "id_str", "left_anti")
+    ids = known_ids.select("id_str", "user_id").unionByName(new_ids)
+    candidates = flat.select(
+        "user_id", *PROFILE_FIELDS, F.col("poll_seq").alias("last_poll_seq"),
+        F.col("created_at").alias("last_created_at"), F.col("id_str").alias("last_id_str"))
+    prior = old.select("user_id", *PROFILE_FIELDS, "last_poll_seq", "last_created_at", "last_id_str")
+    both = candidates.unionByName(prior)
+    key = F.struct(F.col("last_poll_seq").alias("a"), F.col("last_created_at").alias("b"),
+                   F.col("last_id_str").try_cast("decimal(38,0)").alias("c"))
+    payload = F.struct(*PROFILE_FIELDS, "last_poll_seq", "last_created_at", "last_id_str")
+    latest = both.groupBy("user_id").agg(F.max_by(payload, key).alias("p"))
+    counts = ids.groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"))
+    profiles = latest.join(counts, "user_id", "left").select(
+        "user_id", *[F.col(f"p.{f}").alias(f) for f in PROFILE_FIELDS],
+        F.col("p.last_poll_seq").alias("last_poll_seq"),
+        F.coalesce(F.col("posts"), F.lit(0)).cast("long").alias("posts"),
+        F.col("p.last_created_at").alias("last_created_at"), F.col("p.last_id_str").alias("last_id_str"))
+    return ids, profiles

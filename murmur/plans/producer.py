@@ -103,3 +103,7 @@ SENTIMENT_BY_POPULARITY_CLASS_SQL = f"""
 SELECT user_popularity, sentiment, count(*) AS posts, count(DISTINCT userID) AS authors
 FROM ({_RECORDS_WITH_SENTIMENT}) GROUP BY user_popularity, sentiment
 """
+
+NEW_RECORDS_SQL = NEW_RECORDS
+
+CLEAN_SEEN_LEDGER_SQL = LEDGER
