@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.text import mentions
+from murmur.session import checkpoint_root
 
 
 def resolvable_names(profiles: DataFrame) -> DataFrame:
@@ -38,6 +39,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     out-edges spread their mass uniformly.  Edges are hash-partitioned by
     source once and kept, so each iteration shuffles only the rank vector.
     """
+    checkpoint_root(edges.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
             .repartition("src").checkpoint(eager=True))
@@ -68,6 +70,7 @@ def components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
 
     Min-label propagation over undirected edges until no label changes.
     """
+    checkpoint_root(edges.sparkSession)
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .distinct().repartition("a").checkpoint(eager=True))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from murmur.session import checkpoint_root
 
 NUM_HASHES = 32
 BANDS = 8
@@ -46,6 +47,7 @@ def group_near_duplicates(posts: DataFrame, id_col: str = "id_str", text_col: st
     ``group_id`` is the smallest id in the group and ``similarity`` the
     MinHash estimate of Jaccard similarity to that post.
     """
+    checkpoint_root(posts.sparkSession)
     sigs = signatures(posts, id_col, text_col).checkpoint(eager=True)
     links = band_keys(sigs, id_col).checkpoint(eager=True)
     # Only bands shared by two or more posts can link anything.

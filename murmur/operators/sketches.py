@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from murmur.session import checkpoint_root
 
 # log2 of the HLL register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -68,6 +69,7 @@ def heavy_hitters(tokens: DataFrame, share: float = 0.01, k: int = 2000) -> Data
     # The summaries are small (at most k + 2 rows per partition); they are
     # checkpointed to the shared checkpoint folder so the totals and the
     # counters below read them instead of re-running the summarising pass.
+    checkpoint_root(tokens.sparkSession)
     summaries = tokens.select("token").mapInPandas(_misra_gries(k), _SUMMARY).checkpoint(eager=True)
     n_seen = summaries.filter(F.col("kind") == "seen").select(F.sum("count")).scalar()
     n_dec = summaries.filter(F.col("kind") == "decrement").select(F.sum("count")).scalar()

@@ -47,6 +47,7 @@ def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     posts = read_table(spark, folder, "posts")
     first = feed.first_sighting(posts)
     return graph.mention_edges(first, authors.latest_profiles(posts)).checkpoint(eager=True)
@@ -89,6 +90,7 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train on stored labels, save the model and test predictions, report quality."""
+    checkpoint_root(spark)
     data = _labelled(spark, folder).checkpoint(eager=True)
     train = data.filter(~F.col("is_test"))
     test = data.filter(F.col("is_test"))

@@ -1,9 +1,10 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate tables (topics, ledgers, outboxes, result folders)
-put them under the folder that the cluster names in ``spark.checkpoint.dir``;
-that folder is shared storage, so executors lost mid-job can be replaced and
-the job continues from what was written.
+and iterative jobs that cut lineage with ``DataFrame.checkpoint()`` use the
+folder that the cluster names in ``spark.checkpoint.dir``; that folder is
+shared storage, so executors lost mid-job can be replaced and the job
+continues from what was written.
 """
 
 from __future__ import annotations
@@ -38,17 +39,17 @@ def build_session(app_name: str = "murmur", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory) and
-    never invents one: a machine-local default would break on a cluster.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
+    Only when neither is set does it choose one, under the session's
+    warehouse folder (shared storage on a cluster), and registers it with the
+    context so ``DataFrame.checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that write intermediate tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_murmur_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
