@@ -32,37 +32,49 @@ def mention_edges(first: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank over weighted edges; scores sum to 1.
 
     Teleport is uniform, out-mass is split by edge weight, and nodes without
     out-edges spread their mass uniformly.  Edges are hash-partitioned by
     source once and kept, so each iteration shuffles only the rank vector.
+    One small aggregate per iteration yields both the L1 change (to stop)
+    and the dangling mass for the next step.  Each rank vector is persisted
+    and every few iterations checkpointed to the shared folder, so a lost
+    executor recomputes only a few steps.
     """
     checkpoint_root(edges.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
             .repartition("src").checkpoint(eager=True))
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().checkpoint(eager=True))
+    all_nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = (all_nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("is_dangling")),
+                            "node", "left")
+             .select("node", F.coalesce(F.col("is_dangling"), F.lit(True)).alias("is_dangling"))
+             .checkpoint(eager=True))
     n = nodes.count()
-    has_out = out_w.select(F.col("src").alias("node"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        dangling = ranks.join(has_out, "node", "left_anti").select(F.sum("rank")).scalar()
-        contrib = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
+    state = nodes.select("node", "is_dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling = state.filter("is_dangling").select(F.sum("rank")).first()[0] or 0.0
+    previous = None
+    for i in range(1, max_iter + 1):
+        contrib = (norm.join(state.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit((1.0 - damping) / n)
-                     + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
-                                         + F.coalesce(dangling, F.lit(0.0)) / F.lit(float(n)))).alias("rank"))
-        new = new.checkpoint(eager=True)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
+        new = state.select("node", "is_dangling").join(
+            contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "is_dangling",
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
+                                                              + F.lit(dangling / n))).alias("rank"))
+        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist()
+        stats = (new.join(state.select("node", F.col("rank").alias("old")), "node")
+                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                      F.sum(F.when(F.col("is_dangling"), F.col("rank"))).alias("dangling"))).first()
+        if previous is not None:
+            previous.unpersist()
+        previous, state = state, new
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks
+    return state.select("node", "rank")
 
 
 def components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
