@@ -14,13 +14,17 @@ def hourly_mentions(rows: DataFrame, ts: str = "created_at", user: str = "user_i
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "mentions", "authors")
 
 
-def hourly_mentions_stream(rows: DataFrame, horizon: str = "48 hours", ts: str = "created_at",
+def hourly_mentions_stream(rows: DataFrame, horizon: str | None = "48 hours", ts: str = "created_at",
                            user: str = "user_id") -> DataFrame:
     """Streaming hourly counts; each window is emitted once after it closes
     (append mode).  Distinct authors come from the window's author set,
-    which is bounded by one hour of activity."""
+    which is bounded by one hour of activity.  Pass ``horizon=None`` when
+    the input already carries a watermark (for example after
+    ``dedup_with_watermark``)."""
     w = F.window(F.col(ts), "1 hour")
-    return (rows.withWatermark(ts, horizon).groupBy(w.alias("w"))
+    if horizon is not None:
+        rows = rows.withWatermark(ts, horizon)
+    return (rows.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("mentions"), F.size(F.collect_set(user)).cast("long").alias("authors"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "mentions", "authors"))
