@@ -72,8 +72,9 @@ def classify_value(value: Column) -> tuple[Column, Column]:
     keys = F.json_object_keys(inner)
     parsed = F.from_json(inner, _PARSE, {"mode": "PERMISSIVE",
                                          "columnNameOfCorruptRecord": "_corrupt"})
-    has_all = F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
-                       lambda k: F.array_contains(keys, k))
+    # array_except evaluates the key list once; a lambda referring to it
+    # would re-parse the JSON for every required key.
+    has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)) == 0
     null_field = (parsed["tweetID"].isNull() | parsed["tweetText"].isNull()
                   | parsed["username"].isNull())
     when_ts = F.try_to_timestamp(parsed["tweetDate"], F.lit(READ_TIME_FORMAT))

@@ -22,16 +22,27 @@ SHINGLE = 3
 
 
 def signatures(posts: DataFrame, id_col: str = "id_str", text_col: str = "text") -> DataFrame:
+    """(id, sig): the MinHash signature of each post's word 3-shingles.
+
+    Shingles are built by zipping the word array with itself shifted by one
+    and two places (no lambda refers back to the array, so the tokenizer
+    runs once per post), exploded, hashed under each seed and reduced with
+    ``min`` aggregates; a post's shingles come from one row, so the partial
+    aggregate collapses them before any shuffle.  Posts without words get no
+    signature.
+    """
     words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    df = posts.select(id_col, words.alias("_w"))
-    n = F.size("_w")
-    shingles = F.when(n <= SHINGLE, F.array(F.array_join(F.col("_w"), " "))).otherwise(
-        F.transform(F.sequence(F.lit(1), n - SHINGLE + 1),
-                    lambda i: F.array_join(F.slice(F.col("_w"), i, SHINGLE), " ")))
-    hashed = df.select(id_col, F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("_h"))
-    sig = F.transform(F.sequence(F.lit(1), F.lit(NUM_HASHES)),
-                      lambda seed: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, seed))))
-    return hashed.filter(F.size("_h") > 0).select(id_col, sig.alias("sig"))
+    w = F.col("_w")
+    n = F.size(w)
+    two = F.zip_with(w, F.slice(w, 2, F.greatest(n, F.lit(1))), lambda x, y: F.concat_ws(" ", x, y))
+    three = F.zip_with(two, F.slice(w, 3, F.greatest(n, F.lit(1))), lambda x, y: F.concat_ws(" ", x, y))
+    shingles = F.when(n <= SHINGLE, F.array(F.array_join(w, " "))).otherwise(F.slice(three, 1, n - SHINGLE + 1))
+    with_words = posts.select(id_col, words.alias("_w")).filter(F.size("_w") > 0)
+    exploded = with_words.select(id_col, F.explode(shingles).alias("_s")).select(
+        id_col, F.xxhash64("_s").alias("_h")).distinct()
+    mins = [F.min(F.xxhash64(F.col("_h"), F.lit(seed))).alias(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]
+    agg = exploded.groupBy(id_col).agg(*mins)
+    return agg.select(id_col, F.array(*[F.col(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]).alias("sig"))
 
 
 def band_keys(sigs: DataFrame, id_col: str = "id_str") -> DataFrame:

@@ -42,18 +42,14 @@ def top_domains(first: DataFrame, k: int = 20) -> DataFrame:
 def cooccurrence(first: DataFrame) -> DataFrame:
     """Posts holding each unordered pair of distinct hashtags.
 
-    Pairs are formed inside each post from its own sorted tag list (bounded
-    by the post's length), then counted with a combinable aggregate.
+    Each post's sorted tag list is exploded with positions; every tag is
+    paired with the tags after it in the same list (bounded by the post's
+    length), and pairs are counted with a combinable aggregate.
     """
     tags = first.select(F.array_sort(hashtags(F.col("text"))).alias("t")).filter(F.size("t") >= 2)
-    n = F.size("t")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.transform(F.slice(F.col("t"), i + 2, n), lambda b: F.struct(
-            F.get(F.col("t"), i).alias("tag_a"), b.alias("tag_b")))))
-    return (tags.select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
-            .agg(F.count(F.lit(1)).alias("posts")))
+    pos = tags.select("t", F.posexplode("t").alias("i", "tag_a"))
+    pairs = pos.select("tag_a", F.explode(F.slice(F.col("t"), F.col("i") + 2, F.size("t"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def copy_paste(first: DataFrame, min_authors: int = 3) -> DataFrame:
