@@ -39,19 +39,35 @@ def latest_profiles(posts: DataFrame) -> DataFrame:
 
 
 def profile_history(posts: DataFrame) -> DataFrame:
-    """Versioned (SCD type 2) history of name, location and verified flag."""
-    flat = posts.select(F.col("user.id_str").alias("user_id"), "id_str", "poll_seq", "created_at",
-                        F.col("user.screen_name").alias("screen_name"),
-                        F.col("user.location").alias("location"),
-                        F.col("user.verified").alias("verified"))
-    w = Window.partitionBy("user_id").orderBy(*sighting_order(flat))
-    attrs = F.struct("screen_name", "location", "verified")
-    changed = ~F.coalesce(F.lag(attrs).over(w).eqNullSafe(attrs), F.lit(False))
-    starts = flat.withColumn("_new", changed).filter("_new")
-    v = Window.partitionBy("user_id").orderBy(*sighting_order(starts))
+    """Versioned (SCD type 2) history of name, location and verified flag.
+
+    A version starts at an author's first sighting and whenever the three
+    attributes differ from the previous sighting (nulls equal nulls).  The
+    comparison runs in two levels so no task sorts all of one author:
+    within each (author, poll round) bucket, and then each bucket's first
+    sighting against the previous bucket's last one (one row per round).
+    """
+    flat = posts.select(F.col("user.id_str").alias("user_id"), "poll_seq", "created_at",
+                        F.col("id_str").try_cast("decimal(38,0)").alias("_idn"),
+                        F.struct(F.col("user.screen_name").alias("screen_name"),
+                                 F.col("user.location").alias("location"),
+                                 F.col("user.verified").alias("verified")).alias("a"))
+    inner = Window.partitionBy("user_id", "poll_seq").orderBy("created_at", "_idn")
+    flat = (flat.withColumn("_rn", F.row_number().over(inner))
+            .withColumn("_prev", F.lag("a").over(inner)))
+    buckets = flat.groupBy("user_id", "poll_seq").agg(
+        F.max_by("a", F.struct("created_at", "_idn")).alias("_last"))
+    across = Window.partitionBy("user_id").orderBy("poll_seq")
+    prev_bucket = buckets.select("user_id", "poll_seq", F.lag("_last").over(across).alias("_prev_last"))
+    heads = flat.filter(F.col("_rn") == 1).join(prev_bucket, ["user_id", "poll_seq"])
+    head_starts = heads.filter(~F.coalesce(F.col("_prev_last").eqNullSafe(F.col("a")), F.lit(False)))
+    inner_starts = flat.filter((F.col("_rn") > 1) & ~F.col("_prev").eqNullSafe(F.col("a")))
+    cols = ["user_id", "poll_seq", "created_at", "_idn", "a"]
+    starts = head_starts.select(*cols).unionByName(inner_starts.select(*cols))
+    v = Window.partitionBy("user_id").orderBy("poll_seq", "created_at", "_idn")
     return starts.select(
-        "user_id", "screen_name", "location", "verified",
-        F.col("poll_seq").alias("valid_from_seq"),
+        "user_id", F.col("a.screen_name").alias("screen_name"), F.col("a.location").alias("location"),
+        F.col("a.verified").alias("verified"), F.col("poll_seq").alias("valid_from_seq"),
         F.lead("poll_seq").over(v).alias("valid_to_seq"),
     ).withColumn("is_current", F.col("valid_to_seq").isNull())
 
@@ -70,18 +86,35 @@ def follower_growth(posts: DataFrame) -> DataFrame:
                     (F.col("last_followers") - F.col("first_followers")).alias("growth")))
 
 
-def sessions(first: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per author: posts less than ``gap`` apart chain up.
+def sessions(first: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per author: posts less than the gap apart chain up.
+
+    Two levels, so a very active author is not sorted on one task:
+
+    1. Session windows within each (author, UTC hour) bucket give partial
+       sessions (first post, last post, count); buckets spread an author's
+       posts over many tasks.
+    2. Each partial session becomes the interval [first, last + gap) and
+       Spark's session window with a per-row gap merges overlapping ones per
+       author.  An author has at most two partial sessions per hour, so this
+       level sorts few rows however much the author posts.
 
-    Uses Spark's session windows, which sort each author's posts and merge
-    them in a streaming pass that spills to disk, so a very active author
-    does not have to fit in memory.
+    Spark merges session windows whose start equals the previous end, but
+    posts exactly one gap apart belong to different sessions; so windows use
+    the gap minus one microsecond, and the reported end adds it back.
     """
-    s = first.select(F.col("user.id_str").alias("user_id"), "created_at")
-    agg = s.groupBy("user_id", F.session_window("created_at", gap).alias("sw")).agg(
-        F.count(F.lit(1)).alias("posts"))
-    return agg.select("user_id", F.col("sw.start").alias("session_start"),
-                      F.col("sw.end").alias("session_end"), "posts")
+    gap_us = gap_minutes * 60 * 1_000_000 - 1
+    s = first.select(F.col("user.id_str").alias("user_id"), "created_at",
+                     F.floor(F.unix_micros("created_at") / F.lit(3_600_000_000)).alias("_hour"))
+    local = s.groupBy("user_id", "_hour", F.session_window("created_at", f"{gap_us} microseconds")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    span = F.concat((F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_us)).cast("string"),
+                    F.lit(" microseconds"))
+    merged = local.groupBy("user_id", F.session_window("_first", span).alias("sw")).agg(
+        F.sum("_n").alias("posts"))
+    end = F.col("sw.end") + F.expr("INTERVAL 1 MICROSECOND")
+    return merged.select("user_id", F.col("sw.start").alias("session_start"),
+                         end.alias("session_end"), F.col("posts").cast("long").alias("posts"))
 
 
 def daily_rank(first: DataFrame, top: int = 5) -> DataFrame:

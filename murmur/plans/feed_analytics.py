@@ -79,7 +79,7 @@ def hot_author_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return authors.sessions(_first(spark, folder), "30 minutes")
+    return authors.sessions(_first(spark, folder), 30)
 
 
 def follower_growth(spark: SparkSession, folder: str) -> DataFrame:

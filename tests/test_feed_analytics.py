@@ -210,3 +210,18 @@ def test_volume_anomaly(spark, data):
             z = (counts[d] - mean) / std if std else None
             assert (r.z is None) == (z is None)
             assert r.is_spike == (z is not None and z > 3)
+
+
+def test_sessions_hand_cases(spark):
+    from murmur.operators.authors import sessions
+    # Invented sightings: a chain of posts 20 minutes apart across midnight,
+    # a post exactly 30 minutes after the last (a new session), and two posts
+    # at the same instant.
+    t0 = dt.datetime(2021, 4, 10, 23, 0)
+    times = [t0 + dt.timedelta(minutes=20 * i) for i in range(6)]
+    times += [times[-1] + dt.timedelta(minutes=30), times[-1] + dt.timedelta(minutes=30)]
+    rows = [(str(i), {"id_str": "u"}, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id_str string, user struct<id_str:string>, created_at timestamp")
+    got = sorted(tuple(r) for r in sessions(df, 30).collect())
+    gap = dt.timedelta(minutes=30)
+    assert got == [("u", times[0], times[5] + gap, 6), ("u", times[6], times[6] + gap, 2)]
