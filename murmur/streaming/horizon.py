@@ -42,6 +42,17 @@ def dedup_with_watermark(stream: DataFrame, horizon: str = "48 hours") -> DataFr
             .dropDuplicates(["id_str", "created_at"]))
 
 
+def dedup_posts(posts: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each id once.  A batch keeps the first sighting; a stream keeps the
+    first id it sees, in checkpointed state that never expires unless a
+    ``horizon`` bounds it (late posts beyond the horizon are then dropped)."""
+    if not posts.isStreaming:
+        return first_sighting(posts)
+    if horizon is None:
+        return posts.dropDuplicates(["id_str"])
+    return dedup_with_watermark(posts, horizon)
+
+
 def round_watermarks(posts: DataFrame, horizon_hours: int = DEFAULT_HORIZON_HOURS,
                      prior_max=None) -> DataFrame:
     """(poll_seq, watermark) per round: running max of earlier rounds minus the horizon.

@@ -108,3 +108,23 @@ def test_hourly_stream_equals_batch(spark, staged):
     want_rows = {r.window_start: tuple(r) for r in want.collect()}
     assert got_rows and all(want_rows[k] == v for k, v in got_rows.items())
     assert len(got_rows) == len({k: v for k, v in got_rows.items()})
+
+
+def test_stream_dedup_survives_restart(spark, staged):
+    from murmur.streaming.horizon import dedup_posts
+    _, posts, rounds = staged
+    half = rounds[len(rounds) // 2]
+    work = tempfile.mkdtemp(prefix="murmur-dedup-")
+    sub = _stage_subset(staged, half)
+
+    def run():
+        stream = spark.readStream.schema(POSTS).option("recursiveFileLookup", True).parquet(sub)
+        (dedup_posts(stream).select("id_str").writeStream.format("parquet").option("path", work + "/out")
+         .option("checkpointLocation", work + "/cp").trigger(availableNow=True).start().awaitTermination())
+    run()
+    for r in rounds:
+        if r > half:
+            os.symlink(os.path.join(staged[0], f"round={r:05d}"), os.path.join(sub, f"round={r:05d}"))
+    run()
+    ids = [r.id_str for r in spark.read.parquet(work + "/out").collect()]
+    assert len(ids) == len(set(ids)) == posts.select("id_str").distinct().count()
