@@ -107,3 +107,15 @@ def topic_publish_delay(spark: SparkSession, folder: str) -> DataFrame:
 def topic_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Records delivered at more than one topic position."""
     return msg.redelivery_audit(read_table(spark, folder, "messages"))
+
+
+def quarantine_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic messages per UTC publish day and reason, with the share
+    of that day's messages, to spot producer or broker faults."""
+    c = msg.classify_messages(read_table(spark, folder, "messages")).select(
+        utc_date(F.col("timestamp")).alias("day"), "reason")
+    per_day = c.groupBy("day").agg(F.count(F.lit(1)).alias("_all"))
+    bad = c.filter(F.col("reason").isNotNull()).groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("messages"))
+    return bad.join(per_day, "day").select("day", "reason", "messages",
+                                            (F.col("messages") / F.col("_all")).alias("share"))

@@ -63,3 +63,13 @@ def test_merge_is_idempotent_and_sets_yes(spark):
     for row in merged:
         if row[4] in ok_ids:
             assert row[8] == "Yes"
+
+
+def test_quarantine_reasons_daily_adds_up(spark):
+    folder = sf_folder("sf0.01")
+    rows = consumer.quarantine_reasons_daily(spark, folder).collect()
+    assert sum(r.messages for r in rows) == consumer.quarantine_bad_messages(spark, folder).count()
+    per_day = {}
+    for r in rows:
+        per_day[r.day] = per_day.get(r.day, 0) + r.share
+    assert all(0 < v <= 1 for v in per_day.values())
