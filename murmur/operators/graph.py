@@ -57,20 +57,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     dangling = state.filter("is_dangling").select(F.sum("rank")).first()[0] or 0.0
     previous = None
     for i in range(1, max_iter + 1):
-        contrib = (norm.join(state.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = state.select("node", "is_dangling").join(
-            contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "is_dangling",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
-                                                              + F.lit(dangling / n))).alias("rank"))
+        # Contributions along edges, plus one row per node carrying its flag
+        # and previous rank, reduced in one aggregation: every node appears
+        # (with or without in-edges) and the old rank is at hand for the
+        # convergence test, with no further join.
+        contrib = norm.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c"),
+            F.lit(0.0).alias("old"), F.lit(False).alias("is_dangling"))
+        own = state.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "is_dangling")
+        summed = contrib.unionByName(own).groupBy("node").agg(
+            F.sum("c").alias("c"), F.sum("old").alias("old"), F.bool_or("is_dangling").alias("is_dangling"))
+        new = summed.select(
+            "node", "is_dangling", "old",
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"))
         new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist()
-        stats = (new.join(state.select("node", F.col("rank").alias("old")), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("is_dangling"), F.col("rank"))).alias("dangling"))).first()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("is_dangling"), F.col("rank"))).alias("dangling")).first()
         if previous is not None:
             previous.unpersist()
-        previous, state = state, new
+        previous, state = state, new.select("node", "is_dangling", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
