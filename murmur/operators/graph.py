@@ -79,7 +79,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return state.select("node", "rank")
+    result = state.select("node", "rank").checkpoint(eager=True)
+    for df in (previous, new):
+        if df is not None:
+            df.unpersist()
+    return result
 
 
 def components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:

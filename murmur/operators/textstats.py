@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import hashtags, link_domains, mentions, squash_spaces, tokens
 from murmur.functions.timeutil import utc_date
+from murmur.operators.scoring import lexicon_side
 
 
 def top_items(items: DataFrame, item: str, k: int) -> DataFrame:
@@ -63,8 +64,8 @@ def copy_paste(first: DataFrame, min_authors: int = 3) -> DataFrame:
 
 def unmatched_words(first: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
     words = first.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
-    lex = lexicon.select(F.col("word").alias("token"))
-    missing = words.join(F.broadcast(lex), "token", "left_anti")
+    lex = lexicon_side(lexicon).select(F.col("_tok").alias("token"))
+    missing = words.join(lex, "token", "left_anti")
     return top_items(missing.groupBy("token").agg(F.count(F.lit(1)).alias("posts")), "token", k)
 
 

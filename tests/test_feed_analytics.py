@@ -225,3 +225,62 @@ def test_sessions_hand_cases(spark):
     got = sorted(tuple(r) for r in sessions(df, 30).collect())
     gap = dt.timedelta(minutes=30)
     assert got == [("u", times[0], times[5] + gap, 6), ("u", times[6], times[6] + gap, 2)]
+
+
+def _mention_first(posts):
+    since = dt.datetime(2021, 4, 10)
+    rows = [p for p in posts if p["lang"] == "en" and p["created_at"] >= since and not p["is_retweet"]
+            and re.search(r"(?<![a-z0-9_])#superleague(?![a-z0-9_])", p["text"].lower())]
+    first = {}
+    for p in sorted(rows, key=lambda r: r["poll_seq"]):
+        first.setdefault(p["id_str"], p)
+    return list(first.values())
+
+
+def test_unmatched_words(spark, data):
+    folder, posts, _, lex = data
+    counts = collections.Counter()
+    for p in _mention_first(posts):
+        counts.update({t for t in re.findall(r"[a-z]+", p["text"].lower()) if t not in lex})
+    want = [(i, t, c) for i, (t, c) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:50], 1)]
+    assert [tuple(r) for r in fa.unmatched_word_topk(spark, folder).orderBy("rank").collect()] == want
+
+
+def test_hot_authors_and_daily_rank(spark, data):
+    folder, _, first, _ = data
+    per = collections.Counter(p["user"]["id_str"] for p in first)
+    top = sorted(per.items(), key=lambda x: (-x[1], x[0]))[:10]
+    total = len(first)
+    got = [tuple(r) for r in fa.hot_author_share(spark, folder).orderBy("rank").collect()]
+    cum = 0.0
+    for (rank, user, posts, share, cshare), (u, c) in zip(got, top):
+        cum += c / total
+        assert (user, posts) == (u, c) and math.isclose(share, c / total) and math.isclose(cshare, cum)
+    assert len(got) == len(top)
+    daily = collections.Counter((utc_day(p["created_at"]), p["user"]["id_str"]) for p in first)
+    want = set()
+    for (d, u), c in daily.items():
+        rank = 1 + sum(1 for (d2, _), c2 in daily.items() if d2 == d and c2 > c)
+        if rank <= 5:
+            want.add((d, u, c, rank))
+    assert {tuple(r) for r in fa.author_daily_rank(spark, folder).collect()} == want
+
+
+def test_language_daily_and_ledger(spark, data):
+    folder, posts, first, _ = data
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for p in first:
+        w = want[(utc_day(p["created_at"]), p["lang"])]
+        w[0] += 1
+        w[1] += p["is_retweet"] is True
+        w[2] += p["is_retweet"] is not True
+    got = {(r.day, r.lang): [r.posts, r.retweets, r.originals] for r in fa.posts_by_language_daily(spark, folder).collect()}
+    assert got == dict(want)
+    lines = [r.line for r in read_table(spark, folder, "seen_ids").collect()]
+    ledger = {re.sub(r"[ \t\r\n]+$", "", x) for x in lines} - {""}
+    feed_ids = {p["id_str"] for p in posts}
+    r = fa.ledger_reconciliation(spark, folder).first()
+    inside = len(ledger & feed_ids)
+    assert (r.ledger_ids, r.feed_ids, r.in_feed, r.not_in_feed) == (len(ledger), len(feed_ids), inside,
+                                                                   len(ledger) - inside)
+    assert math.isclose(r.handled_share, inside / len(feed_ids))
