@@ -5,9 +5,11 @@ keep each accepted post once (smallest partition and offset) and drop posts
 stored by earlier batches; score sentiment; write the outbox (one reply per
 post without a successful receipt) before any send; deliver through the
 caller's sender, if any, and store its receipts; mark Replied from all
-receipts; and store the result rows in the batch's own partition.  Writes
+receipts; and store the result rows in the batch's own partition.  Outputs
 are per-batch overwrites, so a replay after a crash replaces rather than
-duplicates, and the checkpointed offsets make a restart continue.
+duplicates; receipts are appended, since they record sends that happened,
+and a replay only retries posts without a successful one.  The
+checkpointed offsets make a restart continue.
 """
 
 from __future__ import annotations
@@ -87,8 +89,9 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
         if sender is not None:
             box = spark.read.parquet(cfg.outbox_path).filter(F.col("batch_id") == batch_id)
             sent = replies.dispatch_replies(box, sender, batch_id)
-            (sent.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(cfg.receipts_path))
+            # Receipts record sends that already happened, so they are only
+            # ever appended: a replayed batch must not erase earlier ones.
+            sent.write.mode("append").partitionBy("batch_id").parquet(cfg.receipts_path)
             all_receipts = receipts.select(*RECEIPTS.fieldNames()).unionByName(
                 spark.read.schema(RECEIPTS).parquet(cfg.receipts_path))
 
