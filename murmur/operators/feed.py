@@ -114,8 +114,11 @@ def author_popularity(posts: DataFrame) -> DataFrame:
     )
 
 
-def flatten_posts(posts: DataFrame) -> DataFrame:
-    """The ten record fields: author, popularity class and the post itself."""
+def flatten_posts(posts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The ten record fields: author, popularity class and the post itself.
+
+    Columns named in ``extra`` (for example ``poll_seq``) are kept after them.
+    """
     ratio = follower_ratio(F.col("user.followers_count"), F.col("user.friends_count"))
     return posts.select(
         F.col("user.id_str").alias("userID"),
@@ -128,6 +131,7 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
         F.col("id_str").alias("tweetID"),
         F.col("text").alias("tweetText"),
         F.col("created_at").alias("tweetDate"),
+        *extra,
     )
 
 
@@ -136,10 +140,13 @@ def new_mention_records(posts: DataFrame, ledger_ids: DataFrame | None = None,
                         since: dt.datetime | str = DEFAULT_SINCE) -> DataFrame:
     """Filtered, first-sighted, not yet handled posts as flattened records.
 
-    Posts shuffle once, by id, for the first sighting; the ledger anti join
-    reuses that partitioning, so only the ledger moves again.
+    Posts are flattened before the first-sighting window, so a caller that
+    uses only some record fields makes the scan read only those author
+    fields.  Posts shuffle once, by id; the ledger anti join reuses that
+    partitioning, so only the ledger moves again.
     """
-    first = first_sighting(filter_mentions(posts, term, lang, since))
+    flat = flatten_posts(filter_mentions(posts, term, lang, since), extra=("poll_seq",))
+    first = first_sighting(flat, key="tweetID")
     if ledger_ids is not None:
-        first = exclude_seen(first, ledger_ids)
-    return flatten_posts(first)
+        first = exclude_seen(first, ledger_ids, key="tweetID")
+    return first.drop("poll_seq")

@@ -41,17 +41,24 @@ def score_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("id_str", "matches", "polarity", "sentiment")
 
 
-def new_records_with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The producer's new records, each with the sentiment of its text."""
+def new_records_with_sentiment(spark: SparkSession, folder: str,
+                               columns: list[str] | None = None) -> DataFrame:
+    """The producer's new records, each with the sentiment of its text.
+
+    ``columns`` limits the record fields carried along (the id and text are
+    always kept), so the scan reads only what the caller uses.
+    """
     posts = read_table(spark, folder, "posts")
     ledger = feed.clean_ledger(read_table(spark, folder, "seen_ids"))
     records = feed.new_mention_records(posts, ledger)
+    if columns is not None:
+        records = records.select("tweetID", "tweetText", *[c for c in columns if c not in ("tweetID", "tweetText")])
     return scoring.add_sentiment(records, "tweetID", "tweetText", read_table(spark, folder, "lexicon"))
 
 
 def hashtag_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How people feel about the hashtag: new matching posts per sentiment."""
-    rows = new_records_with_sentiment(spark, folder)
+    rows = new_records_with_sentiment(spark, folder, ["userID", "user_popularity"])
     return (rows.groupBy("sentiment")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.countDistinct("userID").alias("authors"),
@@ -60,7 +67,7 @@ def hashtag_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_by_popularity_class(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of new posts and distinct authors per popularity class and sentiment."""
-    rows = new_records_with_sentiment(spark, folder)
+    rows = new_records_with_sentiment(spark, folder, ["userID", "user_popularity"])
     return (rows.groupBy("user_popularity", "sentiment")
             .agg(F.count(F.lit(1)).alias("posts"), F.countDistinct("userID").alias("authors")))
 
