@@ -9,12 +9,23 @@ from murmur.operators import authors, feed, scoring, textstats
 from murmur.sources.tables import read_table
 
 
+def _posts(spark: SparkSession, folder: str, user_fields: tuple[str, ...] = ("id_str",)) -> DataFrame:
+    """Posts with the author struct cut to ``user_fields``.
+
+    Nested fields are not pruned through a window, so the struct is rebuilt
+    before the first-sighting step; the scan then reads only those fields.
+    """
+    posts = read_table(spark, folder, "posts")
+    user = F.struct(*[F.col(f"user.{f}").alias(f) for f in user_fields]).alias("user")
+    return posts.select("id_str", "text", "created_at", "lang", "is_retweet", "poll_seq", user)
+
+
 def _first(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.first_sighting(read_table(spark, folder, "posts"))
+    return feed.first_sighting(_posts(spark, folder))
 
 
 def _mention_first(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.first_sighting(feed.filter_mentions(read_table(spark, folder, "posts")))
+    return feed.first_sighting(feed.filter_mentions(_posts(spark, folder)))
 
 
 def posts_by_language_daily(spark: SparkSession, folder: str) -> DataFrame:
