@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.schemas import RECORD_KEYS, REQUIRED_KEYS
+from murmur.schemas import REQUIRED_KEYS
 
 # ISO-8601 with microseconds and a numeric offset, always in UTC.
 WRITE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -100,4 +100,4 @@ def classify_value(value: Column) -> tuple[Column, Column]:
     return reason, record
 
 
-__all__ = ["encode_record", "classify_value", "RECORD_KEYS", "REASONS"]
+__all__ = ["encode_record", "classify_value", "REASONS"]

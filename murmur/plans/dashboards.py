@@ -44,7 +44,7 @@ def replay_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return results.duplicate_audit(read_table(spark, folder, "results"))
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB): what each plan returns, stated independently.
 LATEST_PER_TWEET_SQL = """
 SELECT UserID, Username, Location, Followers, TweetID, TweetText, CreatedAT, Sentiment, Replied
 FROM results

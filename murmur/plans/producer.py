@@ -72,7 +72,7 @@ def sentiment_by_popularity_class(spark: SparkSession, folder: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("posts"), F.countDistinct("userID").alias("authors")))
 
 
-# Reference SQL (DuckDB) for the plans above.
+# Check SQL (DuckDB): what each plan above returns, stated independently.
 
 FILTER_MENTIONS_SQL = SEARCH
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL for the plans, written for DuckDB over the same tables.
+"""Shared fragments of the check SQL for the plans, written for DuckDB over the same tables.
 
 Each constant states what one plan returns, independently of how the plan
 computes it; the test suite runs both and compares the rows.  Tables are

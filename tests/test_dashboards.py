@@ -1,4 +1,4 @@
-"""Dashboard plans against their reference SQL."""
+"""Dashboard plans against their check SQL."""
 
 from __future__ import annotations
 
@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_plan_matches_reference_sql(spark, sf, plan, sql):
+def test_plan_matches_check_sql(spark, sf, plan, sql):
     folder = sf_folder(sf)
     assert_same_rows(plan(spark, folder), duck_for(folder), sql)

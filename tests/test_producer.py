@@ -1,4 +1,4 @@
-"""Producer plans against their reference SQL, and hand-computed cases."""
+"""Producer plans against their check SQL, and hand-computed cases."""
 
 from __future__ import annotations
 
@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_plan_matches_reference_sql(spark, sf, plan, sql):
+def test_plan_matches_check_sql(spark, sf, plan, sql):
     folder = sf_folder(sf)
     assert_same_rows(plan(spark, folder), duck_for(folder), sql)
