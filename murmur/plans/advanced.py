@@ -13,7 +13,7 @@ from murmur.functions.timeutil import utc_date
 from murmur.operators import authors, feed, graph, model, neardup, results, sampling, scoring, sketches
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
-from murmur.sources.versioned import path_exists
+from murmur.sources.versioned import current_version, new_version_path
 
 
 def distinct_authors_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +68,15 @@ def mention_communities(spark: SparkSession, folder: str) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "size")
 
 
-def model_dir(spark: SparkSession, folder: str) -> str:
-    """Stable folder of the sentiment model trained on one result table."""
+def model_root(spark: SparkSession, folder: str) -> str:
+    """Stable folder holding the versions of the model trained on one result table."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/murmur/models/sentiment-{tag}"
 
 
+PREDICTIONS_MARKER = "test_predictions/_SUCCESS"
+
+
 def _with_lexicon_features(df: DataFrame, id_col: str, lexicon: DataFrame) -> DataFrame:
     cols = df.columns
     scored = scoring.score_texts(df, id_col, "text", lexicon, keep=cols)
@@ -95,10 +98,12 @@ def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
     train = data.filter(~F.col("is_test"))
     test = data.filter(F.col("is_test"))
     fitted = model.build_pipeline("text").fit(train)
-    path = model_dir(spark, folder)
-    fitted.write().overwrite().save(f"{path}/model")
+    # Each training run writes a new version; the test predictions are
+    # written last and mark the version as complete.
+    path = new_version_path(spark, model_root(spark, folder))
+    fitted.write().save(f"{path}/model")
     pred = model.label_predictions(fitted, test).select("TweetID", "label", "prediction_label")
-    pred.write.mode("overwrite").parquet(f"{path}/test_predictions")
+    pred.write.parquet(f"{path}/test_predictions")
     stored = spark.read.parquet(f"{path}/test_predictions")
     metrics = model.evaluate(stored)
     train_rows = train.select(F.count(F.lit(1))).scalar()
@@ -107,9 +112,10 @@ def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Label new hashtag posts with the saved model (trained first if absent)."""
-    path = model_dir(spark, folder)
-    if not path_exists(spark, f"{path}/model/metadata"):
+    path = current_version(spark, model_root(spark, folder), PREDICTIONS_MARKER)
+    if path is None:
         sentiment_model_train(spark, folder).collect()
+        path = current_version(spark, model_root(spark, folder), PREDICTIONS_MARKER)
     fitted = PipelineModel.load(f"{path}/model")
     first = feed.first_sighting(feed.filter_mentions(read_table(spark, folder, "posts")))
     feats = _with_lexicon_features(first.select("id_str", "text"), "id_str", read_table(spark, folder, "lexicon"))

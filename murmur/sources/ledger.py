@@ -31,7 +31,8 @@ def appended_ids(spark: SparkSession, root: str, before_batch: int | None = None
 
 def append_seen_ids(ids: DataFrame, root: str, batch_id: int) -> None:
     """Persist a batch's handled ids; rewriting the batch replaces its folder."""
-    ids.select(F.col("id_str").alias("value")).write.mode("overwrite").text(f"{root.rstrip('/')}/batch={batch_id}")
+    (ids.select(F.col("id_str").alias("value"), F.lit(batch_id).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(root))
 
 
 def compact_ledger(spark: SparkSession, lines: DataFrame, root: str) -> str:

@@ -36,8 +36,9 @@ def write_topic(messages: DataFrame, topic: str, path: str | None = None, batch_
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .parquet(f"{path.rstrip('/')}/batch={batch_id}"))
+    # Only this batch's partition is replaced; other batches are untouched.
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
 def stream_path(path: str) -> str:
@@ -62,5 +63,5 @@ def read_topic(spark: SparkSession, path_or_topic: str, streaming: bool = True,
         r = spark.readStream.schema(MESSAGES).format(fmt)
         if max_per_trigger:
             r = r.option("maxFilesPerTrigger", max_per_trigger)
-        return r.load(stream_path(path_or_topic))
-    return spark.read.schema(MESSAGES).format(fmt).load(path_or_topic)
+        return r.load(stream_path(path_or_topic)).select(*MESSAGES.fieldNames())
+    return spark.read.schema(MESSAGES).format(fmt).load(path_or_topic).select(*MESSAGES.fieldNames())

@@ -24,8 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version under ``root``, or None."""
+def current_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """Folder of the newest committed version under ``root``, or None.
+
+    A version counts once ``<version>/<marker>`` exists; the marker is the
+    last thing its writer produces.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None
@@ -33,21 +37,25 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(status.getPath().suffix("/" + marker)):
                 n = int(name[2:])
                 if best is None or n > best[0]:
                     best = (n, status.getPath().toString())
     return best[1] if best else None
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``root`` and return its folder."""
+def new_version_path(spark: SparkSession, root: str) -> str:
+    """A fresh, not yet existing version folder under ``root``."""
     current = current_version(spark, root)
     n = time.time_ns()
     if current is not None:
         n = max(n, int(current.rsplit("v=", 1)[1]) + 1)
-    path = f"{root.rstrip('/')}/v={n:020d}"
+    return f"{root.rstrip('/')}/v={n:020d}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version under ``root`` and return its folder."""
+    path = new_version_path(spark, root)
     df.write.format(fmt).save(path)
     return path
 
