@@ -77,7 +77,9 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
         earlier = _stored(spark, cfg.results_path, RESULTS, batch_id).select(
             F.col("TweetID").alias("tweetID"))
         fresh = first.join(earlier, "tweetID", "left_anti")
-        scored = scoring.add_sentiment(fresh, "tweetID", "tweetText", lexicon)
+        # Scored posts feed both the outbox and the result rows; keep them
+        # for the batch so scoring runs once.
+        scored = scoring.add_sentiment(fresh, "tweetID", "tweetText", lexicon).persist()
 
         own = _stored(spark, cfg.receipts_path, RECEIPTS, batch_id + 1).select(*RECEIPTS.fieldNames()) \
             if sender is not None else spark.createDataFrame([], RECEIPTS)
@@ -97,6 +99,7 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
 
         rows = results.to_result_rows(replies.reply_status(scored, all_receipts))
         append_results(rows.select(*RESULT_COLUMNS), cfg.results_path, batch_id=batch_id)
+        scored.unpersist()
     finally:
         classified.unpersist()
 
