@@ -26,9 +26,12 @@ def mention_edges(first: DataFrame, profiles: DataFrame) -> DataFrame:
     """(src, dst, weight): distinct posts by src mentioning dst, src != dst."""
     m = first.select("id_str", F.col("user.id_str").alias("src"),
                      F.explode(mentions(F.col("text"))).alias("name"))
-    resolved = m.join(resolvable_names(profiles), "name")
+    # Posts per (author, mentioned name) first, so a name mentioned by many
+    # posts reaches the name join as one row per author, not one per post.
+    per_pair = m.groupBy("src", "name").agg(F.countDistinct("id_str").alias("weight"))
+    resolved = per_pair.join(resolvable_names(profiles), "name")
     return (resolved.filter(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst").agg(F.countDistinct("id_str").alias("weight")))
+            .groupBy("src", "dst").agg(F.sum("weight").cast("long").alias("weight")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -63,10 +63,12 @@ def copy_paste(first: DataFrame, min_authors: int = 3) -> DataFrame:
 
 
 def unmatched_words(first: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
+    # Count first (a combinable aggregate, so frequent words collapse
+    # map-side), then drop lexicon words from the distinct tokens.
     words = first.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
+    counts = words.groupBy("token").agg(F.count(F.lit(1)).alias("posts"))
     lex = lexicon_side(lexicon).select(F.col("_tok").alias("token"))
-    missing = words.join(lex, "token", "left_anti")
-    return top_items(missing.groupBy("token").agg(F.count(F.lit(1)).alias("posts")), "token", k)
+    return top_items(counts.join(lex, "token", "left_anti"), "token", k)
 
 
 def language_daily(first: DataFrame) -> DataFrame:
