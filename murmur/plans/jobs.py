@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.functions.timeutil import utc_date
 from murmur.operators import authors, feed, results
 from murmur.operators import messages as msg
-from murmur.schemas import RECORD_KEYS, RESULT_COLUMNS
+from murmur.schemas import RECORD_KEYS, RESULT_COLUMNS, RESULTS
 from murmur.session import work_dir
 from murmur.sources import catalog, ledger
 from murmur.sources import results as result_store
@@ -123,7 +124,8 @@ def results_batch_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     batched = read_table(spark, folder, "results").withColumn("batch_id", utc_date(F.col("CreatedAT")))
     result_store.append_results(batched, path)
     result_store.append_results(batched, path)
-    return spark.read.parquet(path).select(*RESULT_COLUMNS, "batch_id")
+    stored = T.StructType(RESULTS.fields + [T.StructField("batch_id", T.DateType())])
+    return spark.read.schema(stored).parquet(path).select(*RESULT_COLUMNS, "batch_id")
 
 
 def merge_receipts_into_results(spark: SparkSession, folder: str) -> DataFrame:

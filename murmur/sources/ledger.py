@@ -24,6 +24,9 @@ def appended_ids(spark: SparkSession, root: str, before_batch: int | None = None
     if not path_exists(spark, root):
         return spark.createDataFrame([], T.StructType([T.StructField("id_str", T.StringType())]))
     df = spark.read.option("basePath", root).text(root)
+    if "batch" not in df.columns:
+        # The ledger folder exists but no batch has appended ids yet.
+        return spark.createDataFrame([], T.StructType([T.StructField("id_str", T.StringType())]))
     if before_batch is not None:
         df = df.filter(F.col("batch") < before_batch)
     return clean_ledger(df.withColumnRenamed("value", "line"))

@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from murmur.schemas import MESSAGES
 
 # Offsets of a file-backed topic: the batch id in the high bits, then the
 # row's position within the batch's write.
 _BATCH_SHIFT = 1 << 45
 
+# Layout of a file-backed topic: the message columns plus the batch partition.
+TOPIC_FILES = T.StructType(MESSAGES.fields + [T.StructField("batch", T.LongType())])
+
 
 def write_topic(messages: DataFrame, topic: str, path: str | None = None, batch_id: int = 0,
                 fmt: str = "parquet", kafka_options: dict[str, str] | None = None) -> None:

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions.timeutil import utc_date
@@ -35,6 +36,17 @@ from murmur.sources.versioned import path_exists
 DEFAULT_HORIZON_HOURS = 48
 OUTPUT_COLUMNS = ["id_str", "created_at", "poll_seq", "user_id", "text"]
 
+# Stored layout of the job's output and of the per-batch maximum times.
+STORED = T.StructType([
+    T.StructField("id_str", T.StringType()), T.StructField("created_at", T.TimestampType()),
+    T.StructField("poll_seq", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("text", T.StringType()), T.StructField("lang", T.StringType()),
+    T.StructField("is_retweet", T.BooleanType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+MARKS = T.StructType([T.StructField("max_created_at", T.TimestampType()),
+                      T.StructField("batch_id", T.LongType())])
+
 
 def dedup_with_watermark(stream: DataFrame, horizon: str = "48 hours") -> DataFrame:
     """Native streaming deduplication; one poll round per micro-batch."""
@@ -101,14 +113,14 @@ def horizon_batch(batch: DataFrame, batch_id: int, cfg: HorizonConfig) -> None:
         return
     prior_max = None
     if path_exists(spark, cfg.marks_path):
-        prior = spark.read.parquet(cfg.marks_path).filter(F.col("batch_id") < batch_id)
+        prior = spark.read.schema(MARKS).parquet(cfg.marks_path).filter(F.col("batch_id") < batch_id)
         prior_max = prior.select(F.max("max_created_at")).scalar()
     rows = first_sightings_within_horizon(batch, cfg.horizon_hours, prior_max)
     if path_exists(spark, cfg.output_path):
         # Only ids whose creation time is still above the lowest watermark of
         # this batch can reappear without being late; older ones need no lookup.
         floor = round_watermarks(batch, cfg.horizon_hours, prior_max).select(F.min("watermark")).scalar()
-        emitted = (spark.read.parquet(cfg.output_path)
+        emitted = (spark.read.schema(STORED).parquet(cfg.output_path)
                    .filter((F.col("batch_id") < batch_id)
                            & (F.coalesce(F.col("created_at") >= floor, F.lit(True))))
                    .filter(F.coalesce(F.col("day") >= utc_date(floor), F.lit(True)))
@@ -138,4 +150,4 @@ def read_first_sightings(spark: SparkSession, cfg: HorizonConfig, public: bool =
         return spark.createDataFrame([], "id_str string, created_at timestamp, poll_seq bigint, "
                                          "user_id string, text string, lang string, is_retweet boolean"
                                      ).select(*cols)
-    return spark.read.parquet(cfg.output_path).select(*cols)
+    return spark.read.schema(STORED).parquet(cfg.output_path).select(*cols)

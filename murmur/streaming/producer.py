@@ -22,7 +22,8 @@ from murmur.operators import feed
 from murmur.operators.messages import encode_records
 from murmur.sources.ledger import append_seen_ids, appended_ids
 from murmur.sources.tables import read_posts
-from murmur.sources.topic import read_topic, stream_path, write_topic
+from murmur.sources.topic import TOPIC_FILES, stream_path, write_topic
+from murmur.sources.versioned import path_exists
 
 
 @dataclass
@@ -49,7 +50,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, seed_ledger: DataFrame | None,
         ledger = ledger.unionByName(seed_ledger)
     records = feed.new_mention_records(batch, ledger, cfg.term, cfg.lang, cfg.since)
     write_topic(encode_records(records), cfg.topic, cfg.topic_path, batch_id)
-    published = read_topic(spark, f"{cfg.topic_path}/batch={batch_id}", streaming=False)
+    if not path_exists(spark, cfg.topic_path):
+        return
+    # The ids recorded are those on the topic for this batch (an empty batch
+    # writes no partition and records nothing).
+    published = spark.read.schema(TOPIC_FILES).parquet(cfg.topic_path).filter(F.col("batch") == batch_id)
     _, record = classify_value(F.col("value"))
     ids = published.select(record["tweetID"].alias("id_str"))
     append_seen_ids(ids, cfg.ledger_root, batch_id)

@@ -18,11 +18,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.operators import messages as msg
 from murmur.operators import replies, results, scoring
-from murmur.schemas import RECEIPTS, RECORD_KEYS, RESULT_COLUMNS, RESULTS
+from murmur.schemas import OUTBOX, RECEIPTS, RECORD_KEYS, RESULT_COLUMNS, RESULTS
 from murmur.sources.results import append_results
 from murmur.sources.topic import read_topic
 from murmur.sources.versioned import path_exists
@@ -54,10 +55,19 @@ class RespondConfig:
         return f"{self.out_root}/receipts"
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    if "batch_id" in schema.fieldNames():
+        return schema
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def _stored(spark: SparkSession, path: str, schema, before_batch: int) -> DataFrame:
+    """Rows stored by batches before ``before_batch`` (declared schema, so a
+    folder whose batches wrote nothing reads as empty)."""
+    full = _with_batch(schema)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col("batch_id") < before_batch)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).filter(F.col("batch_id") < before_batch)
 
 
 def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts: DataFrame,
@@ -89,7 +99,8 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(cfg.outbox_path))
 
         if sender is not None:
-            box = spark.read.parquet(cfg.outbox_path).filter(F.col("batch_id") == batch_id)
+            box = spark.read.schema(_with_batch(OUTBOX)).parquet(cfg.outbox_path).filter(
+                F.col("batch_id") == batch_id)
             sent = replies.dispatch_replies(box, sender, batch_id)
             # Receipts record sends that already happened, so they are only
             # ever appended: a replayed batch must not erase earlier ones.
@@ -120,4 +131,4 @@ def start_responder(spark: SparkSession, cfg: RespondConfig, lexicon: DataFrame,
 def read_stored_results(spark: SparkSession, cfg: RespondConfig) -> DataFrame:
     if not path_exists(spark, cfg.results_path):
         return spark.createDataFrame([], RESULTS)
-    return spark.read.parquet(cfg.results_path).select(*RESULT_COLUMNS)
+    return spark.read.schema(_with_batch(RESULTS)).parquet(cfg.results_path).select(*RESULT_COLUMNS)
