@@ -56,6 +56,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .select("node", F.coalesce(F.col("is_dangling"), F.lit(True)).alias("is_dangling"))
              .checkpoint(eager=True))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     state = nodes.select("node", "is_dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = state.filter("is_dangling").select(F.sum("rank")).first()[0] or 0.0
     previous = None

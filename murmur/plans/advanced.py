@@ -97,6 +97,11 @@ def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
     data = _labelled(spark, folder).checkpoint(eager=True)
     train = data.filter(~F.col("is_test"))
     test = data.filter(F.col("is_test"))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: report the row counts and no quality figures.
+        return spark.createDataFrame(
+            [(0, test.count(), None, None, None)],
+            "train_rows bigint, test_rows bigint, accuracy double, macro_f1 double, baseline double")
     fitted = model.build_pipeline("text").fit(train)
     # Each training run writes a new version; the test predictions are
     # written last and mark the version as complete.
@@ -116,6 +121,8 @@ def sentiment_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     if path is None:
         sentiment_model_train(spark, folder).collect()
         path = current_version(spark, model_root(spark, folder), PREDICTIONS_MARKER)
+    if path is None:
+        return spark.createDataFrame([], "id_str string, sentiment string")
     fitted = PipelineModel.load(f"{path}/model")
     first = feed.first_sighting(feed.filter_mentions(read_table(spark, folder, "posts")))
     feats = _with_lexicon_features(first.select("id_str", "text"), "id_str", read_table(spark, folder, "lexicon"))

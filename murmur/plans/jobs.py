@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 from murmur.functions.timeutil import utc_date
 from murmur.operators import authors, feed, results
 from murmur.operators import messages as msg
-from murmur.schemas import RECORD_KEYS, RESULT_COLUMNS, RESULTS
+from murmur.schemas import RECORD, RECORD_KEYS, RESULT_COLUMNS, RESULTS
 from murmur.session import work_dir
 from murmur.sources import catalog, ledger
 from murmur.sources import results as result_store
 from murmur.sources.tables import read_table, table_path
 from murmur.sources.topic import read_topic
-from murmur.sources.versioned import read_current, write_version
+from murmur.sources.versioned import path_exists, read_current, write_version
 from murmur.streaming.producer import IngestConfig, start_ingest
 from murmur.streaming.responder import RespondConfig, read_stored_results, start_responder
 
@@ -36,7 +36,9 @@ def run_ingest(spark: SparkSession, folder: str, root: str, max_files_per_trigge
 
 
 def published_records(spark: SparkSession, topic_path: str) -> DataFrame:
-    """Every record on a file-backed topic, decoded."""
+    """Every record on a file-backed topic, decoded (none if nothing was published)."""
+    if not path_exists(spark, topic_path):
+        return spark.createDataFrame([], RECORD)
     return msg.decode_messages(read_topic(spark, topic_path, streaming=False)).select(*RECORD_KEYS)
 
 
@@ -58,6 +60,8 @@ def limit_intake(spark: SparkSession, folder: str, max_files_per_trigger: int =
 def run_responder(spark: SparkSession, folder: str, root: str, topic_path: str | None = None) -> RespondConfig:
     cfg = RespondConfig(topic_path=topic_path or table_path(folder, "messages"), out_root=root,
                         checkpoint=f"{root}/checkpoints/respond")
+    if topic_path is not None and not path_exists(spark, topic_path):
+        return cfg
     q = start_responder(spark, cfg, read_table(spark, folder, "lexicon"), read_table(spark, folder, "receipts"))
     q.awaitTermination()
     return cfg
@@ -75,8 +79,11 @@ def end_to_end_mentions(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "end_to_end")
     ingest = run_ingest(spark, folder, f"{root}/producer")
     cfg = run_responder(spark, folder, f"{root}/consumer", topic_path=ingest.topic_path)
-    name = catalog.register_results_table(spark, RESULTS_DB, RESULTS_TABLE, cfg.results_path,
-                                          db_location=f"{root}/catalog", partition_col="batch_id")
+    # Each run registers its own table, so a later run never reads an earlier
+    # run's folder through a name that already exists.
+    name = catalog.register_results_table(spark, RESULTS_DB, RESULTS_TABLE + "_" + root.rsplit("-", 1)[1],
+                                          cfg.results_path, db_location=f"{root}/catalog",
+                                          partition_col="batch_id")
     return catalog.read_results(spark, name).select(*RESULT_COLUMNS)
 
 

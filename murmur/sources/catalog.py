@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.schemas import RESULTS_DDL
+from murmur.sources.versioned import path_exists
 
 
 def _q(name: str) -> str:
@@ -26,7 +27,7 @@ def register_results_table(spark: SparkSession, db: str, name: str, path: str,
     cols = RESULTS_DDL + (f", {partition_col} {partition_type}" if partition_col else "")
     parts = f" PARTITIONED BY ({partition_col})" if partition_col else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING PARQUET{parts} LOCATION '{path}'")
-    if partition_col:
+    if partition_col and path_exists(spark, path):
         spark.catalog.recoverPartitions(f"{db}.{name}")
     return f"{db}.{name}"
 
