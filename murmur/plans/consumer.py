@@ -119,3 +119,18 @@ def quarantine_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
     return bad.join(per_day, "day").select("day", "reason", "messages",
                                             (F.col("messages") / F.col("_all")).alias("share"))
+
+
+# Check SQL (DuckDB): what each plan above returns, stated independently.
+RECEIPT_LATEST_STATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM receipts)
+SELECT tweetID, sent_at AS last_sent_at, ok, error_code, ever_ok, attempts FROM (
+  SELECT *, bool_or(ok) OVER (PARTITION BY tweetID) AS ever_ok, count(*) OVER (PARTITION BY tweetID) AS attempts,
+         row_number() OVER (PARTITION BY tweetID ORDER BY sent_at DESC, ok DESC, error_code ASC NULLS FIRST) AS rn
+  FROM d) WHERE rn = 1
+"""
+
+REPLY_FAILURE_CODES_SQL = """
+SELECT (sent_at AT TIME ZONE 'UTC')::DATE AS day, error_code, count(*) AS failures, count(DISTINCT tweetID) AS posts
+FROM (SELECT DISTINCT * FROM receipts) WHERE NOT ok GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators import authors, feed, scoring, textstats
+from murmur.plans.sql_fragments import LEDGER, scores
 from murmur.sources.tables import read_table
 
 
@@ -112,3 +113,64 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("ledger_ids", "feed_ids", "in_feed",
                       (F.col("ledger_ids") - F.col("in_feed")).alias("not_in_feed"),
                       F.try_divide(F.col("in_feed"), F.col("feed_ids")).alias("handled_share"))
+
+
+# Check SQL (DuckDB): what each plan above returns, stated independently.
+_FIRST = "(SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY poll_seq) = 1)"
+
+POSTS_BY_LANGUAGE_DAILY_SQL = f"""
+SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, lang, count(*) AS posts,
+       count(*) FILTER (WHERE is_retweet IS TRUE) AS retweets,
+       count(*) FILTER (WHERE is_retweet IS NOT TRUE) AS originals
+FROM {_FIRST} GROUP BY 1, 2
+"""
+
+AUTHOR_DAILY_RANK_SQL = f"""
+SELECT * FROM (
+  SELECT day, user_id, posts, (rank() OVER (PARTITION BY day ORDER BY posts DESC))::INT AS rank
+  FROM (SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, user.id_str AS user_id, count(*) AS posts
+        FROM {_FIRST} GROUP BY 1, 2))
+WHERE rank <= 5
+"""
+
+HOT_AUTHOR_SHARE_SQL = f"""
+WITH per AS (SELECT user.id_str AS user_id, count(*) AS posts FROM {_FIRST} GROUP BY 1),
+total AS (SELECT count(*) AS n FROM {_FIRST}),
+ranked AS (SELECT row_number() OVER (ORDER BY posts DESC, user_id) AS rank, user_id, posts,
+                  posts / (SELECT n FROM total) AS share FROM per)
+SELECT rank::INT AS rank, user_id, posts, share,
+       sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM ranked WHERE rank <= 10
+"""
+
+FOLLOWER_GROWTH_SQL = """
+WITH k AS (SELECT user.id_str AS user_id, id_str, poll_seq, created_at, user.followers_count AS f
+           FROM posts WHERE user.followers_count IS NOT NULL)
+SELECT user_id,
+       arg_min(f, (poll_seq, created_at, id_str::HUGEINT)) AS first_followers,
+       arg_max(f, (poll_seq, created_at, id_str::HUGEINT)) AS last_followers,
+       arg_max(f, (poll_seq, created_at, id_str::HUGEINT)) - arg_min(f, (poll_seq, created_at, id_str::HUGEINT)) AS growth
+FROM k GROUP BY user_id HAVING count(DISTINCT (id_str, poll_seq)) >= 2
+"""
+
+LEDGER_RECONCILIATION_SQL = f"""
+WITH l AS ({LEDGER}), f AS (SELECT DISTINCT id_str FROM posts)
+SELECT (SELECT count(*) FROM l) AS ledger_ids, (SELECT count(*) FROM f) AS feed_ids,
+       (SELECT count(*) FROM l JOIN f USING (id_str)) AS in_feed,
+       (SELECT count(*) FROM l) - (SELECT count(*) FROM l JOIN f USING (id_str)) AS not_in_feed,
+       (SELECT count(*) FROM l JOIN f USING (id_str)) / (SELECT count(*) FROM f) AS handled_share
+"""
+
+POLARITY_HISTOGRAM_SQL = f"""
+WITH sc AS ({scores(_FIRST, 'id_str', 'text')})
+SELECT idx / 10.0 AS bucket_low, count(*) AS posts, count(*) FILTER (WHERE matches = 0) AS unmatched
+FROM (SELECT matches, CASE WHEN matches > 0 THEN least(floor(score_sum / (10 * matches)), 9) ELSE 0 END AS idx
+      FROM sc) GROUP BY idx
+"""
+
+LEXICON_COVERAGE_SQL = f"""
+WITH f AS {_FIRST}, sc AS ({scores('f', 'id_str', 'text')})
+SELECT f.lang, count(*) AS posts, count(*) FILTER (WHERE sc.matches >= 1) AS matched,
+       (count(*) FILTER (WHERE sc.matches >= 1)) / count(*) AS share
+FROM f JOIN sc ON sc.id = f.id_str GROUP BY f.lang
+"""
