@@ -91,26 +91,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return result
 
 
-def components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node id it connects to.
 
-    Min-label propagation over undirected edges until no label changes.
+    ``edges`` has columns src and dst; direction, repeats and self-links do
+    not matter, and rows with a null end link nothing.  Each round points
+    every node's larger neighbours at its smallest one, then does the same
+    for the smaller neighbours, so trees flatten to stars in a number of
+    rounds that grows with the logarithm of the longest chain.  It runs until
+    a round changes no link.
     """
     checkpoint_root(edges.sparkSession)
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .distinct().repartition("a").checkpoint(eager=True))
-    labels = und.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")) \
-        .withColumnRenamed("a", "node").checkpoint(eager=True)
-    for _ in range(max_iter):
-        neigh = (und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-                 .groupBy("a").agg(F.min("lb").alias("m")))
-        new = labels.join(neigh.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    links = (edges.filter(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    before = None
+    while True:
+        links = _point_smaller(_point_larger(links)).checkpoint(eager=True)
+        after = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    # Every link now runs from a node to its component's smallest node.
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        links.select("v", "v")).distinct()
+
+
+def _point_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node beside it."""
+    both = links.select("u", "v").union(links.select("v", "u"))
+    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.filter(F.col("v") > F.col("u")).join(lowest, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _point_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(lowest, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(lowest.select("u", F.col("m").alias("v"))).distinct()
