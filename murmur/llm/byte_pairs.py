@@ -10,6 +10,7 @@ tried again, which keeps the work in proportion to the length of the part.
 from __future__ import annotations
 
 import base64
+import functools
 import math
 import os
 from collections.abc import Iterator
@@ -105,6 +106,12 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with what it remembers
+def vocabulary(path: str) -> tuple[BytePairs, WordwiseEncoder]:
+    pairs = BytePairs(path)
+    return pairs, WordwiseEncoder(lambda parts: [id_bytes(pairs.encode_part(p.encode())) for p in parts])
+
+
 def _path(path: str | None) -> str:
     return path or os.path.join(tokenizer_folder(None), RANKS_FILE)
 
@@ -119,8 +126,7 @@ def encode(text: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(path)
-        ids = WordwiseEncoder(lambda parts: [id_bytes(pairs.encode_part(p.encode())) for p in parts])
+        _, ids = vocabulary(path)
         for texts in batches:
             yield pd.Series([x for block in blocks(t or "" for t in texts) for x in ids(block)], dtype=object)
     return of(text)
@@ -132,7 +138,7 @@ def decode(ids: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(path)
+        pairs, _ = vocabulary(path)
         for values in batches:
             yield pd.Series([None if v is None else pairs.decode(v) for v in values], dtype=object)
     return of(ids)

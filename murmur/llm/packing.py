@@ -10,6 +10,7 @@ deals them to the rounded patterns.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ RANK_GROUPS = 256
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+@functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with the words it remembers
 def encoder(tokenizer_path: str) -> WordwiseEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from tokenizers import Tokenizer
