@@ -8,7 +8,7 @@ micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,8 @@ from murmur.schemas import REQUIRED_KEYS
 
 # ISO-8601 with microseconds and a numeric offset, always in UTC.
 WRITE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
-# Accepts optional fractional seconds and either 'Z' or a numeric offset.
-READ_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 times with an offset; seconds, their fraction and the offset's minutes may be absent.
+READ_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|([+-]\d{2}):?(\d{2})?)$"
 
 # Parse schema: followers is typed so a non-integer lands in the corrupt
 # column; the other counts are read as text and cast leniently.
@@ -59,45 +59,64 @@ def encode_record(record: Column) -> Column:
     return F.encode(literal, "UTF-8")
 
 
-def classify_value(value: Column) -> tuple[Column, Column]:
-    """Return (reason, record) for a raw message value.
+def read_time(text: Column) -> Column:
+    """An ISO-8601 time with offset as a timestamp; null for anything else."""
+    hours, minutes = F.regexp_extract(text, READ_TIME, 2), F.regexp_extract(text, READ_TIME, 3)
+    offset = F.when(hours == "", "Z").otherwise(F.concat(hours, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes)))
+    local = F.regexp_extract(text, READ_TIME, 1)
+    seconds = F.when(F.length(local) == len("2021-04-19T10:00"), ":00").otherwise("")
+    return F.concat(F.nullif(local, F.lit("")), seconds, offset).try_cast("timestamp")
+
+
+def _single(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def classify(messages: DataFrame) -> DataFrame:
+    """Messages with ``reason`` and ``record``, from column ``value``.
 
     ``reason`` is null for an accepted message, else the first failing check
     in the order null value, invalid UTF-8, not a JSON object in one or two
     layers, required key missing, required field null, wrong type.
     ``record`` holds the ten typed record fields when the value is accepted.
+
+    Each value is unwrapped once and parsed twice, for its keys and for typed fields.  The parsed
+    parts pass through ``explode``, which keeps Spark from copying the parsers into later filters.
     """
-    text = value.cast("string")
-    inner = F.get_json_object(text, "$")
-    keys = F.json_object_keys(inner)
-    parsed = F.from_json(inner, _PARSE, {"mode": "PERMISSIVE",
-                                         "columnNameOfCorruptRecord": "_corrupt"})
+    text = F.col("value").cast("string")
+    strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    # A single-layer object is parsed as it came; only a JSON string is unwrapped.
+    inner = F.when(F.ltrim(text).startswith('"'), F.get_json_object(text, "$")).otherwise(text)
+    opened = messages.select("*", F.explode(F.array(F.struct(
+        F.when(_single(text), inner).alias("inner"), F.is_valid_utf8(text).alias("valid")))).alias("_open"))
+    inner = F.col("_open.inner")
+    parsed = opened.select("*", F.explode(F.array(F.struct(
+        F.when(_single(inner) & F.ltrim(inner).startswith("{"),
+               F.map_keys(F.from_json(inner, "map<string,string>", {"allowSingleQuotes": "false"}))).alias("keys"),
+        F.from_json(inner, _PARSE, strict).alias("fields")))).alias("_parsed"))
+    fields, keys = F.col("_parsed.fields"), F.col("_parsed.keys")
     # array_except evaluates the key list once; a lambda referring to it
-    # would re-parse the JSON for every required key.
+    # would read the keys again for every required one.
     has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)) == 0
-    null_field = (parsed["tweetID"].isNull() | parsed["tweetText"].isNull()
-                  | parsed["username"].isNull())
-    when_ts = F.try_to_timestamp(parsed["tweetDate"], F.lit(READ_TIME_FORMAT))
-    bad_type = parsed["_corrupt"].isNotNull() | when_ts.isNull()
-    reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
-              .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
+    null_field = fields["tweetID"].isNull() | fields["tweetText"].isNull() | fields["username"].isNull()
+    when_ts = read_time(fields["tweetDate"])
+    reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+              .when(~F.col("_open.valid"), F.lit(INVALID_UTF8))
               .when(keys.isNull(), F.lit(BAD_JSON))
               .when(~has_all, F.lit(MISSING_KEY))
               .when(null_field, F.lit(NULL_FIELD))
-              .when(bad_type, F.lit(BAD_TYPE)))
+              .when(fields["_corrupt"].isNotNull() | when_ts.isNull(), F.lit(BAD_TYPE)))
     record = F.struct(
-        parsed["userID"].alias("userID"),
-        parsed["username"].alias("username"),
-        parsed["location"].alias("location"),
-        parsed["followers"].alias("followers"),
-        parsed["friends"].try_cast("long").alias("friends"),
-        parsed["statuses_count"].try_cast("long").alias("statuses_count"),
-        parsed["user_popularity"].alias("user_popularity"),
-        parsed["tweetID"].alias("tweetID"),
-        parsed["tweetText"].alias("tweetText"),
+        fields["userID"].alias("userID"),
+        fields["username"].alias("username"),
+        fields["location"].alias("location"),
+        fields["followers"].alias("followers"),
+        fields["friends"].try_cast("long").alias("friends"),
+        fields["statuses_count"].try_cast("long").alias("statuses_count"),
+        fields["user_popularity"].alias("user_popularity"),
+        fields["tweetID"].alias("tweetID"),
+        fields["tweetText"].alias("tweetText"),
         when_ts.alias("tweetDate"),
     )
-    return reason, record
-
-
-__all__ = ["encode_record", "classify_value", "REASONS"]
+    return parsed.select(*[messages[c] for c in messages.columns], reason.alias("reason"), record.alias("record"))

@@ -23,8 +23,7 @@ def mentions_term(text: Column, term: str) -> Column:
     The term must not touch a character from [a-z0-9_] on either side; the
     ends of the text count as boundaries.  The term is matched literally.
     """
-    quoted = term.lower().replace("\\", "\\\\")
-    pattern = rf"(?<![a-z0-9_])\Q{quoted}\E(?![a-z0-9_])"
+    pattern = rf"(?<![a-z0-9_])\Q{term.lower()}\E(?![a-z0-9_])"
     return F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
 
 

@@ -14,12 +14,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    return F.timestamp_micros(
-        F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in fractional seconds."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -17,11 +17,6 @@ PROFILE_FIELDS = ["screen_name", "location", "followers_count", "friends_count",
                   "statuses_count", "verified"]
 
 
-def sighting_order(df: DataFrame) -> list:
-    """Sighting order: poll round, creation time, then the id as a number."""
-    return [F.col("poll_seq"), F.col("created_at"), F.col("id_str").try_cast("decimal(38,0)")]
-
-
 def _order_key(df: DataFrame):
     return F.struct(F.col("poll_seq").alias("a"), F.col("created_at").alias("b"),
                     F.col("id_str").try_cast("decimal(38,0)").alias("c"))

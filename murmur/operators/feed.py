@@ -92,14 +92,6 @@ def exclude_seen(posts: DataFrame, ledger_ids: DataFrame, key: str = "id_str") -
     return posts.join(ids, posts[key] == ids["_seen_id"], "left_anti")
 
 
-def with_popularity(df: DataFrame, followers: str = "user.followers_count",
-                    friends: str = "user.friends_count", verified: str = "user.verified") -> DataFrame:
-    """Add ``ratio`` and ``popularity`` for each row's author."""
-    ratio = follower_ratio(F.col(followers), F.col(friends))
-    return (df.withColumn("ratio", ratio)
-            .withColumn("popularity", popularity_class(F.col("ratio"), F.col(verified))))
-
-
 def author_popularity(posts: DataFrame) -> DataFrame:
     """Per posts row: author id, counts, flag, rounded ratio and class."""
     ratio = follower_ratio(F.col("user.followers_count"), F.col("user.friends_count"))

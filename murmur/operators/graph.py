@@ -7,6 +7,8 @@ executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def mention_edges(first: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank over weighted edges; scores sum to 1.
 
     Teleport is uniform, out-mass is split by edge weight, and nodes without
@@ -44,7 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     One small aggregate per iteration yields both the L1 change (to stop)
     and the dangling mass for the next step.  Each rank vector is persisted
     and every few iterations checkpointed to the shared folder, so a lost
-    executor recomputes only a few steps.
+    executor recomputes only a few steps.  Damping shrinks the change each time, so it
+    always falls below ``tol``.
     """
     checkpoint_root(edges.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -61,7 +64,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     state = nodes.select("node", "is_dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = state.filter("is_dangling").select(F.sum("rank")).first()[0] or 0.0
     previous = None
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         # Contributions along edges, plus one row per node carrying its flag
         # and previous rank, reduced in one aggregation: every node appears
         # (with or without in-edges) and the old rank is at hand for the

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.codec import classify_value, encode_record
+from murmur.functions.codec import classify, encode_record
 from murmur.schemas import RECORD_KEYS
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``reason`` (null when accepted) and the typed ``record``.
-
-    One pass: the value is checked for UTF-8, unwrapped from one string
-    layer when present, parsed once for keys and once for typed fields.
-    """
-    reason, record = classify_value(F.col("value"))
-    return messages.select("*", reason.alias("reason"), record.alias("record"))
+    """Messages with ``reason`` (null when accepted) and the typed ``record``."""
+    return classify(messages)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

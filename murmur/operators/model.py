@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +29,14 @@ def lexicon_feature_columns(scored: DataFrame) -> list:
             (F.col("polarity") < 0).cast("double").alias("lex_negative")]
 
 
-def build_pipeline(text_col: str = "text", vocab: int = 1 << 18) -> Pipeline:
+def build_pipeline(text_col: str = "text", buckets: int = 1 << 18) -> Pipeline:
     """Feature pipeline and classifier; expects ``label_index`` when fitting.
 
-    The vocabulary is capped at ``vocab`` words seen in at least two texts,
-    so the fitted model stays bounded however large the corpus grows.
+    Every word is hashed to one of ``buckets`` features, so no word is left out,
+    no vocabulary is gathered, and the model's size does not depend on the corpus.
     """
     tok = RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    words = CountVectorizer(inputCol="_words", outputCol="_bag", minDF=2, vocabSize=vocab, binary=True)
+    words = HashingTF(inputCol="_words", outputCol="_bag", numFeatures=buckets, binary=True)
     vec = VectorAssembler(inputCols=LEXICON_FEATURES + ["_bag"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
                             maxIter=50, regParam=0.05, elasticNetParam=0.0)
@@ -69,6 +69,6 @@ def evaluate(pred: DataFrame, label_col: str = "label") -> DataFrame:
     majority = F.greatest(*[F.count_if(F.col("y") == lab) for lab in LABELS])
     return p.agg(
         F.count(F.lit(1)).alias("test_rows"),
-        (F.count_if(F.col("y") == F.col("yhat")) / F.count(F.lit(1))).alias("accuracy"),
+        F.try_divide(F.count_if(F.col("y") == F.col("yhat")), F.count(F.lit(1))).alias("accuracy"),
         (sum(per[1:], per[0]) / F.lit(len(per))).alias("macro_f1"),
-        (majority / F.count(F.lit(1))).alias("baseline"))
+        F.try_divide(majority, F.count(F.lit(1))).alias("baseline"))

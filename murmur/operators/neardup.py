@@ -1,47 +1,44 @@
 """Near-duplicate posts by shingle similarity (MinHash with LSH bands).
 
-Each post's word 3-shingles are hashed under 32 seeded hash functions and
-the minimum per function forms its MinHash signature (so matching entries
-estimate Jaccard similarity).  The signature is cut into 8 bands of 4; two
-posts sharing a band are linked.  Groups are the connected components of
-the post-band graph, found by min-label propagation over (post, band)
-rows: no pairs are ever emitted, so a templated spam run of millions of
-posts stays one band key instead of a quadratic pair list.
+Each post's five-word shingles are hashed under 32 seeded hash functions and
+the minimum per function forms its MinHash signature.  The signature is cut into
+8 bands of 4; posts that share a band are candidates, and candidates link when their shingle sets'
+Jaccard similarity is 0.8 or more.  Groups are the connected components of the links.  A
+band's posts are compared with one of them, so a templated spam run of millions of
+posts gives as many links, not a quadratic pair list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from murmur.operators.graph import components
 from murmur.session import checkpoint_root
 
 NUM_HASHES = 32
 BANDS = 8
 ROWS = NUM_HASHES // BANDS
-SHINGLE = 3
+SHINGLE = 5
+MIN_SIMILARITY = 0.8
+
 
+def shingles(text: Column) -> Column:
+    """Hashes of a text's runs of SHINGLE words; a shorter text is one shingle, one without words has none."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # The words are joined and cut with one pattern, so they are found once per post.
+    runs = F.regexp_extract_all(F.array_join(words, " "), F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{SHINGLE - 1}}}[^ ]+))"), 1)
+    whole = F.filter(F.array(F.array_join(words, " ")), lambda w: w != "")
+    return F.transform(F.when(F.size(runs) > 0, runs).otherwise(whole), lambda s: F.xxhash64(s))
 
-def signatures(posts: DataFrame, id_col: str = "id_str", text_col: str = "text") -> DataFrame:
-    """(id, sig): the MinHash signature of each post's word 3-shingles.
 
-    Shingles are built by zipping the word array with itself shifted by one
-    and two places (no lambda refers back to the array, so the tokenizer
-    runs once per post), exploded, hashed under each seed and reduced with
-    ``min`` aggregates; a post's shingles come from one row, so the partial
-    aggregate collapses them before any shuffle.  Posts without words get no
-    signature.
+def signatures(sets: DataFrame, id_col: str = "id_str") -> DataFrame:
+    """(id, sig): the MinHash signature of each post's shingle hashes.
+
+    A post's shingles come from one row, so the partial aggregate collapses them before any shuffle.
     """
-    words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    w = F.col("_w")
-    n = F.size(w)
-    two = F.zip_with(w, F.slice(w, 2, F.greatest(n, F.lit(1))), lambda x, y: F.concat_ws(" ", x, y))
-    three = F.zip_with(two, F.slice(w, 3, F.greatest(n, F.lit(1))), lambda x, y: F.concat_ws(" ", x, y))
-    shingles = F.when(n <= SHINGLE, F.array(F.array_join(w, " "))).otherwise(F.slice(three, 1, n - SHINGLE + 1))
-    with_words = posts.select(id_col, words.alias("_w")).filter(F.size("_w") > 0)
-    exploded = with_words.select(id_col, F.explode(shingles).alias("_s")).select(
-        id_col, F.xxhash64("_s").alias("_h")).distinct()
     mins = [F.min(F.xxhash64(F.col("_h"), F.lit(seed))).alias(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]
-    agg = exploded.groupBy(id_col).agg(*mins)
+    agg = sets.select(id_col, F.explode("set").alias("_h")).groupBy(id_col).agg(*mins)
     return agg.select(id_col, F.array(*[F.col(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]).alias("sig"))
 
 
@@ -51,34 +48,33 @@ def band_keys(sigs: DataFrame, id_col: str = "id_str") -> DataFrame:
     return sigs.select(id_col, F.explode(bands).alias("band"))
 
 
+def shingle_sets(posts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, set): each post's distinct shingle hashes."""
+    return posts.select(id_col, F.array_distinct(shingles(F.col(text_col))).alias("set")).filter(F.size("set") > 0)
+
+
 def group_near_duplicates(posts: DataFrame, id_col: str = "id_str", text_col: str = "text",
-                          max_iter: int = 100) -> DataFrame:
+                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(id_str, group_id, group_size, similarity) for posts in groups of two or more.
 
-    ``group_id`` is the smallest id in the group and ``similarity`` the
-    MinHash estimate of Jaccard similarity to that post.
+    ``group_id`` is the smallest id in the group and ``similarity`` the Jaccard
+    similarity to that post.  Each band's posts are compared with one of them, another for
+    each band, and a link holds only at ``min_similarity`` or more over their true shingles.
     """
     checkpoint_root(posts.sparkSession)
-    sigs = signatures(posts, id_col, text_col).checkpoint(eager=True)
-    links = band_keys(sigs, id_col).checkpoint(eager=True)
-    # Only bands shared by two or more posts can link anything.
-    shared = links.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("band")
-    links = links.join(shared, "band", "left_semi").checkpoint(eager=True)
-    labels = links.groupBy(id_col).agg(F.min(F.col(id_col)).alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        band_min = (links.join(labels, id_col).groupBy("band").agg(F.min("label").alias("bl")))
-        post_min = links.join(band_min, "band").groupBy(id_col).agg(F.min("bl").alias("pl"))
-        new = labels.join(post_min, id_col).select(id_col, F.least("label", "pl").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), id_col)
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    grouped = labels.join(sizes.filter(F.col("group_size") >= 2), "label")
-    rep = sigs.select(F.col(id_col).alias("label"), F.col("sig").alias("rep_sig"))
-    with_sig = grouped.join(sigs, id_col).join(rep, "label")
-    sim = F.aggregate(F.zip_with("sig", "rep_sig", lambda a, b: F.when(a == b, 1).otherwise(0)),
-                      F.lit(0), lambda acc, x: acc + x) / F.lit(float(NUM_HASHES))
-    return with_sig.select(id_col, F.col("label").alias("group_id"), "group_size", sim.alias("similarity"))
+    sets = shingle_sets(posts, id_col, text_col).checkpoint(eager=True)
+    banded = band_keys(signatures(sets, id_col), id_col)
+    chosen = banded.groupBy("band").agg(F.min_by(id_col, F.xxhash64("band", id_col)).alias("dst"), F.count(F.lit(1)).alias("_n"))
+    pairs = (banded.join(chosen.filter("_n > 1"), "band").select(F.col(id_col).alias("src"), "dst")
+             .filter("src != dst").distinct())
+    similarity = F.size(F.array_intersect("set", "_other")) / F.size(F.array_union("set", "_other"))
+
+    def compared(found: DataFrame, one: str, other: str) -> DataFrame:
+        with_one = found.join(sets.withColumnRenamed(id_col, one), one)
+        return with_one.join(sets.select(F.col(id_col).alias(other), F.col("set").alias("_other")), other).withColumn(
+            "similarity", similarity)
+
+    links = compared(pairs, "src", "dst").filter(F.col("similarity") >= min_similarity).select("src", "dst")
+    groups = components(links).withColumnRenamed("node", id_col).withColumnRenamed("component", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return compared(groups.join(sizes, "group_id"), id_col, "group_id").select(id_col, "group_id", "group_size", "similarity")

@@ -7,7 +7,7 @@ matches (0 with none); its sign gives the label.  Integer weights keep the
 sign independent of summation order.
 
 The plan: tokens are paired with their predecessor inside the row, exploded,
-joined to the lexicon (broadcast, after a size check), and summed back per
+joined to the lexicon, and summed back per
 id.  All of a text's tokens come from one input row, so the partial
 aggregate collapses them to one row per text before any shuffle.
 """
@@ -20,17 +20,9 @@ from pyspark.sql import functions as F
 from murmur.functions.sentiment import NEGATORS, sentiment_label
 from murmur.functions.text import tokens
 
-# A lexicon above this many entries is joined without a broadcast hint and
-# left to adaptive execution (with skew-join splitting on frequent tokens).
-MAX_BROADCAST_LEXICON_ROWS = 2_000_000
-
-
 def lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as (tok, weight), broadcast when its size is checked small."""
-    lex = lexicon.select(F.col("word").alias("_tok"), F.col("weight").cast("long").alias("_w"))
-    if lexicon.count() <= MAX_BROADCAST_LEXICON_ROWS:
-        return F.broadcast(lex)
-    return lex
+    """The lexicon as (tok, weight); Spark picks the join by its size."""
+    return lexicon.select(F.col("word").alias("_tok"), F.col("weight").cast("long").alias("_w"))
 
 
 def token_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,

@@ -3,21 +3,14 @@
 * Distinct authors per day: HyperLogLog sketches (Apache DataSketches, built
   into Spark).  They are exact in their list/set modes for small counts and
   mergeable across days or partitions.
-* Heavy-hitter words: mergeable Misra-Gries summaries, one per partition in
-  bounded memory, merged with a small shuffle of at most k rows per
-  partition.
+* Heavy-hitter words: Spark's mergeable frequent-items sketch.
 * Quantiles: Spark's Greenwald-Khanna ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from murmur.session import checkpoint_root
 
 # log2 of the HLL register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -29,53 +22,16 @@ def distinct_per_group(df: DataFrame, group: list, col: str, lg_k: int = HLL_LG_
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias("estimate"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("token", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("kind", T.StringType()),
-])
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        decrement = 0
-        for pdf in batches:
-            vc = pdf["token"].value_counts()
-            seen += int(vc.sum())
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > k:
-                d = int(counts.nlargest(k + 1).iloc[-1])
-                decrement += d
-                counts = counts[counts > d] - d
-        yield pd.DataFrame({
-            "token": list(counts.index) + [None, None],
-            "count": [int(c) for c in counts.values] + [seen, decrement],
-            "kind": ["counter"] * len(counts) + ["seen", "decrement"],
-        })
-    return summarise
-
-
 def heavy_hitters(tokens: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
     """Tokens whose count is at least ``share`` of all token occurrences.
 
-    Each partition keeps at most k counters (Misra-Gries); a token's count
-    there is under-estimated by at most that partition's total decrement.
-    Adding all decrements gives an upper bound ``count_est`` with
-    ``true <= count_est <= true + N/(k+1)``, so every token at or above the
-    threshold is returned and the estimate error stays below N/(k+1).
+    Spark's frequent-items sketch never underestimates, and with 4 k items tracked it
+    overestimates by less than N / (k + 1), so every token at or above the threshold is returned.
     """
-    # The summaries are small (at most k + 2 rows per partition); they are
-    # checkpointed to the shared checkpoint folder so the totals and the
-    # counters below read them instead of re-running the summarising pass.
-    checkpoint_root(tokens.sparkSession)
-    summaries = tokens.select("token").mapInPandas(_misra_gries(k), _SUMMARY).checkpoint(eager=True)
-    n_seen = summaries.filter(F.col("kind") == "seen").select(F.sum("count")).scalar()
-    n_dec = summaries.filter(F.col("kind") == "decrement").select(F.sum("count")).scalar()
-    counters = summaries.filter(F.col("kind") == "counter").groupBy("token").agg(F.sum("count").alias("c"))
-    est = counters.select("token", (F.col("c") + F.coalesce(n_dec, F.lit(0))).cast("long").alias("count_est"))
-    return est.filter(F.col("count_est") >= F.lit(share) * n_seen)
+    most = int(2 / share)  # more tokens than can pass the threshold
+    found = tokens.agg(F.expr(f"approx_top_k(token, {most}, {max(4 * k, most)})").alias("top"), F.count("token").alias("n"))
+    return found.select(F.explode("top").alias("t"), "n").filter(F.col("t.count") >= F.lit(share) * F.col("n")).select(
+        F.col("t.item").alias("token"), F.col("t.count").alias("count_est"))
 
 
 def quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -3,6 +3,8 @@ the shared checkpoint root and returns what it stored, read back."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,11 +103,12 @@ def _stored_copy(spark: SparkSession, folder: str, root: str) -> str:
 
 
 def publish_results_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the stored result folder as an external table; read it back."""
-    root = work_dir(spark, "publish")
-    path = _stored_copy(spark, folder, root)
-    name = catalog.register_results_table(spark, RESULTS_DB, RESULTS_TABLE + "_" + root.rsplit("-", 1)[1],
-                                          path, db_location=f"{root}/catalog")
+    """Register the stored results where they are as an external table; read it back.
+
+    The table is named for the folder, so running this again changes nothing.
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    name = catalog.register_results_table(spark, RESULTS_DB, f"{RESULTS_TABLE}_{tag}", table_path(folder, "results"))
     return catalog.read_results(spark, name)
 
 

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from murmur.functions.codec import classify_value
 from murmur.operators import feed
-from murmur.operators.messages import encode_records
+from murmur.operators.messages import classify_messages, encode_records
 from murmur.sources.ledger import append_seen_ids, appended_ids
 from murmur.sources.tables import read_posts
 from murmur.sources.topic import TOPIC_FILES, stream_path, write_topic
@@ -55,8 +54,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, seed_ledger: DataFrame | None,
     # The ids recorded are those on the topic for this batch (an empty batch
     # writes no partition and records nothing).
     published = spark.read.schema(TOPIC_FILES).parquet(cfg.topic_path).filter(F.col("batch") == batch_id)
-    _, record = classify_value(F.col("value"))
-    ids = published.select(record["tweetID"].alias("id_str"))
+    ids = classify_messages(published).select(F.col("record.tweetID").alias("id_str"))
     append_seen_ids(ids, cfg.ledger_root, batch_id)
 
 

@@ -180,11 +180,30 @@ def test_near_duplicates_group_templates(spark):
 
 
 def test_near_duplicates_on_feed_are_similar(spark):
-    out = advanced.near_duplicate_posts(spark, sf_folder("sf0.01")).collect()
+    folder = sf_folder("sf0.01")
+    out = advanced.near_duplicate_posts(spark, folder).collect()
     assert out
-    sizes = collections.Counter(r.group_id for r in out)
-    assert all(sizes[r.group_id] == r.group_size >= 2 for r in out)
-    assert sum(r.similarity for r in out) / len(out) > 0.3
+    texts = {r.id_str: r.text for r in read_table(spark, folder, "posts").select("id_str", "text").collect()}
+
+    def shingles(post):
+        words = re.findall(r"[^\W_]+", texts[post].lower())
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+    groups = collections.defaultdict(list)
+    for r in out:
+        groups[r.group_id].append(r)
+    for group in groups.values():
+        assert len(group) == group[0].group_size >= 2
+        for r in group:  # each post is near another of its group
+            mine = shingles(r.id_str)
+            assert any(len(mine & other) / len(mine | other) >= 0.8
+                       for other in (shingles(o.id_str) for o in group if o.id_str != r.id_str))
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "src long, dst long")
+    got = {r.node: r.component for r in graph.components(edges).collect()}
+    assert got == {i: 0 for i in range(301)} | {900: 900, 901: 900}
 
 
 def test_model_beats_baseline_and_is_stable(spark):

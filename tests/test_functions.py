@@ -131,3 +131,29 @@ def test_encode_decode_round_trip(spark):
     assert sorted(back.collect()) == sorted(records.collect())
     first = json.loads(encoded.first().value.decode("utf-8"))
     assert isinstance(first, str) and set(json.loads(first)) == set(RECORD_KEYS)
+
+
+def test_term_with_a_backslash_is_matched(spark):
+    from murmur.functions.text import mentions_term
+    df = spark.createDataFrame([("see c:\\temp now",), ("see c:temp now",)], "text string")
+    assert [r[0] for r in df.select(mentions_term(F.col("text"), "C:\\temp")).collect()] == [True, False]
+
+
+def test_decoding_is_strict_about_json_and_wide_about_times(spark):
+    # Made-up messages around one valid record.
+    record = ('{"userID":"1","username":"u","location":null,"followers":2,"friends":3,"statuses_count":4,'
+              '"user_popularity":"low","tweetID":"9","tweetText":"hi","tweetDate":"%s"}')
+    good = record % "2021-04-19T10:00:00+00:00"
+    cases = {good: None, good + " x": "bad_json", good + good: "bad_json", good.replace('"', "'"): "bad_json",
+             record % "2021-04-19T10:00:00+00": None, record % "2021-04-19T10:00+00:00": None,
+             record % "2021-04-19T10:00:00.1234567Z": None, record % "2021-04-19T10:00:00": "bad_type"}
+    df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(cases)], "offset int, value binary")
+    got = {r.offset: r.reason for r in msg.classify_messages(df).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_each_message_is_parsed_at_most_twice(spark):
+    df = spark.createDataFrame([(0, 0, b"{}")], "partition int, offset long, value binary").selectExpr(
+        "*", "timestamp_seconds(0) AS timestamp")
+    plan = msg.decode_messages(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 2
