@@ -125,4 +125,7 @@ def judge(docs: DataFrame, text_col: str = "text", chosen: list[Rule] | None = N
     kept = F.when(base, False)
     for rule in ordered:
         kept = kept.when(rule.rejects, False)
-    return counts.withColumn("base_failed", base).withColumn("kept", kept.otherwise(True)).drop("_text", "_lines")
+    judged = counts.withColumn("_verdict", F.struct(base.alias("base_failed"), kept.otherwise(True).alias("kept")))
+    # Passing the verdict through explode keeps Spark from copying all the counts into a filter on it.
+    return judged.select("*", F.explode(F.array("_verdict")).alias("_judged")).select(
+        *[c for c in counts.columns if c not in {"_text", "_lines"}], "_judged.*")
