@@ -215,7 +215,8 @@ def word_baseline(docs: DataFrame, learn: Column, text_col: str = "text", smooth
         scores = pd.DataFrame(found, columns=["n_tokens", "n_known", "train_tokens", "base_score"], index=rows.index)
         return pd.concat([rows[kept], scores], axis=1)
 
-    asked = dealt.select("_block", "_text").groupBy("_block").applyInPandas(ask, "block long, code long")
+    # Both passes take the same columns, so that the texts are scored and dealt to blocks once.
+    asked = dealt.groupBy("_block").applyInPandas(ask, "block long, code long")
     told = asked.join(known, "code").groupBy("block").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
     schema = StructType([docs.schema[c] for c in kept] + [
         StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("train_tokens", LongType()),
