@@ -6,21 +6,23 @@ never saw the byte, the model escapes to the next shorter one: each different by
 one count to that chance (method C), and the bytes already ruled out take no share
 of the chances below.  A text's score is the log-probability of its bytes and its end.
 
-Spark counts the contexts of all training texts.  Kept are continuations that make up at least one in
-``RESOLUTION`` of all training bytes, so each order has at most ``RESOLUTION`` of them however large the
-corpus, and the trie that every task receives is bounded.
+The trie holds every context of the training texts and grows with them, so no task receives it whole.
+Contexts that end in the same two bytes form a branch, and a branch holds all that is
+needed to score the bytes after them except the counts for shorter contexts, of which there are at most
+65,536.  Spark deals branches to tasks, scores each different context and byte once, and
+sends blocks of texts the scores they ask for.  A word-count baseline travels the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -29,12 +31,18 @@ from murmur.llm.text import blocks
 from murmur.session import checkpoint_root
 
 ORDER = 5
-RESOLUTION = 2_000_000
 
 # Never part of UTF-8; stands before and after each text.
 END = 255
 _U = np.uint64
 
+# The context's last byte and the byte that follows it, and the context's last two bytes.
+PAIR = 0xFFFF
+BRANCH = 0xFFFF00
+
+# Contexts and bytes in one task's branches, on average.
+BRANCH_ROWS = 200_000
+
 
 def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
     """For each byte of the texts and each text's end: the ``order`` bytes before it and itself, in one number."""
@@ -53,31 +61,39 @@ def lower(text: str | None) -> bytes:
     return text.encode().lower() if text else b""
 
 
-def tally(texts: DataFrame, codes_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """(code, n): how often each code occurs over column text; each task adds up its own first."""
+def tokens(text: bytes) -> np.ndarray:
+    """Names of a text's words and of its end, which is named like an empty word.
+
+    Names have the highest bit set, which the numbers of :func:`grams` never have.
+    """
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in [*text.split(), b""]], _U) | _U(1 << 63)
+
+
+def codes_of(texts: list[bytes]) -> np.ndarray:
+    return np.concatenate([grams(texts), *map(tokens, texts)])
+
+
+def tally(texts: DataFrame) -> DataFrame:
+    """(code, n): how often each gram and token occurs in column text where column learn holds.
+
+    Codes that only other texts hold have n = 0.  Each task adds up its own first.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, times = np.zeros(0, _U), np.zeros(0, np.int64)
         for batch in batches:
-            for block in blocks(batch["text"], 8_000_000):
-                found, n = np.unique(codes_of([lower(t) for t in block]), return_counts=True)
-                merged, at = np.unique(np.concatenate([codes, found]), return_inverse=True)
-                codes, times = merged, np.bincount(at, np.concatenate([times, n]), len(merged)).astype(np.int64)
-                if len(codes) > 2_000_000:
-                    yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
-                    codes, times = codes[:0], times[:0]
+            for learn, rows in batch.groupby("learn"):
+                for block in blocks(rows["text"], 8_000_000):
+                    found, n = np.unique(codes_of([lower(t) for t in block]), return_counts=True)
+                    merged, at = np.unique(np.concatenate([codes, found]), return_inverse=True)
+                    codes, times = merged, np.bincount(at, np.concatenate([times, n * learn]), len(merged)).astype(np.int64)
+                    if len(codes) > 2_000_000:
+                        yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
+                        codes, times = codes[:0], times[:0]
         yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
 
     return texts.mapInPandas(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(order, code, n) over column text, for every context length from 0 to ORDER."""
-    longest = tally(texts, grams)
-    orders = F.array(*[F.struct(F.lit(k).alias("order"), F.col("code").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("code"))
-                       for k in range(ORDER + 1)])
-    return longest.select(F.explode(orders).alias("at"), "n").groupBy("at.order", "at.code").agg(F.sum("n").alias("n"))
-
-
 @dataclass
 class Level:
     """The contexts of one length: their continuations, and what each context adds up to."""
@@ -92,20 +108,25 @@ class Level:
 
 
 class ContextTrie:
-    """Counts by order, ready to score many bytes at once."""
+    """Counts by order, ready to score many bytes at once.
 
-    def __init__(self, counts: pd.DataFrame):
+    ``codes`` and ``times`` are the grams of one or more branches; ``pairs`` and ``pair_times`` are those of
+    all branches, cut to their last two bytes.
+    """
+
+    def __init__(self, codes: np.ndarray, times: np.ndarray, pairs: np.ndarray, pair_times: np.ndarray):
         self.levels: list[Level] = []
         for order in range(ORDER + 1):
-            own = counts[counts["order"] == order].sort_values("code")
-            codes, times = own["code"].to_numpy(np.int64).view(_U), own["n"].to_numpy(float)
-            nodes, node_of = np.unique(codes >> _U(8), return_inverse=True)
+            grams_, counts = (pairs, pair_times) if order < 2 else (codes, times)
+            own, at = np.unique(grams_ & _U(256 ** (order + 1) - 1), return_inverse=True)
+            counts = np.bincount(at, counts, len(own)).astype(float)
+            nodes, node_of = np.unique(own >> _U(8), return_inverse=True)
             below = np.zeros(len(nodes))
-            if order:
+            if order and len(own):
                 shorter = self.levels[-1]
-                at = np.searchsorted(shorter.codes, codes & _U(256 ** order - 1))
-                below = np.bincount(node_of, shorter.times[at], len(nodes)) if len(codes) else below
-            self.levels.append(Level(codes, times, node_of, nodes, np.bincount(node_of, times, len(nodes)),
+                known = np.searchsorted(shorter.codes, own & _U(256 ** order - 1))
+                below = np.bincount(node_of, shorter.times[known], len(nodes))
+            self.levels.append(Level(own, counts, node_of, nodes, np.bincount(node_of, counts, len(nodes)),
                                      np.bincount(node_of, minlength=len(nodes)).astype(float), below))
 
     def scorer(self) -> Scorer:
@@ -145,80 +166,68 @@ class Scorer:
         return scores
 
 
-def train(texts: DataFrame, text_col: str = "text", resolution: int = RESOLUTION) -> ContextTrie:
-    """The trie of all texts in ``text_col``; nulls count as empty texts."""
-    checkpoint_root(texts.sparkSession)
-    counts = count_grams(texts.select(F.col(text_col).alias("text"))).checkpoint()
-    total = counts.filter("order = 0").agg(F.sum("n")).first()[0] or 0
-    return ContextTrie(counts.filter(F.col("n") * resolution >= total).toPandas())
-
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """(code, value): log10 of the chance of each gram's last byte after the others; ``counts`` as from :func:`tally`."""
+    known = counts.filter("code >= 0")
+    shorter = known.filter("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(PAIR)).alias("code")).agg(F.sum("n").alias("n")).toPandas()
+    pairs, pair_times = shorter["code"].to_numpy(np.int64).view(_U), shorter["n"].to_numpy(float)
+    shares = max(1, math.ceil(known.count() / BRANCH_ROWS))
 
-def score(text: Column, trie: ContextTrie) -> Column:
-    """log10 of the probability of each whole text, its end included."""
-    shared = SparkSession.active().sparkContext.broadcast(trie)  # bounded by RESOLUTION
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, times = rows["code"].to_numpy().view(_U), rows["n"].to_numpy(float)
+        seen = times > 0
+        return pd.DataFrame({"code": rows["code"], "value": ContextTrie(codes[seen], times[seen], pairs, pair_times).scorer()(codes)})
 
-    @F.pandas_udf("double")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = shared.value.scorer()
-        for texts in batches:
-            yield pd.Series([x for block in blocks(texts) for x in sums(block, scorer)], dtype=float)
-
-    def sums(texts: list[str | None], scorer: Scorer) -> np.ndarray:
-        encoded = [lower(t) for t in texts]
-        starts = np.cumsum([0] + [len(t) + 1 for t in encoded[:-1]])
-        return np.add.reduceat(scorer(grams(encoded)), starts)
-
-    return of(text)
-
-
-def tokens(text: bytes) -> np.ndarray:
-    """Names of a text's words and of its end, which is named like an empty word."""
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in [*text.split(), b""]], _U)
+    share = F.pmod(F.xxhash64(F.col("code").bitwiseAND(F.lit(BRANCH))), F.lit(shares))
+    return known.groupBy(share).applyInPandas(score, "code long, value double")
 
 
-def word_baseline(docs: DataFrame, learn: Column, text_col: str = "text", smoothing: float = 0.5,
-                  block_bytes: int = 32_000_000) -> DataFrame:
-    """``docs`` without its text, with n_tokens, n_known, train_tokens and base_score of a word-count model.
+def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", smoothing: float = 0.5,
+                block_bytes: int = 32_000_000) -> DataFrame:
+    """``docs`` without its text, with score, n_tokens, n_known, train_tokens and base_score.
 
-    Tokens are the lower-cased words and one end per text.  Rows where ``learn`` holds are counted, and a token
-    seen c times scores log10((c + s) / (all + s * (different + 1))) with smoothing s.  Texts are dealt to blocks of about
-    ``block_bytes``; a block asks for each different token once, so frequent words cost one row per
-    block.  Tokens go by 64-bit hashes.  A null text counts as empty; every row stays.
+    The models learn from rows where ``learn`` holds and score every row.  ``score`` is the log10
+    probability of the whole lower-cased text and its end by partial matching.  The baseline's tokens are the lower-cased
+    words and one end per text; a token seen c times scores log10((c + s) / (all + s * (different + 1))) with
+    smoothing s.  Texts are dealt to blocks of about ``block_bytes``, and a block asks for each different gram and
+    token once.  Tokens go by 63-bit hashes.  A null text counts as empty; every row stays.
     """
     checkpoint_root(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in {text_col, "n_tokens", "n_known", "train_tokens", "base_score"}]
-    known = tally(docs.filter(learn).select(F.col(text_col).alias("text")),
-                  lambda texts: np.concatenate([tokens(t) for t in texts])).checkpoint()
-    everything, different = known.agg(F.sum("n"), F.count(F.lit(1))).first()
+    added = ["score", "n_tokens", "n_known", "train_tokens", "base_score"]
+    kept = [c for c in docs.columns if c not in {text_col, *added}]
+    counts = tally(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
+    words = counts.filter("code < 0")
+    everything, different = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     everything = everything or 0
     base = math.log10(everything + smoothing * (different + 1))
+    values = gram_scores(counts).union(words.select("code", F.col("n").cast("double")))
 
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     dealt = docs.select(F.pmod(F.xxhash64(*docs.columns), F.lit(max(1, math.ceil(size / block_bytes)))).alias("_block"),
                         F.col(text_col).alias("_text"), *kept)
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        names = [np.unique(np.concatenate([tokens(lower(t)) for t in block])) for block in blocks(rows["_text"])]
-        names = np.unique(np.concatenate(names))
-        return pd.DataFrame({"block": rows["_block"].iloc[0], "code": names.view(np.int64)})
-
-    def answer(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        codes, times = np.zeros(0, _U), np.zeros(1)
-        if len(counts):
-            codes = counts["codes"].iloc[0].view(_U)
-            order = np.argsort(codes)
-            codes, times = codes[order], np.append(counts["times"].iloc[0][order], 0)
-        table, found = CodeTable(codes), []
-        for text in rows["_text"]:
-            seen = times[table.find(tokens(lower(text)))]
-            found.append((len(seen), int((seen > 0).sum()), everything, float(np.log10(seen + smoothing).sum() - len(seen) * base)))
-        scores = pd.DataFrame(found, columns=["n_tokens", "n_known", "train_tokens", "base_score"], index=rows.index)
-        return pd.concat([rows[kept], scores], axis=1)
-
-    # Both passes take the same columns, so that the texts are scored and dealt to blocks once.
+        codes = np.unique(np.concatenate([np.unique(codes_of([lower(t) for t in block])) for block in blocks(rows["_text"])]))
+        return pd.DataFrame({"block": rows["_block"].iloc[0], "code": codes.view(np.int64)})
+
+    def answer(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        codes, found = told["codes"].iloc[0].view(_U), []
+        order = np.argsort(codes)
+        table, known = CodeTable(codes[order]), told["known"].iloc[0][order]
+        for block in blocks(rows["_text"]):
+            texts = [lower(t) for t in block]
+            starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+            scores = np.add.reduceat(known[table.find(grams(texts))], starts)
+            for text, score in zip(texts, scores, strict=True):
+                seen = known[table.find(tokens(text))]
+                found.append((float(score), len(seen), int((seen > 0).sum()), everything,
+                              float(np.log10(seen + smoothing).sum() - len(seen) * base)))
+        return pd.concat([rows[kept], pd.DataFrame(found, columns=added, index=rows.index)], axis=1)
+
+    # Both passes take the same columns, so that the texts are dealt to blocks once.
     asked = dealt.groupBy("_block").applyInPandas(ask, "block long, code long")
-    told = asked.join(known, "code").groupBy("block").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
+    told = asked.join(values, "code").groupBy("block").agg(F.collect_list("code").alias("codes"), F.collect_list("value").alias("known"))
     schema = StructType([docs.schema[c] for c in kept] + [
-        StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("train_tokens", LongType()),
-        StructField("base_score", DoubleType())])
+        StructField("score", DoubleType()), StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+        StructField("train_tokens", LongType()), StructField("base_score", DoubleType())])
     return dealt.groupBy("_block").cogroup(told.groupBy("block")).applyInPandas(answer, schema)

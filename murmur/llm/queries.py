@@ -33,11 +33,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     One fold in five is held out of both models.
     """
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    held_out = crc_fold(F.col("doc_id"), 5) == 1
-    trie = matching.train(docs.filter(~held_out))
-    scored = docs.select("doc_id", "text", held_out.alias("held_out"), matching.score(F.col("text"), trie).alias("score"))
-    return matching.word_baseline(scored, ~F.col("held_out")).select(
+    docs = read(spark, folder, "documents").select("doc_id", "text", (crc_fold(F.col("doc_id"), 5) == 1).alias("held_out"))
+    return matching.score_texts(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -88,22 +88,44 @@ def test_byte_pairs_equal_tiktoken(spark):
         assert bytes(r.back).decode() == (texts[r.i] or "")
 
 
-def test_matching_is_a_distribution_and_learns(spark):
-    df = spark.createDataFrame([("abracadabra " * 20,), ("abcabcabd",), (None,), ("",)], "text string")
-    trie = matching.train(df)
-    scorer = trie.scorer()
-    for context in (b"\xff\xff\xffab", b"zzzzz", b"dabra"):
-        codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs((10 ** scorer(codes)).sum() - 1) < 1e-9
-    texts = spark.createDataFrame([("abracadabra",), ("rbdaacarbaa",)], "text string")
-    known, shuffled = [r[0] for r in texts.select(matching.score(F.col("text"), trie)).collect()]
-    assert known > shuffled
+def chance(history, context, byte):
+    """Partial matching for one byte, straight from all (context, byte) pairs of the training texts."""
+    ruled, p = set(), 1.0
+    for order in range(matching.ORDER, -1, -1):
+        end = context[len(context) - order:]
+        seen = collections.Counter(b for c, b in history if c[len(c) - order:] == end and b not in ruled)
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return p * seen[byte] / total
+        p *= len(seen) / total if seen else 1
+        ruled |= set(seen)
+    return p / (256 - len(ruled))
+
+
+def test_text_scores_match_plain_partial_matching(spark):
+    edge = b"\xff" * matching.ORDER
+    rows = [(1, "Abracadabra abra", True), (2, "abcabcabd", True), (3, None, True), (4, "", True), (5, "abracadabra", False),
+            (6, "rbdaacarbaa \u00e9", False), (7, None, False), (5, "abracadabra", False)]
+
+    def steps(text):
+        whole = edge + (text or "").encode().lower() + b"\xff"
+        return [(whole[i - matching.ORDER:i], whole[i]) for i in range(matching.ORDER, len(whole))]
+
+    history = [s for _, text, learn in rows if learn for s in steps(text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    for block_bytes in (10, 1_000_000):
+        got = matching.score_texts(df, F.col("learn"), block_bytes=block_bytes).collect()
+        assert len(got) == len(rows)
+        score = {r.doc_id: r.score for r in got}
+        for i, text, _ in rows:
+            assert abs(score[i] - sum(np.log10(chance(history, *s)) for s in steps(text))) < 1e-9
+    assert abs(sum(chance(history, b"dabra", b) for b in range(256)) - 1) < 1e-9
 
 
 def test_word_baseline(spark):
     rows = [(1, "A a b", True), (2, "a zz", False), (3, None, True)]
     df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
-    got = {r.doc_id: r for r in matching.word_baseline(df, F.col("learn")).collect()}
+    got = {r.doc_id: r for r in matching.score_texts(df, F.col("learn")).collect()}
     # Counted: a twice, b once, two ends.
     want = np.log10([2.5, 0.5, 2.5]).sum() - 3 * np.log10(5 + 0.5 * 4)
     assert abs(got[2].base_score - want) < 1e-9
@@ -220,8 +242,7 @@ def test_empty_documents(spark, operator):
 def test_other_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert docs.select(language.predict(F.col("text"), language.train(docs))).count() == 0
-    assert matching.word_baseline(docs.select("doc_id", "text"), F.lit(True)).count() == 0
-    assert docs.select(matching.score(F.col("text"), matching.train(docs))).count() == 0
+    assert matching.score_texts(docs, F.lit(True)).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert licenses.scan(spark.createDataFrame([], "path string, text string")).count() == 0
