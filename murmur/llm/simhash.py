@@ -122,7 +122,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     prints = prints.checkpoint()
     codes = prints.groupBy("code").agg(F.min("id").alias("first_id"))
-    linked = components(near_links(codes.select("code"), max_bits))
+    # The search for components reads the links several times.
+    linked = components(near_links(codes.select("code"), max_bits).checkpoint())
     named = codes.join(linked, codes["code"] == linked["node"], "left").select(
         "code", "first_id", F.coalesce("component", "code").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
