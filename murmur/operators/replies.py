@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.sentiment import reply_text
@@ -66,6 +66,17 @@ def reply_status(posts: DataFrame, receipts: DataFrame) -> DataFrame:
     ).drop("_ok").withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("long"))
 
 
+def backlog(posts: DataFrame, receipts: DataFrame, now: Column) -> DataFrame:
+    """Posts (tweetID, tweetDate) without a successful receipt per age bucket, tried or not."""
+    hours = seconds_between(now, F.col("tweetDate")) / 3600
+    bucket = (F.when(hours < 1, "<1h").when(hours < 24, "1h-1d").when(hours < 7 * 24, "1d-7d")
+              .when(hours < 30 * 24, "7d-30d").otherwise(">=30d"))
+    waiting = reply_status(posts, receipts).filter(F.col("Replied") == "No")
+    return waiting.groupBy(bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("attempts") > 0).alias("failed"),
+        F.count_if(F.col("attempts") == 0).alias("never_tried"))
+
+
 def latest_receipt(receipts: DataFrame) -> DataFrame:
     """Latest attempt per post, whether any succeeded, and distinct attempts."""
     distinct = receipts.distinct()

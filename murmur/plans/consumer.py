@@ -9,7 +9,8 @@ from murmur.functions.timeutil import seconds_between, utc_date
 from murmur.operators import messages as msg
 from murmur.operators import replies, results, scoring
 from murmur.operators.stats import percentile_linear
-from murmur.schemas import RECORD_KEYS
+from murmur.schemas import OUTBOX, RECORD_KEYS
+from murmur.session import work_dir
 from murmur.sources.tables import read_table
 
 
@@ -20,8 +21,15 @@ def decode_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected topic messages with the first failing check."""
-    return msg.quarantine_messages(read_table(spark, folder, "messages"))
+    """Store rejected topic messages with the first failing check; read them back."""
+    return _stored(msg.quarantine_messages(read_table(spark, folder, "messages")), "quarantine")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a table of their own and read back."""
+    path = f"{work_dir(rows.sparkSession, name)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +55,22 @@ def respond_rows(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "receipts"))
 
 
-def compose_reply_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Replies for decoded posts that have no successful receipt yet."""
+def compose_reply_outbox(spark: SparkSession, folder: str, templates: dict[str, str] | None = None) -> DataFrame:
+    """Store replies for decoded posts that have no successful receipt yet; read them back.
+
+    ``templates`` replaces the reply text of the sentiments it names.
+    """
     m = read_table(spark, folder, "messages")
     first = msg.first_delivery(msg.decode_messages(m)).select("tweetID", "username", "tweetText")
     scored = scoring.add_sentiment(first, "tweetID", "tweetText", read_table(spark, folder, "lexicon"))
-    return replies.compose_outbox(scored, read_table(spark, folder, "receipts"))
+    return _stored(replies.compose_outbox(scored, read_table(spark, folder, "receipts"), templates).select(*OUTBOX.fieldNames()), "outbox")
+
+
+def outbox_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts still without a delivered reply, by age at the topic's latest message."""
+    m = read_table(spark, folder, "messages")
+    first = msg.first_delivery(msg.decode_messages(m)).select("tweetID", "tweetDate")
+    return replies.backlog(first, read_table(spark, folder, "receipts"), m.agg(F.max("timestamp")).scalar())
 
 
 def reply_status_from_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,10 @@ OUTBOX = T.StructType([
     T.StructField("reply", T.StringType()),
 ])
 
+REPLY_LINKS = T.StructType([T.StructField("id_str", T.StringType()), T.StructField("in_reply_to", T.StringType())])
+
 TABLES = {
+    "reply_links": REPLY_LINKS,
     "posts": POSTS,
     "messages": MESSAGES,
     "seen_ids": SEEN_IDS,

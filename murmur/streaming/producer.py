@@ -11,22 +11,26 @@ so a restart neither loses nor repeats an id.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.operators import feed
-from murmur.operators.messages import classify_messages, encode_records
+from murmur.operators.messages import encode_records
 from murmur.sources.ledger import append_seen_ids, appended_ids
 from murmur.sources.tables import read_posts
-from murmur.sources.topic import TOPIC_FILES, stream_path, write_topic
-from murmur.sources.versioned import path_exists
+from murmur.sources.topic import stream_path, write_topic
 
 
 @dataclass
 class IngestConfig:
+    """Where the producer reads and writes.
+
+    With ``topic_format="kafka"`` messages go to the broker topic ``topic``, and ``kafka_options`` needs
+    ``kafka.bootstrap.servers``; ``topic_path`` is then unused.
+    """
+
     posts_path: str
     topic_path: str
     ledger_root: str
@@ -37,6 +41,8 @@ class IngestConfig:
     since: dt.datetime | str = feed.DEFAULT_SINCE
     max_files_per_trigger: int | None = None
     posts_format: str = "parquet"
+    topic_format: str = "parquet"
+    kafka_options: dict[str, str] = field(default_factory=dict)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, seed_ledger: DataFrame | None, cfg: IngestConfig) -> None:
@@ -47,15 +53,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, seed_ledger: DataFrame | None,
     ledger = appended_ids(spark, cfg.ledger_root, before_batch=batch_id)
     if seed_ledger is not None:
         ledger = ledger.unionByName(seed_ledger)
-    records = feed.new_mention_records(batch, ledger, cfg.term, cfg.lang, cfg.since)
-    write_topic(encode_records(records), cfg.topic, cfg.topic_path, batch_id)
-    if not path_exists(spark, cfg.topic_path):
-        return
-    # The ids recorded are those on the topic for this batch (an empty batch
-    # writes no partition and records nothing).
-    published = spark.read.schema(TOPIC_FILES).parquet(cfg.topic_path).filter(F.col("batch") == batch_id)
-    ids = classify_messages(published).select(F.col("record.tweetID").alias("id_str"))
-    append_seen_ids(ids, cfg.ledger_root, batch_id)
+    # Published and recorded from the same rows, whatever the topic is stored in.
+    records = feed.new_mention_records(batch, ledger, cfg.term, cfg.lang, cfg.since).persist()
+    try:
+        write_topic(encode_records(records), cfg.topic, cfg.topic_path, batch_id, cfg.topic_format, cfg.kafka_options)
+        append_seen_ids(records.selectExpr("tweetID AS id_str"), cfg.ledger_root, batch_id)
+    finally:
+        records.unpersist()
 
 
 def start_ingest(spark: SparkSession, cfg: IngestConfig, seed_ledger: DataFrame | None = None,

@@ -31,12 +31,19 @@ from murmur.sources.versioned import path_exists
 
 @dataclass
 class RespondConfig:
+    """Where the responder reads and writes.
+
+    With ``topic_format="kafka"``, ``topic_path`` is the broker topic's name and ``kafka_options`` needs
+    ``kafka.bootstrap.servers``.
+    """
+
     topic_path: str
     out_root: str
     checkpoint: str
     topic_format: str = "parquet"
     max_per_trigger: int | None = None
     templates: dict[str, str] = field(default_factory=dict)
+    kafka_options: dict[str, str] = field(default_factory=dict)
 
     @property
     def results_path(self) -> str:
@@ -119,7 +126,7 @@ def start_responder(spark: SparkSession, cfg: RespondConfig, lexicon: DataFrame,
                     sender: replies.Sender | None = None, available_now: bool = True,
                     interval: str = "1 second") -> StreamingQuery:
     """Start the responder stream; ``available_now`` drains and stops."""
-    stream = read_topic(spark, cfg.topic_path, streaming=True, fmt=cfg.topic_format,
+    stream = read_topic(spark, cfg.topic_path, streaming=True, fmt=cfg.topic_format, kafka_options=cfg.kafka_options,
                         max_per_trigger=cfg.max_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, i: respond_batch(df, i, lexicon, receipts, cfg, sender))
