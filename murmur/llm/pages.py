@@ -21,6 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A host's pages are dealt to this many groups, so that no task gets all pages of a large host.
+HOST_GROUPS = 64
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -127,13 +130,16 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line ends.
     A null or empty page has an empty text.  Pages without a host count as one host; repeated pages get equal texts.
     """
-    keyed = pages.drop("main_text").withColumn("_host", host(F.col(url_col)))
+    keyed = pages.drop("main_text").withColumn("_host", host(F.col(url_col))).withColumn(
+        "_group", F.pmod(F.xxhash64(*pages.columns), F.lit(HOST_GROUPS)))
     slots = main_slots(keyed.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))).select(
-        F.col("host").alias("_slot_host"), F.col("slot").alias("_slot"))
+        F.col("host").alias("_slot_host"), F.col("slot").alias("_slot"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_GROUPS - 1).cast("long"))).alias("_slot_group"))
 
     @F.pandas_udf("string")
     def text_of(pages_html: pd.Series, page_slots: pd.Series) -> pd.Series:
         return pd.Series([slot_text(h or "", s) for h, s in zip(pages_html, page_slots, strict=True)], dtype=object)
 
-    joined = keyed.join(slots, F.col("_host") == F.col("_slot_host"), "left")
-    return joined.withColumn("main_text", text_of(html_col, "_slot")).drop("_host", "_slot_host", "_slot")
+    joined = keyed.join(slots, (F.col("_host") == F.col("_slot_host")) & (F.col("_group") == F.col("_slot_group")), "left")
+    return joined.withColumn("main_text", text_of(html_col, "_slot")).drop(
+        "_host", "_group", "_slot_host", "_slot_group", "_slot")
