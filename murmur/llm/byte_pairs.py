@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from murmur.llm.encoding import WordwiseEncoder, id_bytes
+from murmur.llm.encoding import PartwiseEncoder, WordwiseEncoder, id_bytes
 from murmur.llm.text import blocks, tokenizer_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -109,7 +109,7 @@ class BytePairs:
 @functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with what it remembers
 def vocabulary(path: str) -> tuple[BytePairs, WordwiseEncoder]:
     pairs = BytePairs(path)
-    return pairs, WordwiseEncoder(lambda parts: [id_bytes(pairs.encode_part(p.encode())) for p in parts])
+    return pairs, WordwiseEncoder(PartwiseEncoder(lambda parts: [id_bytes(pairs.encode_part(p.encode())) for p in parts]))
 
 
 def _path(path: str | None) -> str:

@@ -14,27 +14,39 @@ from murmur.llm.text import Remembered, flat
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordwiseEncoder:
-    """Ids of texts as little-endian unsigned 32-bit bytes.
+class PartwiseEncoder:
+    """Id bytes of texts from those of their split-pattern matches, each computed once.
 
-    ``encode_parts`` gives the id bytes of each of many split-pattern matches.  No match
-    runs past a single space, so a text without double or final spaces is cut there and each
-    space and word looked up whole; other texts are split by the pattern first.
+    ``encode_parts`` gives the id bytes of each of many matches.
     """
 
     def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.parts = Remembered(encode_parts, 300_000)
-        self.spaced = Remembered(lambda chunks: self._exact([" " + c for c in chunks]))
 
-    def _exact(self, texts: list[str]) -> Iterator[bytes]:
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
         found = [self.split(t) for t in texts]
         ids = iter(self.parts(flat(found)))
         return (b"".join(islice(ids, len(f))) for f in found)
 
+
+class WordwiseEncoder:
+    """Ids of texts as little-endian unsigned 32-bit bytes.
+
+    ``encode_texts`` gives the id bytes of each of many texts.  No match of the split pattern
+    runs past a single space, so a text without double or final spaces is cut there and each
+    space and word looked up whole; other texts are encoded in one piece.  ``encode_spaced`` may
+    offer a faster way for texts that all begin with such a space.
+    """
+
+    def __init__(self, encode_texts: Callable[[list[str]], Iterable[bytes]],
+                 encode_spaced: Callable[[list[str]], Iterable[bytes]] | None = None):
+        self.encode_texts = encode_texts
+        self.spaced = Remembered(lambda chunks: (encode_spaced or encode_texts)([" " + c for c in chunks]))
+
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [[t] if "  " in t or t.endswith(" ") else t.split(" ") for t in texts]
-        heads = self._exact([c[0] for c in chunks])
+        heads = self.encode_texts([c[0] for c in chunks])
         tails = iter(self.spaced(flat(c[1:] for c in chunks)))
         for head, c in zip(heads, chunks, strict=True):
             yield head + b"".join(islice(tails, len(c) - 1))

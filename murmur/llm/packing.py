@@ -40,6 +40,10 @@ RANK_GROUPS = 256
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+# Words that are encoded in one call, as one text.
+JOINED_WORDS = 200
+
+
 @functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with the words it remembers
 def encoder(tokenizer_path: str) -> WordwiseEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -47,7 +51,24 @@ def encoder(tokenizer_path: str) -> WordwiseEncoder:
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return WordwiseEncoder(lambda parts: [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)  # a byte-level token has one character for each byte
+    for token, i in tokenizer.get_vocab().items():
+        widths[i] = len(token)
+
+    def whole(texts: list[str]) -> Iterator[bytes]:
+        return (id_bytes(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def joined(texts: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text and cut its ids where the words' bytes end."""
+        for at in range(0, len(texts), JOINED_WORDS):
+            some = texts[at:at + JOINED_WORDS]
+            ids = np.frombuffer(next(whole(["".join(some)])), "<u4")
+            ends = np.cumsum([len(t.encode()) for t in some])
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(widths[ids]), ends, "right")).tolist()]
+            coded = ids.tobytes()
+            yield from (coded[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
+
+    return WordwiseEncoder(whole, joined)
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",

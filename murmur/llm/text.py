@@ -45,13 +45,15 @@ class Remembered:
         self.compute, self.limit, self.known = compute, limit, {}
 
     def __call__(self, keys: list) -> list:
-        new = set(keys).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-                new = set(keys)
-            new = list(new)
-            self.known.update(zip(new, self.compute(new), strict=True))
+        found = list(map(self.known.get, keys))
+        new = {k for k, value in zip(keys, found, strict=True) if value is None}
+        if not new:
+            return found
+        if len(self.known) + len(new) > self.limit:
+            self.known.clear()
+            new = set(keys)
+        new = list(new)
+        self.known.update(zip(new, self.compute(new), strict=True))
         return list(map(self.known.__getitem__, keys))
 
 
