@@ -37,16 +37,39 @@ def profile_history(posts: DataFrame) -> DataFrame:
     """Versioned (SCD type 2) history of name, location and verified flag.
 
     A version starts at an author's first sighting and whenever the three
-    attributes differ from the previous sighting (nulls equal nulls).  The
-    comparison runs in two levels so no task sorts all of one author:
-    within each (author, poll round) bucket, and then each bucket's first
-    sighting against the previous bucket's last one (one row per round).
+    attributes differ from the previous sighting (nulls equal nulls).
+    """
+    return _versions(_attribute_sightings(posts))
+
+
+def merge_history(stored: DataFrame, posts: DataFrame) -> DataFrame:
+    """``stored`` history continued with sightings from later poll rounds.
+
+    Closed versions stay as they are.  An author's current version counts as
+    one more sighting ahead of the new ones, so it is closed when they differ
+    and goes on when they don't; loading a feed in parts, in the order of its
+    rounds, equals loading it at once.
     """
-    flat = posts.select(F.col("user.id_str").alias("user_id"), "poll_seq", "created_at",
+    current = stored.filter("is_current").select(
+        "user_id", F.col("valid_from_seq").alias("poll_seq"), F.lit(None).cast("timestamp").alias("created_at"),
+        F.lit(None).cast("decimal(38,0)").alias("_idn"), F.struct("screen_name", "location", "verified").alias("a"))
+    return stored.filter(~F.col("is_current")).unionByName(
+        _versions(_attribute_sightings(posts).unionByName(current)))
+
+
+def _attribute_sightings(posts: DataFrame) -> DataFrame:
+    return posts.select(F.col("user.id_str").alias("user_id"), "poll_seq", "created_at",
                         F.col("id_str").try_cast("decimal(38,0)").alias("_idn"),
                         F.struct(F.col("user.screen_name").alias("screen_name"),
                                  F.col("user.location").alias("location"),
                                  F.col("user.verified").alias("verified")).alias("a"))
+
+
+def _versions(flat: DataFrame) -> DataFrame:
+    """Runs of equal attributes, found in two levels so no task sorts all of one author:
+    within each (author, poll round) bucket, and then each bucket's first
+    sighting against the previous bucket's last one (one row per round).
+    """
     inner = Window.partitionBy("user_id", "poll_seq").orderBy("created_at", "_idn")
     flat = (flat.withColumn("_rn", F.row_number().over(inner))
             .withColumn("_prev", F.lag("a").over(inner)))
@@ -131,6 +154,16 @@ def hot_authors(first: DataFrame, k: int = 10) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
+HISTORY_TABLE = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("screen_name", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("verified", T.BooleanType()),
+    T.StructField("valid_from_seq", T.LongType()),
+    T.StructField("valid_to_seq", T.LongType()),
+    T.StructField("is_current", T.BooleanType()),
+])
+
 # Stored profile table: the public columns plus the full sighting key of the
 # latest sighting, so later batches can be merged in exactly.
 PROFILE_TABLE = T.StructType([

@@ -98,10 +98,6 @@ def follower_growth(spark: SparkSession, folder: str) -> DataFrame:
     return authors.follower_growth(read_table(spark, folder, "posts"))
 
 
-def author_profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    return authors.profile_history(read_table(spark, folder, "posts"))
-
-
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger ids against feed ids in one full outer join and one aggregate."""
     ledger = feed.clean_ledger(read_table(spark, folder, "seen_ids")).select(

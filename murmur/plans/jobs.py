@@ -172,3 +172,19 @@ def upsert_profiles(spark: SparkSession, batch: DataFrame, root: str) -> None:
         read_profiles(spark, root, public=False), known_ids, batch)
     write_version(spark, merged_ids, ids_root)
     write_version(spark, merged_profiles, prof_root)
+
+
+def author_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a stored history of each author's name, location and verified flag."""
+    root = work_dir(spark, "profile_history")
+    extend_history(spark, read_table(spark, folder, "posts"), root)
+    return read_history(spark, root)
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_current(spark, root, authors.HISTORY_TABLE)
+
+
+def extend_history(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Continue the stored history with sightings from later poll rounds; readers switch once all is written."""
+    write_version(spark, authors.merge_history(read_history(spark, root), batch), root)

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmur.operators import feed
 from murmur.plans.jobs import run_responder
 from murmur.session import work_dir
 from murmur.sources.tables import table_path
 from murmur.streaming.horizon import HorizonConfig, read_first_sightings, start_horizon_dedup
+from murmur.streaming.hours import close_all_hours, read_hours, write_closed_hours
 from murmur.streaming.responder import read_stored_results
-from murmur.streaming.windows import hourly_mentions, sliding_sentiment
+from murmur.streaming.windows import sliding_sentiment
 
 
 def run_horizon_dedup(spark: SparkSession, posts_path: str, root: str,
-                      max_files_per_trigger: int | None = None) -> HorizonConfig:
+                      max_files_per_trigger: int | None = None, after_batch=None) -> HorizonConfig:
     cfg = HorizonConfig(posts_path=posts_path, out_root=root, checkpoint=f"{root}/checkpoints/dedup",
                         max_files_per_trigger=max_files_per_trigger)
-    start_horizon_dedup(spark, cfg).awaitTermination()
+    start_horizon_dedup(spark, cfg, after_batch=after_batch).awaitTermination()
     return cfg
 
 
@@ -28,10 +28,10 @@ def stream_dedup_with_horizon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mention_counts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly counts of deduplicated hashtag mentions."""
-    cfg = run_horizon_dedup(spark, table_path(folder, "posts"), work_dir(spark, "hourly"))
-    rows = read_first_sightings(spark, cfg, public=False)
-    return hourly_mentions(feed.filter_mentions(rows))
+    """Hourly counts of deduplicated hashtag mentions, each stored when its hour closes."""
+    cfg = run_horizon_dedup(spark, table_path(folder, "posts"), work_dir(spark, "hourly"), after_batch=write_closed_hours)
+    close_all_hours(spark, cfg)
+    return read_hours(spark, cfg)
 
 
 def sentiment_sliding_window(spark: SparkSession, folder: str) -> DataFrame:

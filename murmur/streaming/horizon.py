@@ -20,6 +20,7 @@ Two executions are provided:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,10 +135,19 @@ def horizon_batch(batch: DataFrame, batch_id: int, cfg: HorizonConfig) -> None:
      .partitionBy("batch_id").parquet(cfg.marks_path))
 
 
-def start_horizon_dedup(spark: SparkSession, cfg: HorizonConfig, available_now: bool = True) -> StreamingQuery:
+def start_horizon_dedup(spark: SparkSession, cfg: HorizonConfig, available_now: bool = True,
+                        after_batch: Callable[[SparkSession, HorizonConfig, int], None] | None = None) -> StreamingQuery:
+    """Start the job.  ``after_batch`` runs once a batch is stored and before it is marked as done,
+    so after a failure it runs again with the same batch id."""
     stream = read_posts(spark, stream_path(cfg.posts_path), streaming=True,
                         max_files_per_trigger=cfg.max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, i: horizon_batch(df, i, cfg))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        horizon_batch(batch, batch_id, cfg)
+        if after_batch is not None:
+            after_batch(batch.sparkSession, cfg, batch_id)
+
+    writer = (stream.writeStream.foreachBatch(run)
               .option("checkpointLocation", cfg.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

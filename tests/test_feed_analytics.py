@@ -5,13 +5,15 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import math
+import os
 import re
 
 import pytest
 
 from murmur.plans import feed_analytics as fa
+from murmur.plans import jobs
 from murmur.sources.tables import read_table
-from tests.conftest import sf_folder
+from tests.conftest import sf_folder, spark_rows
 
 WORD = r"A-Za-z0-9_"
 
@@ -146,11 +148,22 @@ def test_profile_history_and_growth(spark, data):
         if len({(p["id_str"], p["poll_seq"]) for p in known}) >= 2:
             a, b = known[0]["user"]["followers_count"], known[-1]["user"]["followers_count"]
             growth.add((u, a, b, b - a))
-    assert {tuple(r) for r in fa.author_profile_history(spark, folder).collect()} == hist
+    assert {tuple(r) for r in jobs.author_profile_history(spark, folder).collect()} == hist
     assert {tuple(r) for r in fa.follower_growth(spark, folder).collect()} == growth
 
 
-def _score(text, lex):
+def test_profile_history_in_parts_equals_whole(spark, data, scratch_dir):
+    folder, posts, _, _ = data
+    feed = read_table(spark, folder, "posts")
+    rounds = sorted({p["poll_seq"] for p in posts})
+    root = f"{scratch_dir}/history-{os.path.basename(folder)}"
+    cuts = [rounds[0], rounds[len(rounds) // 3], rounds[len(rounds) // 2], rounds[-1] + 1]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        jobs.extend_history(spark, feed.filter(f"poll_seq >= {low} and poll_seq < {high}"), root)
+    assert spark_rows(jobs.read_history(spark, root)) == spark_rows(jobs.author_profile_history(spark, folder))
+
+
+def score_words(text, lex):
     toks = re.findall(r"[a-z]+", (text or "").lower())
     s = m = 0
     for i, t in enumerate(toks):
@@ -167,7 +180,7 @@ def test_polarity_histogram_and_coverage(spark, data):
     unmatched = collections.Counter()
     cov = collections.defaultdict(lambda: [0, 0])
     for p in first:
-        s, m = _score(p["text"], lex)
+        s, m = score_words(p["text"], lex)
         idx = min(math.floor(s / (10 * m)), 9) if m else 0
         hist[idx] += 1
         unmatched[idx] += m == 0

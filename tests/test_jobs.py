@@ -7,6 +7,7 @@ from murmur.plans import consumer, dashboards, jobs, producer
 from murmur.schemas import RESULT_COLUMNS
 from murmur.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_for, sf_folder, spark_rows
+from tests.test_feed_analytics import score_words
 
 
 def test_export_csv_round_trip(spark):
@@ -49,6 +50,20 @@ def test_respond_equals_batch_plan(spark):
     assert spark_rows(jobs.respond_to_mentions(spark, folder)) == spark_rows(consumer.respond_rows(spark, folder))
 
 
+def test_end_to_end_keeps_each_mention_once(spark):
+    folder = sf_folder("sf0.001")
+    lexicon = {r.word: r.weight for r in read_table(spark, folder, "lexicon").collect()}
+    answered = {r.tweetID for r in read_table(spark, folder, "receipts").collect() if r.ok}
+    want = []
+    for m in jobs.ingest_mentions(spark, folder).collect():
+        score, _ = score_words(m.tweetText, lexicon)
+        label = "positive" if score > 0 else "negative" if score < 0 else "neutral"
+        want.append((m.userID, m.username, m.location, m.followers, m.tweetID, m.tweetText, m.tweetDate, label,
+                     "Yes" if m.tweetID in answered else "No"))
+    got = [tuple(r) for r in jobs.end_to_end_mentions(spark, folder).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_clean_ledger_matches_sql(spark):
     folder = sf_folder("odd")
     assert_same_rows(jobs.clean_seen_ledger(spark, folder), duck_for(folder), producer.CLEAN_SEEN_LEDGER_SQL)

@@ -8,15 +8,22 @@ import io
 
 import pytest
 
+from murmur.operators import authors
 from murmur.plans import consumer, dashboards, feed_analytics, producer, status
+from murmur.sources.tables import read_table
 from tests.conftest import sf_folder
 
+
+def profile_history(spark, folder):
+    return authors.profile_history(read_table(spark, folder, "posts"))
+
+
 PLANS = [producer.hashtag_sentiment_counts, producer.score_post_sentiment, producer.exclude_seen_ids,
          consumer.respond_rows, consumer.compose_reply_outbox, consumer.reply_latency,
          consumer.reply_within_hour_join, dashboards.sentiment_breakdown, dashboards.sentiment_rollup,
          status.service_state_changes, status.clusters_not_healthy, feed_analytics.author_sessions,
          feed_analytics.hashtag_cooccurrence, feed_analytics.copy_paste_campaigns,
-         feed_analytics.author_profile_history, feed_analytics.ledger_reconciliation]
+         profile_history, feed_analytics.ledger_reconciliation]
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
 

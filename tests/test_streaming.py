@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.plans import jobs, streams
 from murmur.schemas import POSTS
 from murmur.sources.tables import read_table
 from murmur.streaming.horizon import (HorizonConfig, dedup_with_watermark, first_sightings_within_horizon,
                                       read_first_sightings, start_horizon_dedup)
+from murmur.streaming.hours import close_all_hours, read_hours, write_closed_hours
 from murmur.streaming.windows import hourly_mentions, hourly_mentions_stream
 from tests.conftest import sf_folder, spark_rows
 
@@ -128,3 +133,61 @@ def test_stream_dedup_survives_restart(spark, staged):
     run()
     ids = [r.id_str for r in spark.read.parquet(work + "/out").collect()]
     assert len(ids) == len(set(ids)) == posts.select("id_str").distinct().count()
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_hours_are_stored_once_when_they_close(spark, per_trigger):
+    posts = read_table(spark, sf_folder("sf0.001"), "posts")
+    rounds = sorted(r.poll_seq for r in posts.select("poll_seq").distinct().collect())
+    work = tempfile.mkdtemp(prefix="murmur-hours-")
+    cfg = HorizonConfig(posts_path=work + "/feed", out_root=work + "/out", checkpoint=work + "/cp",
+                        max_files_per_trigger=per_trigger)
+    cuts = [rounds[len(rounds) * i // 6] for i in range(6)] + [rounds[-1] + 1]
+    stored = []
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        posts.filter(f"poll_seq >= {low} and poll_seq < {high}").coalesce(1).write.mode("append").parquet(cfg.posts_path)
+        start_horizon_dedup(spark, cfg, after_batch=write_closed_hours).awaitTermination()
+        stored.append({tuple(r) for r in read_hours(spark, cfg).collect()})
+    close_all_hours(spark, cfg)
+    close_all_hours(spark, cfg)
+    got = sorted(tuple(r) for r in read_hours(spark, cfg).collect())
+    assert got == expected_hours([r.asDict(recursive=True) for r in posts.collect()])
+    assert stored[-2] and all(early <= late for early, late in zip(stored, [*stored[1:], set(got)], strict=True))
+
+
+def expected_hours(posts):
+    """Mentions and authors by hour, from a plain reading of the rounds."""
+    first, marks, newest = {}, {}, None
+    for p in sorted(posts, key=lambda p: p["poll_seq"]):
+        # Set by a round's first row, so it holds earlier rounds only.
+        marks.setdefault(p["poll_seq"], newest and newest - dt.timedelta(hours=48))
+        newest = max(newest or p["created_at"], p["created_at"])
+        first.setdefault(p["id_str"], p)
+    hours = collections.defaultdict(list)
+    for p in first.values():
+        mark = marks[p["poll_seq"]]
+        if ((mark is None or p["created_at"] >= mark) and p["lang"] == "en" and not p["is_retweet"]
+                and p["created_at"] >= dt.datetime(2021, 4, 10)
+                and re.search(r"(?<![a-z0-9_])#superleague(?![a-z0-9_])", p["text"].lower())):
+            hours[p["created_at"].replace(minute=0, second=0, microsecond=0)].append(p["user"]["id_str"])
+    return sorted((h, h + dt.timedelta(hours=1), len(u), len(set(u))) for h, u in hours.items())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_hourly_mentions_of_the_feed(spark, sf):
+    posts = [r.asDict(recursive=True) for r in read_table(spark, sf_folder(sf), "posts").collect()]
+    got = sorted(tuple(r) for r in streams.mention_counts_hourly_stream(spark, sf_folder(sf)).collect())
+    assert got and got == expected_hours(posts)
+
+
+def test_sliding_sentiment_counts(spark):
+    folder = sf_folder("sf0.001")
+    want = collections.Counter()
+    for r in jobs.respond_to_mentions(spark, folder).collect():
+        hour = r.CreatedAT.replace(minute=0, second=0, microsecond=0)
+        for back in range(24):
+            start = hour - dt.timedelta(hours=back)
+            want[start, start + dt.timedelta(hours=24), r.Sentiment] += 1
+    got = streams.sentiment_sliding_window(spark, folder).collect()
+    assert want and {tuple(r)[:3]: r.posts for r in got} == want
+    assert len(got) == len(want)
