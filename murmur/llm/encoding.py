@@ -36,13 +36,13 @@ class WordwiseEncoder:
     ``encode_texts`` gives the id bytes of each of many texts.  No match of the split pattern
     runs past a single space, so a text without double or final spaces is cut there and each
     space and word looked up whole; other texts are encoded in one piece.  ``encode_spaced`` may
-    offer a faster way for texts that all begin with such a space.
+    offer a faster way for texts that all begin with such a space.  ``limit`` words are remembered.
     """
 
     def __init__(self, encode_texts: Callable[[list[str]], Iterable[bytes]],
-                 encode_spaced: Callable[[list[str]], Iterable[bytes]] | None = None):
+                 encode_spaced: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 600_000):
         self.encode_texts = encode_texts
-        self.spaced = Remembered(lambda chunks: (encode_spaced or encode_texts)([" " + c for c in chunks]))
+        self.spaced = Remembered(lambda chunks: (encode_spaced or encode_texts)([" " + c for c in chunks]), limit)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [[t] if "  " in t or t.endswith(" ") else t.split(" ") for t in texts]

@@ -43,6 +43,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words that are encoded in one call, as one text.
 JOINED_WORDS = 200
 
+# Words whose ids a Python worker keeps, in about 250 MB.
+REMEMBERED_WORDS = 1_200_000
+
 
 @functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with the words it remembers
 def encoder(tokenizer_path: str) -> WordwiseEncoder:
@@ -68,7 +71,7 @@ def encoder(tokenizer_path: str) -> WordwiseEncoder:
             coded = ids.tobytes()
             yield from (coded[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
 
-    return WordwiseEncoder(whole, joined)
+    return WordwiseEncoder(whole, joined, REMEMBERED_WORDS)
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
