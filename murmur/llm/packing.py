@@ -43,7 +43,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words that are encoded in one call, as one text.
 JOINED_WORDS = 200
 
-# Words whose ids a Python worker keeps, in about 250 MB.
+# Words whose ids a Python worker keeps, in about 200 MB.
 REMEMBERED_WORDS = 1_200_000
 
 
