@@ -29,7 +29,7 @@ TOKEN = re.compile(
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
     r"""|</?[a-z][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S)
-ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ROLE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that hold others and can be slots of a template.
 CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table figure".split())
@@ -37,17 +37,44 @@ CONTAINERS = set("html body main article section div nav header footer aside for
 # Elements that begin a new block of text.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figcaption hr address".split())
 
-# What is never main text, by element name or by a word of its class, id or role.
+# What is never main text, by element name or by a whole class name, id or role.
 ASIDES = set("nav header footer aside form button".split())
-ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus "
-                  "footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing "
-                  "sidebar social sponsor sponsored subscribe toolbar widget".split())
+ASIDE_NAMES = set("ad ads advert adverts advertisement adsbygoogle ad-banner ad-container ad-slot ad-unit banner breadcrumb breadcrumbs "
+                  "comment comments comments-area comment-list comment-respond cookie cookies cookie-banner cookie-notice disqus "
+                  "disqus_thread footer site-footer page-footer header site-header page-header menu main-menu nav-menu modal nav "
+                  "navbar navigation main-navigation site-navigation newsletter newsletter-signup notice popup promo related "
+                  "related-posts share share-buttons sharing sidebar social social-share sponsor sponsored subscribe toolbar "
+                  "widget widget-area".split())
 
+# These hold the page or its main text, whatever their classes say.
+NEVER_ASIDES = set("html body main article".split())
 
-def is_aside(name: str, role_words: list[str], inside_main: bool) -> bool:
-    if name in ASIDES:
-        return not (name == "header" and inside_main)  # an article's own header holds its title
-    return not ASIDE_WORDS.isdisjoint(role_words)
+
+def is_aside(name: str, roles: list[str], inside_main: bool) -> bool:
+    if name in NEVER_ASIDES:
+        return False
+    found = ASIDE_NAMES.intersection(roles) | ASIDES.intersection([name])
+    return bool(found - {"header"} if inside_main else found)  # an article's own header holds its title
+
+
+def aside_paths(elements: list[tuple[int, str, str, bool]], sizes: list[int], landmark: int) -> list[bool]:
+    """Whether each element lies in an aside.  ``sizes`` has the characters outside links directly in each.
+
+    Some pages lie in a form or an oddly named container as a whole.  So what holds the page's main element is no aside,
+    nor is a form or named container with the page's first heading, or first article, and most of its text.
+    """
+    held = list(sizes)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i][0]] += held[i]
+    around, at = set(), landmark
+    while at:
+        if elements[landmark][1] == "main" or (elements[at][1] not in ASIDES - {"form"} and 2 * held[at] > held[0]):
+            around.add(at)
+        at = elements[at][0]
+    asides = [False]
+    for i, (parent, _, _, aside) in enumerate(elements[1:], 1):
+        asides.append(asides[parent] or (aside and i not in around))
+    return asides
 
 
 def texts(html: str) -> Iterator[tuple[str, bool, bool, int, str]]:
@@ -55,28 +82,39 @@ def texts(html: str) -> Iterator[tuple[str, bool, bool, int, str]]:
 
     A path names the containers around the text with their classes.  An unclosed element ends with the one around it.
     """
-    open_elements = [("", "", False)]  # name, path, in an aside
-    link, block = False, 0
+    elements = [(0, "", "", False)]  # place of the one around it, name, path, named like an aside
+    sizes, found, landmarks = [0], [], {}
+    open_elements, link, block = [0], False, 0
     for token in TOKEN.finditer(html):
         name = (token["name"] or "").lower()
         if token["text"]:
-            yield open_elements[-1][1], open_elements[-1][2], link, block, unescape(token["text"])
+            text = unescape(token["text"])
+            found.append((open_elements[-1], link, block, text))
+            sizes[open_elements[-1]] += 0 if link else len(text.strip())
         elif name in BLOCKS:
             block += 1
             if name in CONTAINERS and token["close"]:
-                names = [e[0] for e in open_elements]
+                names = [elements[e][1] for e in open_elements]
                 if name in names:
                     del open_elements[len(names) - 1 - names[::-1].index(name):]
             elif name in CONTAINERS:
-                roles = re.findall(r"[a-z]+", " ".join("".join(m) for m in ROLE.findall(token["rest"])).lower())
-                _, path, aside = open_elements[-1]
-                inside = "/article" in path or "/main" in path
-                open_elements.append((name, f"{path}/{'.'.join([name, *roles])}", aside or is_aside(name, roles, inside)))
+                roles = " ".join("".join(m) for m in ROLE.findall(token["rest"])).lower().split()
+                around = open_elements[-1]
+                path = elements[around][2]
+                aside = is_aside(name, roles, "/article" in path or "/main" in path)
+                open_elements.append(len(elements))
+                elements.append((around, name, f"{path}/{'.'.join([name, *re.findall('[a-z]+', ' '.join(roles))])}", aside))
+                sizes.append(0)
+            if name in ("main", "h1", "article") and not token["close"]:
+                landmarks.setdefault(name, open_elements[-1])
             link = link and name != "li"
         elif name == "a":
             link = not token["close"]
         elif name == "br":
-            yield open_elements[-1][1], open_elements[-1][2], link, block, " "
+            found.append((open_elements[-1], link, block, " "))
+    asides = aside_paths(elements, sizes, next((landmarks[n] for n in ("main", "h1", "article") if n in landmarks), 0))
+    for at, in_link, number, text in found:
+        yield elements[at][2], asides[at], in_link, number, text
 
 
 def slot_sizes(html: str) -> dict[str, tuple[int, int]]:

@@ -233,6 +233,20 @@ def test_page_text(spark):
     assert got == {i: f"Title {i}\nFirst <b>bold text goes on\nSecond" for i in range(4)} | {8: "", 9: "alone"}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article class="post has-comments"><div class="entry-header"><h1>Title</h1></div><p>Text</article>',
+    '<body class="sidebar"><div class="header">Shop</div><article><div class="header"><h1>Title</h1></div><p>Text</p></article>',
+    '<form id="page"><div class="menu"><a href="/">Home</a></div><h1>Title</h1><p>Text</p></form>',
+    '<div class="widget"><main><h1>Title</h1><p>Text</p></main></div><div id="comments" class="thread"><article>No!</article></div>'])
+def test_page_text_despite_class_names(page):
+    # Made-up pages whose containers are named partly or wholly like asides.
+    blocks = {}
+    for _, aside, _, block, text in pages.texts(page):
+        if not aside:
+            blocks[block] = blocks.get(block, "") + text
+    assert list(blocks.values()) == ["Title", "Text"]
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.keep_one, quality.judge, recompress.remove_repeats, packing.pack])
 def test_empty_documents(spark, operator):
