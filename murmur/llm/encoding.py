@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -14,6 +15,11 @@ from murmur.llm.text import Remembered, flat
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# A space before other white space or the end may share a match with what follows, so only others are cut at.
+SHARED_SPACE = re.compile(r" (?:\s|\Z)")
+WORD_SPACE = re.compile(r" (?=\S)")
+
+
 class PartwiseEncoder:
     """Id bytes of texts from those of their split-pattern matches, each computed once.
 
@@ -33,10 +39,10 @@ class PartwiseEncoder:
 class WordwiseEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
-    ``encode_texts`` gives the id bytes of each of many texts.  No match of the split pattern
-    runs past a single space, so a text without double or final spaces is cut there and each
-    space and word looked up whole; other texts are encoded in one piece.  ``encode_spaced`` may
-    offer a faster way for texts that all begin with such a space.  ``limit`` words are remembered.
+    ``encode_texts`` gives the id bytes of each of many texts.  The split pattern always begins a new
+    match at a space before anything but white space, so texts are cut there and each space and word
+    looked up whole.  ``encode_spaced`` may offer a faster way for texts that all begin with such a
+    space.  ``limit`` words are remembered.
     """
 
     def __init__(self, encode_texts: Callable[[list[str]], Iterable[bytes]],
@@ -45,7 +51,7 @@ class WordwiseEncoder:
         self.spaced = Remembered(lambda chunks: (encode_spaced or encode_texts)([" " + c for c in chunks]), limit)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        chunks = [[t] if "  " in t or t.endswith(" ") else t.split(" ") for t in texts]
+        chunks = [WORD_SPACE.split(t) if SHARED_SPACE.search(t) else t.split(" ") for t in texts]
         heads = self.encode_texts([c[0] for c in chunks])
         tails = iter(self.spaced(flat(c[1:] for c in chunks)))
         for head, c in zip(heads, chunks, strict=True):

@@ -22,6 +22,9 @@ LONG = " ".join(f"word{i % 97} and{i % 13}" for i in range(4000))
 ODD = [(None, "a b c", None, None, None), (1, None, "en", "x", "k"), (2, "", "en", None, "k"), (3, " \n\t ", None, "x", None),
        (4, LONG, "en", "x", "k"), (5, LONG, "en", "x", "k"), (5, LONG, "en", "x", "k"), (6, "one", "fr", None, None)]
 
+# Spaces beside other white space, as in text taken from web pages.
+MIXED_SPACES = [" \u00a0", "\u00a0 ", " \n", " \t ", "  ", " \x1c", " \u2003\u0085"]
+
 
 def odd(spark):
     return spark.createDataFrame(ODD, DOCS)
@@ -81,6 +84,7 @@ def test_byte_pairs_equal_tiktoken(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choice("aabehtin  's.\n漢é🙂0") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
     texts += ["ab" * 3000, " " * 300 + "x", "<|endoftext|>", None, ""]
+    texts += ["one" + space * n + end for space in MIXED_SPACES for n in range(1, 5) for end in ("", " ", "two", " two")]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     coded = df.select("i", byte_pairs.encode(F.col("text"), path).alias("ids"))
     for r in coded.select("*", byte_pairs.decode(F.col("ids"), path).alias("back")).collect():
@@ -210,6 +214,7 @@ def test_packing_covers_every_id_once(spark):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
     rows = [(i, " ".join(["word", "  two", "\n"][k % 3] for k in range(i * 37 % 3000))) for i in range(60)] + [(60, None), (61, "")]
+    rows += [(100 + i, f"one{space * 3} two {space}three ") for i, space in enumerate(MIXED_SPACES)]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), path).toPandas()
     for doc_id, text in rows:
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
