@@ -1,14 +1,4 @@
-"""Main text of web pages, found by deducing each host's page template.
-
-Pages of one host come from a shared template.  Its elements appear alike on every page, so
-over a host's pages each element has an occurrence vector: how often each page holds it.
-Elements with equal vectors form a class.  The class of the page's root is the template's
-frame; other classes that are present on the same pages nest inside its slots.  The slot with
-most text outside links is the host's main slot, and extraction keeps what it holds.
-
-A vector is kept as one hash that Spark combines across tasks, so a host with a
-third of all pages needs no more memory than a small one.
-"""
+"""Main text of web pages: what the page's main element or articles hold, without asides."""
 
 from __future__ import annotations
 
@@ -18,12 +8,9 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A host's pages are dealt to this many groups, so that no task gets all pages of a large host.
-HOST_GROUPS = 64
-
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -117,67 +104,42 @@ def texts(html: str) -> Iterator[tuple[str, bool, bool, int, str]]:
         yield elements[at][2], asides[at], in_link, number, text
 
 
-def slot_sizes(html: str) -> dict[str, tuple[int, int]]:
-    """For each container path of a page: its texts, and characters of text outside links and asides."""
-    found = defaultdict(lambda: [0, 0])
-    for path, aside, link, _, text in texts(html):
-        if path and not aside:
-            found[path][0] += 1
-            found[path][1] += 0 if link else len(text.strip())
-    return {k: tuple(v) for k, v in found.items()}
+def plain_size(parts: list[tuple[str, bool, bool, int, str]]) -> int:
+    """Characters of text outside links."""
+    return sum(len(text.strip()) for _, _, link, _, text in parts if not link)
 
 
-def slot_text(html: str, slot: str | None) -> str:
-    """The text of a page's slot, one line for each block; without the slot, of all but asides."""
-    parts = [t for t in texts(html) if not t[1]]
-    inside = [t for t in parts if slot and (t[0] == slot or t[0].startswith(slot + "/"))]
-    blocks = defaultdict(list)
-    for _, _, _, block, text in inside or parts:
-        blocks[block].append(text)
-    lines = (" ".join("".join(b).split()) for b in blocks.values())
-    return "\n".join(line for line in lines if line)
+def main_parts(parts: list[tuple[str, bool, bool, int, str]]) -> list[tuple[str, bool, bool, int, str]]:
+    """What lies in a page's main element, or else its articles, where that is most of the page's text; or all."""
+    for name in ("/main", "/article"):
+        inside = [t for t in parts if name in t[0]]
+        if any(t[4].strip() for t in inside) and 2 * plain_size(inside) >= plain_size(parts):
+            return inside
+    return parts
 
 
-def host(url: Column) -> Column:
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-
+def lines(parts: list[tuple[str, bool, bool, int, str]]) -> dict[int, str]:
+    """The text of each block that has any, by block number."""
+    blocks = defaultdict(list)
+    for _, _, _, block, text in parts:
+        blocks[block].append(text)
+    joined = {block: " ".join("".join(b).split()) for block, b in blocks.items()}
+    return {block: line for block, line in joined.items() if line}
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """(host, slot) from columns host and html."""
-    @F.pandas_udf("array<struct<path string, chars long>>")
-    def slots(pages_html: pd.Series) -> pd.Series:
-        return pd.Series([[(path, chars) for path, (_, chars) in slot_sizes(h or "").items()] for h in pages_html], dtype=object)
 
-    page = F.xxhash64("html")
-    seen = pages.select("host", page.alias("page"), F.explode(slots("html")).alias("slot"))
-    vectors = seen.groupBy("host", "slot.path").agg(
-        F.bit_xor("page").alias("vector"), F.count(F.lit(1)).alias("held_by"), F.sum("slot.chars").alias("chars"))
-    # Classes: elements of one host with equal vectors.  The most text per host decides between
-    # slots of the classes found on at least half as many pages as the most common one.
-    by_class = Window.partitionBy("host", "vector", "held_by")
-    by_host = Window.partitionBy("host")
-    semantic = F.col("path").rlike(r"/(article|main)\b").cast("int")
-    ranked = (vectors.withColumn("class_size", F.count(F.lit(1)).over(by_class))
-              .withColumn("most", F.max("held_by").over(by_host)).filter(2 * F.col("held_by") >= F.col("most")))
-    return ranked.groupBy("host").agg(F.max_by("path", F.struct(semantic, "chars", "class_size", "path")).alias("slot"))
+def main_text(html: str) -> str:
+    """A page's main text, one line for each block."""
+    return "\n".join(lines(main_parts([t for t in texts(html) if not t[1]])).values())
 
 
-def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with column main_text; other columns stay, but for one of that name.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line ends.
-    A null or empty page has an empty text.  Pages without a host count as one host; repeated pages get equal texts.
+    A null or empty page has an empty text.
     """
-    keyed = pages.drop("main_text").withColumn("_host", host(F.col(url_col))).withColumn(
-        "_group", F.pmod(F.xxhash64(*pages.columns), F.lit(HOST_GROUPS)))
-    slots = main_slots(keyed.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))).select(
-        F.col("host").alias("_slot_host"), F.col("slot").alias("_slot"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_GROUPS - 1).cast("long"))).alias("_slot_group"))
-
     @F.pandas_udf("string")
-    def text_of(pages_html: pd.Series, page_slots: pd.Series) -> pd.Series:
-        return pd.Series([slot_text(h or "", s) for h, s in zip(pages_html, page_slots, strict=True)], dtype=object)
+    def text_of(pages_html: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h or "") for h in pages_html], dtype=object)
 
-    joined = keyed.join(slots, (F.col("_host") == F.col("_slot_host")) & (F.col("_group") == F.col("_slot_group")), "left")
-    return joined.withColumn("main_text", text_of(html_col, "_slot")).drop(
-        "_host", "_group", "_slot_host", "_slot_group", "_slot")
+    return pages.withColumn("main_text", text_of(html_col))

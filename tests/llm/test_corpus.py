@@ -252,6 +252,15 @@ def test_page_text_despite_class_names(page):
     assert list(blocks.values()) == ["Title", "Text"]
 
 
+def test_page_text_keeps_all_parts_of_an_article(spark):
+    # Made-up pages of one template.
+    page = ('<body><div class="top">Shop {0}</div><article><header><h1>Title {0}</h1></header><div class="body"><p>A long text of page {0}</p></div>'
+            '<section class="faq"><p>Answer {0}</p><ul><li><a href="/">Source {0}</a></ul></section></article></body>')
+    df = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(4)], "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in pages.extract(df).collect()}
+    assert got == {i: f"Title {i}\nA long text of page {i}\nAnswer {i}\nSource {i}" for i in range(4)}
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.keep_one, quality.judge, recompress.remove_repeats, packing.pack])
 def test_empty_documents(spark, operator):
