@@ -1,16 +1,34 @@
-"""Main text of web pages: what the page's main element or articles hold, without asides."""
+"""Main text of web pages, less what each host's template repeats.
+
+Pages of one host come from a shared template.  Its elements and texts appear alike on many pages, so
+over a host's pages each container and each line of text has an occurrence vector: how often each page holds
+it.  Those with equal vectors form a class.  A line found on most pages belongs to the template's frame, and one
+in the class of a container to a part that some pages have, such as a notice.  A page's main text is
+the rest of what its main element or articles hold, without asides.
+
+A vector is kept as one hash that Spark combines across tasks, so a host with a
+third of all pages needs no more memory than a small one.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A host's pages are dealt to this many groups, so that no task gets all pages of a large host.
+HOST_GROUPS = 64
+
+# Template parts are on this many different pages of a host at least, and on one page in so many.
+TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 20
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -65,27 +83,29 @@ def aside_paths(elements: list[tuple[int, str, str, bool]], sizes: list[int], la
 
 
 def texts(html: str) -> Iterator[tuple[str, bool, bool, int, str]]:
-    """(path, in an aside, in a link, block number, decoded text) of each text in page order.
+    """(path, in an aside, in a link, block number, decoded text) of each text in page order, but for paragraphs that are asides.
 
     A path names the containers around the text with their classes.  An unclosed element ends with the one around it.
     """
     elements = [(0, "", "", False)]  # place of the one around it, name, path, named like an aside
     sizes, found, landmarks = [0], [], {}
-    open_elements, link, block = [0], False, 0
+    open_elements, link, block, aside_block = [0], False, 0, False
     for token in TOKEN.finditer(html):
         name = (token["name"] or "").lower()
-        if token["text"]:
+        if token["text"] and not aside_block:
             text = unescape(token["text"])
             found.append((open_elements[-1], link, block, text))
             sizes[open_elements[-1]] += 0 if link else len(text.strip())
         elif name in BLOCKS:
             block += 1
+            roles = [] if token["close"] else " ".join("".join(m) for m in ROLE.findall(token["rest"])).lower().split()
+            # A paragraph or the like, but no heading, can be an aside by itself, up to the next block.
+            aside_block = name not in CONTAINERS and name[0] != "h" and is_aside(name, roles, True)
             if name in CONTAINERS and token["close"]:
                 names = [elements[e][1] for e in open_elements]
                 if name in names:
                     del open_elements[len(names) - 1 - names[::-1].index(name):]
             elif name in CONTAINERS:
-                roles = " ".join("".join(m) for m in ROLE.findall(token["rest"])).lower().split()
                 around = open_elements[-1]
                 path = elements[around][2]
                 aside = is_aside(name, roles, "/article" in path or "/main" in path)
@@ -109,13 +129,13 @@ def plain_size(parts: list[tuple[str, bool, bool, int, str]]) -> int:
     return sum(len(text.strip()) for _, _, link, _, text in parts if not link)
 
 
-def main_parts(parts: list[tuple[str, bool, bool, int, str]]) -> list[tuple[str, bool, bool, int, str]]:
-    """What lies in a page's main element, or else its articles, where that is most of the page's text; or all."""
+def main_element(parts: list[tuple[str, bool, bool, int, str]]) -> str:
+    """What holds most of a page's text, its main element or else its articles; empty for neither."""
     for name in ("/main", "/article"):
         inside = [t for t in parts if name in t[0]]
         if any(t[4].strip() for t in inside) and 2 * plain_size(inside) >= plain_size(parts):
-            return inside
-    return parts
+            return name
+    return ""
 
 
 def lines(parts: list[tuple[str, bool, bool, int, str]]) -> dict[int, str]:
@@ -127,19 +147,70 @@ def lines(parts: list[tuple[str, bool, bool, int, str]]) -> dict[int, str]:
     return {block: line for block, line in joined.items() if line}
 
 
-def main_text(html: str) -> str:
-    """A page's main text, one line for each block."""
-    return "\n".join(lines(main_parts([t for t in texts(html) if not t[1]])).values())
+def line_key(line: str) -> int:
+    return xxhash.xxh64_intdigest(line) >> 1  # fits a signed number
 
 
-def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def main_text(html: str, template: Iterable[int] = ()) -> str:
+    """A page's main text, one line for each block, without the lines whose keys are in ``template``.
+
+    A page that would lose most of its text is a copy of others, not a template filled anew, and keeps all of it.
+    """
+    parts = [t for t in texts(html) if not t[1]]
+    known = frozenset(template)
+    repeated = {block for block, line in lines(parts).items() if line_key(line) in known} if known else set()
+    own = [t for t in parts if t[3] not in repeated]
+    name = main_element(own) or main_element(parts)
+    whole, kept = ([t for t in some if name in t[0]] for some in (parts, own))
+    return "\n".join(lines(whole if 2 * plain_size(kept) < plain_size(whole) else kept).values())
+
+
+def tokens(html: str) -> list[tuple[int, int, bool]]:
+    """(key, times on the page, whether a container) of a page's lines of text and the containers around them, less asides."""
+    parts = [t for t in texts(html) if not t[1]]
+    found = Counter(map(line_key, lines(parts).values()))
+    return [(line_key(path), 1, True) for path in {t[0] for t in parts}] + [(key, n, False) for key, n in found.items()]
+
+
+def host(url: Column) -> Column:
+    return F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
+
+
+def template_lines(pages: DataFrame) -> DataFrame:
+    """(host, lines) from columns host and html: keys of the lines that each host's template repeats."""
+    @F.pandas_udf("array<struct<key long, times int, container boolean>>")
+    def found(pages_html: pd.Series) -> pd.Series:
+        return pd.Series([tokens(h or "") for h in pages_html], dtype=object)
+
+    page = F.xxhash64("html").alias("page")
+    # A page stored several times counts once.
+    seen = pages.select("host", page, F.explode(found("html")).alias("token")).select("host", "page", "token.*").distinct()
+    vectors = seen.groupBy("host", "key", "container").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count(F.lit(1)).alias("held_by"))
+    totals = pages.select("host", page).groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    common = vectors.filter(F.col("held_by") >= TEMPLATE_PAGES).join(totals, "host").filter(
+        F.col("held_by") * TEMPLATE_SHARE >= F.col("pages"))
+    by_class = Window.partitionBy("host", "vector", "held_by")
+    placed = common.withColumn("placed", F.bool_or("container").over(by_class)).filter(~F.col("container"))
+    return placed.filter((2 * F.col("held_by") >= F.col("pages")) | F.col("placed")).groupBy("host").agg(
+        F.collect_list("key").alias("lines"))
+
+
+def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with column main_text; other columns stay, but for one of that name.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line ends.
-    A null or empty page has an empty text.
+    A null or empty page has an empty text.  Pages without a host count as one host; repeated pages get equal texts.
     """
+    keyed = pages.drop("main_text").withColumn("_host", host(F.col(url_col))).withColumn(
+        "_group", F.pmod(F.xxhash64(*pages.columns), F.lit(HOST_GROUPS)))
+    templates = template_lines(keyed.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))).select(
+        F.col("host").alias("_line_host"), F.col("lines").alias("_lines"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_GROUPS - 1).cast("long"))).alias("_line_group"))
+
     @F.pandas_udf("string")
-    def text_of(pages_html: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "") for h in pages_html], dtype=object)
+    def text_of(pages_html: pd.Series, page_lines: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h or "", () if k is None else k) for h, k in zip(pages_html, page_lines, strict=True)], dtype=object)
 
-    return pages.withColumn("main_text", text_of(html_col))
+    joined = keyed.join(templates, (F.col("_host") == F.col("_line_host")) & (F.col("_group") == F.col("_line_group")), "left")
+    return joined.withColumn("main_text", text_of(html_col, "_lines")).drop("_host", "_group", "_line_host", "_line_group", "_lines")

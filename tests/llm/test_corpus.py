@@ -261,6 +261,21 @@ def test_page_text_keeps_all_parts_of_an_article(spark):
     assert got == {i: f"Title {i}\nA long text of page {i}\nAnswer {i}\nSource {i}" for i in range(4)}
 
 
+def test_page_text_without_what_the_template_repeats(spark):
+    # Made-up pages: a line on all of them, a notice in its own container on some, an advert, and a menu without a telling name.
+    def page(i):
+        notice = '<div class="x7"><p>This page is old.</p></div>' if i % 3 == 0 else ""
+        return (f'<body><div class="top"><a href="/">Start</a></div><article><h1>Title {i}</h1>{notice}<p class="ad">Buy {i}</p>'
+                f"<p>The long and only text of page {i}, of which no other page has a copy</p><p>Write to us.</p></article>")
+
+    texts = {i: f"Title {i}\nThe long and only text of page {i}, of which no other page has a copy" for i in range(12)}
+    copies = {i: "Copied\nOne text that is on several pages" for i in range(12, 16)}
+    rows = [(i, "http://h.example/", page(i)) for i in texts] + [
+        (i, "http://g.example/", f"<article><h1>Copied</h1><p>One text that is on several pages</article><!-- {i} -->") for i in copies]
+    got = {r.page_id: r.main_text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == texts | copies
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.keep_one, quality.judge, recompress.remove_repeats, packing.pack])
 def test_empty_documents(spark, operator):
