@@ -1,26 +1,30 @@
-"""Near-duplicate posts by shingle similarity (MinHash with LSH bands).
-
-Each post's five-word shingles are hashed under 32 seeded hash functions and
-the minimum per function forms its MinHash signature.  The signature is cut into
-8 bands of 4; posts that share a band are candidates, and candidates link when their shingle sets'
-Jaccard similarity is 0.8 or more.  Groups are the connected components of the links.  A
-band's posts are compared with one of them, so a templated spam run of millions of
-posts gives as many links, not a quadratic pair list.
+"""Near-duplicate posts by shingle similarity.
+
+Posts link when the Jaccard similarity of their sets of five-word shingles is 0.8 or more, and groups are
+the connected components of the links.  Posts with one set count as one node.
+
+No link is missed: with every set in one common order, rare shingles first, two sets that similar share a
+shingle among the first fifth of each, so nodes meet on those shingles only and are then compared in full.
+A shingle shared by many nodes is cut into parts that meet two at a time in separate tasks, and
+each returns a spanning set of links, never all pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.operators.graph import components
 from murmur.session import checkpoint_root
 
-NUM_HASHES = 32
-BANDS = 8
-ROWS = NUM_HASHES // BANDS
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
+PART_ROWS = 1024
+
+# Shingles are counted in this many buckets; two in one bucket only make the order of rareness less sharp.
+COUNT_BUCKETS = 1 << 18
 
 
 def shingles(text: Column) -> Column:
@@ -32,49 +36,83 @@ def shingles(text: Column) -> Column:
     return F.transform(F.when(F.size(runs) > 0, runs).otherwise(whole), lambda s: F.xxhash64(s))
 
 
-def signatures(sets: DataFrame, id_col: str = "id_str") -> DataFrame:
-    """(id, sig): the MinHash signature of each post's shingle hashes.
-
-    A post's shingles come from one row, so the partial aggregate collapses them before any shuffle.
-    """
-    mins = [F.min(F.xxhash64(F.col("_h"), F.lit(seed))).alias(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]
-    agg = sets.select(id_col, F.explode("set").alias("_h")).groupBy(id_col).agg(*mins)
-    return agg.select(id_col, F.array(*[F.col(f"_m{seed}") for seed in range(1, NUM_HASHES + 1)]).alias("sig"))
-
-
-def band_keys(sigs: DataFrame, id_col: str = "id_str") -> DataFrame:
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                        lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * ROWS + 1, ROWS)))
-    return sigs.select(id_col, F.explode(bands).alias("band"))
-
-
-def shingle_sets(posts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, set): each post's distinct shingle hashes."""
-    return posts.select(id_col, F.array_distinct(shingles(F.col(text_col))).alias("set")).filter(F.size("set") > 0)
+def rare_shingles(sets: DataFrame, min_similarity: float) -> Column:
+    """The rarest shingles of column ``set``, as many as it takes for two similar sets to share one."""
+    buckets = F.transform("set", lambda s: F.pmod(s, F.lit(COUNT_BUCKETS)))
+    found = sets.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count().toPandas()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy(np.int64)] = found["count"]
+
+    @F.pandas_udf("array<long>")
+    def rarest(all_sets: pd.Series) -> pd.Series:
+        def first(s: np.ndarray) -> np.ndarray:
+            must_share = int(np.ceil(min_similarity * len(s) - 1e-9))
+            return s[np.lexsort((s, counts[s % COUNT_BUCKETS]))[:len(s) - must_share + 1]]
+        return pd.Series([first(s) for s in all_sets], dtype=object)
+    return rarest("set")
+
+
+def spanning_links(sets: list[np.ndarray], min_similarity: float) -> list[tuple[int, int]]:
+    """Links that connect exactly what all pairs of similar sets would connect."""
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    values, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    left, found = np.ones(len(sets), bool), []
+    for first in range(len(sets)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached and left.any():
+            at = reached.pop()
+            held = np.zeros(len(values), np.int64)
+            held[shingle[starts[at]:ends[at]]] = 1
+            shared = np.add.reduceat(held[shingle], starts)
+            close = np.flatnonzero(left & (shared / (sizes + sizes[at] - shared) >= min_similarity)).tolist()
+            found += [(at, other) for other in close]
+            reached += close
+            left[close] = False
+    return found
+
+
+def near_links(nodes: DataFrame, min_similarity: float, part_rows: int) -> DataFrame:
+    """(src, dst) links among distinct shingle sets in column ``set``, named by column ``key``."""
+    keyed = nodes.select("key", F.explode(rare_shingles(nodes, min_similarity)).alias("shingle"))
+    shared = keyed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Most shingles are in one set only, so the sets follow later.
+    met = keyed.join(shared, "shingle").join(nodes, "key").withColumn("parts", F.ceil(F.col("n") / part_rows)).withColumn(
+        "part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    paired = met.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")).select(
+        "key", "set", "parts", F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+    # Small blocks go to a function call together, large ones each by itself.
+    calls = nodes.count() // part_rows + 1
+    dealt = paired.withColumn("call", F.when(F.col("parts") > 1, F.col("block")).otherwise(F.pmod("block", F.lit(calls)))).drop("parts")
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, sets, pairs = rows["key"].to_numpy(), rows["set"].to_numpy(), []
+        for at in rows.groupby("block").indices.values():
+            pairs += [(keys[at[a]], keys[at[b]]) for a, b in spanning_links([sets[i] for i in at], min_similarity)]
+        return pd.DataFrame(pairs, columns=["src", "dst"], dtype="int64")
+
+    return dealt.groupBy("call").applyInPandas(link, "src long, dst long").distinct()
 
 
 def group_near_duplicates(posts: DataFrame, id_col: str = "id_str", text_col: str = "text",
-                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+                          min_similarity: float = MIN_SIMILARITY, part_rows: int = PART_ROWS) -> DataFrame:
     """(id_str, group_id, group_size, similarity) for posts in groups of two or more.
 
-    ``group_id`` is the smallest id in the group and ``similarity`` the Jaccard
-    similarity to that post.  Each band's posts are compared with one of them, another for
-    each band, and a link holds only at ``min_similarity`` or more over their true shingles.
+    ``group_id`` is the smallest id in the group and ``similarity`` the Jaccard similarity to that post.
     """
     checkpoint_root(posts.sparkSession)
-    sets = shingle_sets(posts, id_col, text_col).checkpoint(eager=True)
-    banded = band_keys(signatures(sets, id_col), id_col)
-    chosen = banded.groupBy("band").agg(F.min_by(id_col, F.xxhash64("band", id_col)).alias("dst"), F.count(F.lit(1)).alias("_n"))
-    pairs = (banded.join(chosen.filter("_n > 1"), "band").select(F.col(id_col).alias("src"), "dst")
-             .filter("src != dst").distinct())
-    similarity = F.size(F.array_intersect("set", "_other")) / F.size(F.array_union("set", "_other"))
-
-    def compared(found: DataFrame, one: str, other: str) -> DataFrame:
-        with_one = found.join(sets.withColumnRenamed(id_col, one), one)
-        return with_one.join(sets.select(F.col(id_col).alias(other), F.col("set").alias("_other")), other).withColumn(
-            "similarity", similarity)
-
-    links = compared(pairs, "src", "dst").filter(F.col("similarity") >= min_similarity).select("src", "dst")
-    groups = components(links).withColumnRenamed("node", id_col).withColumnRenamed("component", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return compared(groups.join(sizes, "group_id"), id_col, "group_id").select(id_col, "group_id", "group_size", "similarity")
+    sets = posts.select(id_col, F.array_sort(F.array_distinct(shingles(F.col(text_col)))).alias("set")).filter(
+        (F.size("set") > 0) & F.col(id_col).isNotNull()).withColumn("key", F.xxhash64("set")).checkpoint()
+    nodes = sets.groupBy("key").agg(
+        F.first("set").alias("set"), F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("posts")).checkpoint()
+    # The search for components reads the links several times.
+    linked = components(near_links(nodes.select("key", "set"), min_similarity, part_rows).checkpoint())
+    named = nodes.join(linked, nodes["key"] == linked["node"], "left").withColumn("component", F.coalesce("component", "key"))
+    groups = named.groupBy("component").agg(
+        F.min("first_id").alias("group_id"), F.sum("posts").alias("group_size"),
+        F.min_by("set", "first_id").alias("_first")).filter("group_size > 1")
+    similarity = F.size(F.array_intersect("set", "_first")) / F.size(F.array_union("set", "_first"))
+    labels = named.join(groups, "component").select("key", "group_id", "group_size", similarity.alias("similarity"))
+    return sets.join(labels, "key").select(id_col, "group_id", "group_size", "similarity")

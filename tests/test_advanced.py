@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import collections
 import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators import graph, sampling, sketches
+from murmur.operators import graph, neardup, sampling, sketches
 from murmur.operators.authors import latest_profiles
 from murmur.plans import advanced
 from murmur.sources.tables import read_table
@@ -179,6 +180,33 @@ def test_near_duplicates_group_templates(spark):
     assert got == {str(100 + i): ("100", 6) for i in range(6)}
 
 
+@pytest.mark.parametrize("part_rows", [8, 1024])
+def test_near_duplicates_match_all_pairs(spark, part_rows):
+    # Invented posts: templates with a few words changed or left out.
+    rng = random.Random(6)
+    rows = []
+    for _ in range(12):
+        base = [f"w{rng.randrange(300)}" for _ in range(rng.choice([4, 20, 45]))]
+        for _ in range(40):
+            words = list(base)
+            for _ in range(rng.randrange(4)):
+                at = rng.choice([0, 1, 2, len(words) - 3, len(words) - 2, len(words) - 1])
+                words[at:at + 1] = rng.choice([[], [f"w{rng.randrange(300)}"]])
+                words = words if len(words) > 3 else list(base)
+            rows.append((f"{len(rows):04}", " ".join(words)))
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (text.split() for _, text in rows)]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    sizes = collections.Counter(group)
+    want = {rows[i][0]: (rows[g][0], sizes[g]) for i, g in enumerate(group) if sizes[g] > 1}
+    found = neardup.group_near_duplicates(spark.createDataFrame(rows, "id_str string, text string"), part_rows=part_rows).collect()
+    assert {r.id_str: (r.group_id, r.group_size) for r in found} == want
+
+
 def test_near_duplicates_on_feed_are_similar(spark):
     folder = sf_folder("sf0.01")
     out = advanced.near_duplicate_posts(spark, folder).collect()
