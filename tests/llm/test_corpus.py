@@ -157,6 +157,17 @@ def test_licenses_own_and_inherited(spark):
                    "a/b/c/d/y.py": ("CC-BY-NC-4.0", "a/b/c"), "z.py": ("Apache-2.0", None), "q/r.py": (None, None), None: (None, None)}
 
 
+def test_licenses_by_full_texts_and_headers(spark):
+    full = licenses.long_templates()
+    # Made-up owners and file names around the real licence texts.
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Jane Doe\n\n{texts[0]}", name) for name, texts in full.items()]
+    rows += [(f"{name}/{i}.c", f"/*\n * {i}.c - sorts lists\n *\n * Copyright 2020 Jane Doe\n *\n * " + header.replace(". ", ".\n *\n * ")
+              + "\n */\nint main() { return 0; }\n", name) for name, texts in full.items() for i, header in enumerate(texts) if len(header) < 1500]
+    rows += [(f"{name}/below/x.py", "x = 1", name) for name in full]
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
 def repeats(texts, window):
     split = [(t or "").encode().split() for t in texts]
     times = collections.Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
