@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import byte_pairs, language, matching, packing, pages, quality, recompress, simhash, vectors
+from murmur.llm import (
+    byte_pairs,
+    language,
+    matching,
+    packing,
+    pages,
+    quality,
+    recompress,
+    resampling,
+    simhash,
+    vectors,
+)
 from murmur.llm.text import crc_fold, read
 
 
@@ -67,3 +78,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return pages.extract(read(spark, folder, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, with a rank for the tenth that is drawn."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -22,6 +22,15 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+# Turns A-Z into a-z, and every other ASCII character but digits and a-z into a space.
+TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def terms(text: bytes | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII in a UTF-8 text, with A-Z lower-cased."""
+    return text.translate(TERM_BYTES).split() if text else []
+
+
 def crc_fold(key: Column, folds: int) -> Column:
     """A stable fold number in [0, folds): CRC-32 of the key written as text (null: fold 0)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
