@@ -14,6 +14,7 @@ from murmur.llm import (
     quality,
     recompress,
     resampling,
+    search,
     simhash,
     vectors,
 )
@@ -83,3 +84,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight by likeness to the benchmark texts, with a rank for the tenth that is drawn."""
     return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item by their terms."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
