@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm import (
     byte_pairs,
+    credentials,
     language,
     matching,
     packing,
@@ -89,3 +90,14 @@ def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like each benchmark item by their terms."""
     return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    found = credentials.scan(read(spark, folder, "documents"))
+    return found.select("doc_id", *counts, F.sha2(credentials.listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
+                        credentials.listed(F.col("secrets")).alias("spans"))
