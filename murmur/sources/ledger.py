@@ -1,9 +1,8 @@
-"""The handled-id ledger: seed lines plus one folder of ids per batch."""
+"""The handled-id ledger as lines of text: reading it, and compacting it to one clean id per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmur.operators.feed import clean_ledger
@@ -19,25 +18,6 @@ def read_seen_ids(spark: SparkSession, path: str) -> DataFrame:
     return clean_ledger(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
-def appended_ids(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Ids appended by earlier batches (``batch < before_batch``)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], T.StructType([T.StructField("id_str", T.StringType())]))
-    df = spark.read.option("basePath", root).text(root)
-    if "batch" not in df.columns:
-        # The ledger folder exists but no batch has appended ids yet.
-        return spark.createDataFrame([], T.StructType([T.StructField("id_str", T.StringType())]))
-    if before_batch is not None:
-        df = df.filter(F.col("batch") < before_batch)
-    return clean_ledger(df.withColumnRenamed("value", "line"))
-
-
-def append_seen_ids(ids: DataFrame, root: str, batch_id: int) -> None:
-    """Persist a batch's handled ids; rewriting the batch replaces its folder."""
-    (ids.select(F.col("id_str").alias("value"), F.lit(batch_id).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(root))
-
-
 def compact_ledger(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Write the ledger as one clean id per row, as a new atomic version."""
     return write_version(spark, clean_ledger(lines), root)

@@ -9,6 +9,7 @@ versions stay in place until an operator prunes them.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def write_note(spark: SparkSession, root: str, text: str) -> str:
+    """Write a small text as the folder's newest note, visible only once it is whole, and return its path."""
+    fs, draft = _fs(spark, f"{root.rstrip('/')}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    path = f"{root.rstrip('/')}/{time.time_ns():020d}.json"
+    fs.rename(draft, _fs(spark, path)[1])
+    return path
+
+
+def read_note(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """The newest note under ``root`` with its path, or None."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    paths = [f.getPath() for f in fs.listStatus(p) if f.getPath().getName().endswith(".json")]
+    if not paths:
+        return None
+    newest = max(paths, key=lambda x: x.getName())
+    stream = fs.open(newest)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text, newest.toString()
+
+
 def current_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
     """Folder of the newest committed version under ``root``, or None.
 

@@ -1,10 +1,10 @@
 """Producer job: post feed -> new matching records -> topic and ledger.
 
 Each micro-batch keeps matching posts, keeps each id once as first seen,
-drops ids in the ledger (the seed ledger plus ids appended by earlier
-batches), publishes the flattened records as twice-encoded JSON, and only
-then appends the published ids to the ledger.  A replayed batch rewrites
-its own topic and ledger folders and does not see its own ledger entries,
+drops ids in the ledger (an id store that holds the seed ledger and the ids of
+earlier batches), publishes the flattened records as twice-encoded JSON, and only
+then adds the published ids to the ledger.  A replayed batch rewrites
+its own topic folder and ledger run and does not see its own ledger entries,
 so a restart neither loses nor repeats an id.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.operators import feed
 from murmur.operators.messages import encode_records
-from murmur.sources.ledger import append_seen_ids, appended_ids
+from murmur.sources.idstore import SEED_BATCH, SEED_LEVEL, IdStore
 from murmur.sources.tables import read_posts
 from murmur.sources.topic import stream_path, write_topic
 
@@ -45,29 +45,34 @@ class IngestConfig:
     kafka_options: dict[str, str] = field(default_factory=dict)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, seed_ledger: DataFrame | None, cfg: IngestConfig) -> None:
+def ingest_batch(batch: DataFrame, number: int, ledger: IdStore, cfg: IngestConfig) -> None:
     """Process one micro-batch of the feed (see module docstring)."""
-    spark = batch.sparkSession
     if batch.isEmpty():
         return
-    ledger = appended_ids(spark, cfg.ledger_root, before_batch=batch_id)
-    if seed_ledger is not None:
-        ledger = ledger.unionByName(seed_ledger)
+    found = feed.new_mention_records(batch, None, cfg.term, cfg.lang, cfg.since).persist()
     # Published and recorded from the same rows, whatever the topic is stored in.
-    records = feed.new_mention_records(batch, ledger, cfg.term, cfg.lang, cfg.since).persist()
+    records = ledger.unknown(found, "tweetID", number).persist()
     try:
-        write_topic(encode_records(records), cfg.topic, cfg.topic_path, batch_id, cfg.topic_format, cfg.kafka_options)
-        append_seen_ids(records.selectExpr("tweetID AS id_str"), cfg.ledger_root, batch_id)
+        write_topic(encode_records(records), cfg.topic, cfg.topic_path, number, cfg.topic_format, cfg.kafka_options)
+        ledger.add(records.selectExpr("tweetID AS id_str"), number)
     finally:
         records.unpersist()
+        found.unpersist()
 
 
 def start_ingest(spark: SparkSession, cfg: IngestConfig, seed_ledger: DataFrame | None = None,
                  available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
-    """Start the producer stream; ``available_now`` drains the backlog and stops."""
+    """Start the producer stream; ``available_now`` drains the backlog and stops.
+
+    ``seed_ledger`` has ids (column ``id_str``) handled before the ledger folder existed; it is taken over once.
+    """
+    ledger = IdStore(spark, cfg.ledger_root)
+    if seed_ledger is not None and all(r.first != SEED_BATCH for r in ledger.runs()):
+        ledger.add(seed_ledger, SEED_BATCH, SEED_LEVEL)
+    base = ledger.first_number(cfg.checkpoint)
     stream = read_posts(spark, stream_path(cfg.posts_path), streaming=True, fmt=cfg.posts_format,
                         max_files_per_trigger=cfg.max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, seed_ledger, cfg))
+    writer = (stream.writeStream.foreachBatch(lambda df, i: ingest_batch(df, base + i, ledger, cfg))
               .option("checkpointLocation", cfg.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -2,14 +2,15 @@
 
 Each micro-batch: skip if empty; set rejected messages aside with a reason;
 keep each accepted post once (smallest partition and offset) and drop posts
-stored by earlier batches; score sentiment; write the outbox (one reply per
+stored by earlier batches, which an id store tells without reading the results; score sentiment; write the outbox (one reply per
 post without a successful receipt) before any send; deliver through the
 caller's sender, if any, and store its receipts; mark Replied from all
 receipts; and store the result rows in the batch's own partition.  Outputs
 are per-batch overwrites, so a replay after a crash replaces rather than
 duplicates; receipts are appended, since they record sends that happened,
 and a replay only retries posts without a successful one.  The
-checkpointed offsets make a restart continue.
+checkpointed offsets make a restart continue, and a stream with a new
+checkpoint over the same outputs adds only posts that aren't stored yet.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from murmur.operators import messages as msg
 from murmur.operators import replies, results, scoring
 from murmur.schemas import OUTBOX, RECEIPTS, RECORD_KEYS, RESULT_COLUMNS, RESULTS
+from murmur.sources.idstore import SEED_BATCH, SEED_LEVEL, IdStore
 from murmur.sources.results import append_results
 from murmur.sources.topic import read_topic
 from murmur.sources.versioned import path_exists
@@ -49,6 +51,11 @@ class RespondConfig:
     def results_path(self) -> str:
         return f"{self.out_root}/results"
 
+    @property
+    def handled_path(self) -> str:
+        """The ids of all stored posts."""
+        return f"{self.out_root}/handled"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.out_root}/quarantine"
@@ -68,17 +75,20 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _stored(spark: SparkSession, path: str, schema, before_batch: int) -> DataFrame:
-    """Rows stored by batches before ``before_batch`` (declared schema, so a
-    folder whose batches wrote nothing reads as empty)."""
-    full = _with_batch(schema)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).filter(F.col("batch_id") < before_batch)
+def own_receipts(spark: SparkSession, cfg: RespondConfig, batch_id: int, base: int) -> DataFrame:
+    """Receipts of this batch's posts from sends before a stop.
+
+    They lie in the batch's own partition or, when the stream began anew after a stop in the
+    middle of a batch, in that of the batch numbered last before it.
+    """
+    if not path_exists(spark, cfg.receipts_path):
+        return spark.createDataFrame([], RECEIPTS)
+    return spark.read.schema(RECEIPTS).parquet(cfg.receipts_path).filter(F.col("batch_id").isin(base - 1, base, batch_id))
 
 
-def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts: DataFrame,
-                  cfg: RespondConfig, sender: replies.Sender | None = None) -> None:
+def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts: DataFrame, handled: IdStore,
+                  cfg: RespondConfig, sender: replies.Sender | None = None, base: int = 0) -> None:
+    """Process one micro-batch of the topic; ``batch_id`` counts from ``base``, the stream's first number."""
     spark = batch.sparkSession
     if batch.isEmpty():
         return
@@ -91,16 +101,14 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
         good = (classified.filter(F.col("reason").isNull())
                 .select("partition", "offset", *[F.col("record")[k].alias(k) for k in RECORD_KEYS]))
         first = msg.first_delivery(good).select(*RECORD_KEYS)
-        earlier = _stored(spark, cfg.results_path, RESULTS, batch_id).select(
-            F.col("TweetID").alias("tweetID"))
-        fresh = first.join(earlier, "tweetID", "left_anti")
+        fresh = handled.unknown(first, "tweetID", batch_id)
         # Scored posts feed both the outbox and the result rows; keep them
         # for the batch so scoring runs once.
         scored = scoring.add_sentiment(fresh, "tweetID", "tweetText", lexicon).persist()
 
-        own = _stored(spark, cfg.receipts_path, RECEIPTS, batch_id + 1).select(*RECEIPTS.fieldNames()) \
-            if sender is not None else spark.createDataFrame([], RECEIPTS)
-        all_receipts = receipts.select(*RECEIPTS.fieldNames()).unionByName(own)
+        all_receipts = receipts.select(*RECEIPTS.fieldNames())
+        if sender is not None:
+            all_receipts = all_receipts.unionByName(own_receipts(spark, cfg, batch_id, base))
         outbox = replies.compose_outbox(scored, all_receipts, cfg.templates or None)
         (outbox.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(cfg.outbox_path))
@@ -112,11 +120,11 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
             # Receipts record sends that already happened, so they are only
             # ever appended: a replayed batch must not erase earlier ones.
             sent.write.mode("append").partitionBy("batch_id").parquet(cfg.receipts_path)
-            all_receipts = receipts.select(*RECEIPTS.fieldNames()).unionByName(
-                spark.read.schema(RECEIPTS).parquet(cfg.receipts_path))
+            all_receipts = receipts.select(*RECEIPTS.fieldNames()).unionByName(own_receipts(spark, cfg, batch_id, base))
 
         rows = results.to_result_rows(replies.reply_status(scored, all_receipts))
         append_results(rows.select(*RESULT_COLUMNS), cfg.results_path, batch_id=batch_id)
+        handled.add(scored.selectExpr("tweetID AS id_str"), batch_id)
         scored.unpersist()
     finally:
         classified.unpersist()
@@ -125,11 +133,18 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
 def start_responder(spark: SparkSession, cfg: RespondConfig, lexicon: DataFrame, receipts: DataFrame,
                     sender: replies.Sender | None = None, available_now: bool = True,
                     interval: str = "1 second") -> StreamingQuery:
-    """Start the responder stream; ``available_now`` drains and stops."""
+    """Start the responder stream; ``available_now`` drains and stops.
+
+    Posts that are in the results folder but not in the id store, as an older job leaves them, count as stored too.
+    """
+    handled = IdStore(spark, cfg.handled_path)
+    if not handled.runs() and path_exists(spark, cfg.results_path):
+        handled.add(read_stored_results(spark, cfg).selectExpr("TweetID AS id_str").distinct(), SEED_BATCH, SEED_LEVEL)
+    base = handled.first_number(cfg.checkpoint)
     stream = read_topic(spark, cfg.topic_path, streaming=True, fmt=cfg.topic_format, kafka_options=cfg.kafka_options,
                         max_per_trigger=cfg.max_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, i: respond_batch(df, i, lexicon, receipts, cfg, sender))
+              .foreachBatch(lambda df, i: respond_batch(df, base + i, lexicon, receipts, handled, cfg, sender, base))
               .option("checkpointLocation", cfg.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

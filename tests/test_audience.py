@@ -13,6 +13,7 @@ from murmur.operators import feed
 from murmur.operators import messages as msg
 from murmur.operators import scoring
 from murmur.plans import audience, consumer, status
+from murmur.sources.idstore import IdStore
 from murmur.sources.tables import read_table
 from murmur.sources.topic import write_topic
 from murmur.streaming import producer, responder
@@ -105,10 +106,10 @@ def test_broker_settings_reach_reader_and_writer(spark):
     cfg = producer.IngestConfig("", "", work + "/ledger", work + "/cp", topic_format="kafka", kafka_options=options)
     posts = read_table(spark, sf_folder("sf0.01"), "posts")
     with mock.patch.object(producer, "write_topic") as written:
-        producer.ingest_batch(posts, 0, None, cfg)
+        producer.ingest_batch(posts, 0, IdStore(spark, cfg.ledger_root), cfg)
     assert written.call_args.args[-2:] == ("kafka", options)
     ids = {r[0] for r in feed.new_mention_records(posts).select("tweetID").collect()}
-    assert ids and {r.id_str for r in producer.appended_ids(spark, cfg.ledger_root).collect()} == ids
+    assert ids and {r.id_str for r in IdStore(spark, cfg.ledger_root).read().collect()} == ids
 
     with mock.patch.object(responder, "read_topic") as read:
         responder.start_responder(spark, responder.RespondConfig("mentions", work, work + "/cp2", "kafka", kafka_options=options), None, None)

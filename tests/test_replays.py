@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators import authors, feed
 from murmur.plans import consumer, jobs
+from murmur.sources.ledger import read_seen_ids
 from murmur.sources.tables import read_table
 from murmur.streaming.producer import IngestConfig, start_ingest
 from murmur.streaming.responder import RespondConfig, read_stored_results, start_responder
@@ -92,6 +93,37 @@ def test_responder_with_sender_and_replay(spark):
     assert len(first) == consumer.respond_rows(spark, folder).count()
 
 
+def test_new_checkpoint_over_stored_results_adds_only_new_posts(spark):
+    folder = sf_folder("odd")
+    messages = read_table(spark, folder, "messages")
+    lexicon, receipts = read_table(spark, folder, "lexicon"), read_table(spark, folder, "receipts")
+    topic, work = (tempfile.mkdtemp(prefix="murmur-replay-") for _ in range(2))
+    messages.filter("offset % 3 < 2").repartition(3).write.parquet(topic + "/a")
+    # Three batches at first, then everything again in one, with messages that are new.
+    cfg = RespondConfig(topic_path=topic + "/*", out_root=work, checkpoint=work + "/cp", max_per_trigger=1)
+    start_responder(spark, cfg, lexicon, receipts).awaitTermination()
+    before = spark_rows(read_stored_results(spark, cfg))
+    messages.filter("offset % 3 = 2").write.parquet(topic + "/b")
+    again = RespondConfig(topic_path=topic + "/*", out_root=work, checkpoint=work + "/cp2")
+    start_responder(spark, again, lexicon, receipts).awaitTermination()
+    stored = spark_rows(read_stored_results(spark, again))
+    assert set(before) < set(stored)
+    assert sorted(r[4] for r in stored) == sorted(r.TweetID for r in consumer.respond_rows(spark, folder).collect())
+
+
+def test_ledger_text_files_seed_the_producer(spark):
+    posts = read_table(spark, sf_folder("odd"), "posts")
+    known = [r[0] for r in feed.new_mention_records(posts).select("tweetID").limit(20).collect()]
+    work = tempfile.mkdtemp(prefix="murmur-seed-")
+    with open(work + "/seen.txt", "w") as out:
+        out.writelines(f"{i} \t\r\n" for i in [*known, ""])
+    cfg = IngestConfig(posts_path=sf_folder("odd") + "/posts.parquet", topic_path=work + "/topic", ledger_root=work + "/ledger", checkpoint=work + "/cp")
+    assert read_seen_ids(spark, work + "/none.txt").count() == 0
+    start_ingest(spark, cfg, read_seen_ids(spark, work + "/seen.txt")).awaitTermination()
+    published = {r.tweetID for r in jobs.published_records(spark, cfg.topic_path).collect()}
+    assert published == {r[0] for r in feed.new_mention_records(posts).select("tweetID").collect()} - set(known)
+
+
 def test_profiles_upserted_in_halves(spark):
     folder = sf_folder("odd")
     posts = read_table(spark, folder, "posts")
