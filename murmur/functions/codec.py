@@ -69,8 +69,14 @@ def read_time(text: Column) -> Column:
 
 
 def _single(text: Column) -> Column:
-    """Whether a text is one JSON value with nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether a text is one JSON value with nothing after it.
+
+    Spark stops reading at the end of an array, so a bracket in the text could end it early; with
+    one more element behind the text that shows in the length.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -79,7 +85,8 @@ def classify(messages: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted message, else the first failing check
     in the order null value, invalid UTF-8, not a JSON object in one or two
     layers, required key missing, required field null, wrong type.
-    ``record`` holds the ten typed record fields when the value is accepted.
+    ``record`` holds the ten typed record fields when the value is accepted.  ``faults`` names the fields at
+    fault, if the value is an object: absent ones, required ones that are null, and those of a wrong type.
 
     Each value is unwrapped once and parsed twice, for its keys and for typed fields.  The parsed
     parts pass through ``explode``, which keeps Spark from copying the parsers into later filters.
@@ -98,9 +105,13 @@ def classify(messages: DataFrame) -> DataFrame:
     fields, keys = F.col("_parsed.fields"), F.col("_parsed.keys")
     # array_except evaluates the key list once; a lambda referring to it
     # would read the keys again for every required one.
-    has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)) == 0
+    absent = F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)
+    has_all = F.size(absent) == 0
     null_field = fields["tweetID"].isNull() | fields["tweetText"].isNull() | fields["username"].isNull()
     when_ts = read_time(fields["tweetDate"])
+    null = [F.when(fields[k].isNull(), k) for k in ("tweetID", "tweetText", "username")]
+    mistyped = [F.when(fields["_corrupt"].isNotNull(), "followers"), F.when(when_ts.isNull(), "tweetDate")]
+    faults = F.array_union(absent, F.array_compact(F.array(*null, *mistyped)))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(~F.col("_open.valid"), F.lit(INVALID_UTF8))
               .when(keys.isNull(), F.lit(BAD_JSON))
@@ -119,4 +130,4 @@ def classify(messages: DataFrame) -> DataFrame:
         fields["tweetText"].alias("tweetText"),
         when_ts.alias("tweetDate"),
     )
-    return parsed.select(*[messages[c] for c in messages.columns], reason.alias("reason"), record.alias("record"))
+    return parsed.select(*[messages[c] for c in messages.columns], reason.alias("reason"), record.alias("record"), faults.alias("faults"))

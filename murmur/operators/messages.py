@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.codec import classify, encode_record
+from murmur.functions.codec import BAD_TYPE, MISSING_KEY, classify, encode_record
 from murmur.schemas import RECORD_KEYS
 
 
@@ -27,6 +27,28 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
+# Author fields that a reply can do without.
+OPTIONAL_FIELDS = ["userID", "location", "followers"]
+
+
+def is_repairable() -> Column:
+    """Whether a classified message was rejected for optional author fields alone."""
+    others = F.array_except("faults", F.array(*[F.lit(f) for f in OPTIONAL_FIELDS]))
+    return F.coalesce(F.col("reason").isin(MISSING_KEY, BAD_TYPE) & (F.size(others) == 0), F.lit(False))
+
+
+def repaired_records(classified: DataFrame) -> DataFrame:
+    """Records of repairable messages, with null for the fields at fault.
+
+    One row per tweetID that no accepted message carries, from the message with the smallest (partition, offset).
+    """
+    broken = first_delivery(classified.filter(is_repairable()).select("partition", "offset", "record.*"))
+    # The few repairable ids pick the accepted ones that matter, so not all of the topic's ids are gathered.
+    accepted = classified.filter(F.col("reason").isNull()).select(F.col("record.tweetID").alias("tweetID"))
+    taken = accepted.join(broken.select("tweetID"), "tweetID", "left_semi").distinct()
+    return broken.join(taken, "tweetID", "left_anti").select(*RECORD_KEYS)
+
+
 def encode_records(records: DataFrame) -> DataFrame:
     """One unkeyed message per record: (tweetID, key, value)."""
     record = F.struct(*[F.col(k) for k in RECORD_KEYS])

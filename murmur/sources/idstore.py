@@ -137,6 +137,10 @@ class IdStore:
         note = self._note()
         self._publish(note | {"runs": others + run, "next": max(note["next"], batch + 1)})
 
+    def add_between(self, ids: DataFrame) -> None:
+        """Store ids that no batch of a stream brought; no stream may write meanwhile."""
+        self.add(ids, min([SEED_BATCH, *(r.first for r in self.runs())]) - 1)
+
     def _merge(self, runs: list[Run], batch: int) -> list[Run]:
         """Merge full levels among the runs of batches before this one, which can't be replayed any more."""
         level = 0

@@ -8,6 +8,8 @@ which makes producer replays idempotent.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,19 @@ def stream_path(path: str) -> str:
     return path
 
 
+def read_topic_range(spark: SparkSession, path_or_topic: str, offsets: dict[int, tuple[int, int]], fmt: str = "parquet",
+                     kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Messages with offsets from the first up to, not including, the second number given for each partition."""
+    if fmt == "kafka":
+        ends = [json.dumps({path_or_topic: {str(p): between[i] for p, between in offsets.items()}}) for i in (0, 1)]
+        options = (kafka_options or {}) | {"startingOffsets": ends[0], "endingOffsets": ends[1]}
+        return read_topic(spark, path_or_topic, streaming=False, fmt=fmt, kafka_options=options)
+    wanted = F.lit(False)
+    for partition, (first, end) in offsets.items():
+        wanted |= (F.col("partition") == partition) & (F.col("offset") >= first) & (F.col("offset") < end)
+    return read_topic(spark, path_or_topic, streaming=False, fmt=fmt).filter(wanted)
+
+
 def read_topic(spark: SparkSession, path_or_topic: str, streaming: bool = True, fmt: str = "parquet",
                kafka_options: dict[str, str] | None = None,
                max_per_trigger: int | None = None) -> DataFrame:

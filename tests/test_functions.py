@@ -147,6 +147,8 @@ def test_decoding_is_strict_about_json_and_wide_about_times(spark):
     cases = {good: None, good + " x": "bad_json", good + good: "bad_json", good.replace('"', "'"): "bad_json",
              record % "2021-04-19T10:00:00+00": None, record % "2021-04-19T10:00+00:00": None,
              record % "2021-04-19T10:00:00.1234567Z": None, record % "2021-04-19T10:00:00": "bad_type"}
+    # Brackets behind the object, in one layer and in two.
+    cases |= {text: "bad_json" for tail in ("] x", "] [", ",0] x") for text in (good + tail, json.dumps(good + tail), json.dumps(good) + tail)}
     df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(cases)], "offset int, value binary")
     got = {r.offset: r.reason for r in msg.classify_messages(df).collect()}
     assert got == dict(enumerate(cases.values()))
