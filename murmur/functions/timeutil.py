@@ -14,6 +14,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in whole microseconds."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in fractional seconds."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+    return micros_between(later, earlier) / F.lit(1_000_000.0)

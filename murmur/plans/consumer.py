@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.timeutil import seconds_between, utc_date
+from murmur.functions.timeutil import micros_between, utc_date
 from murmur.operators import messages as msg
 from murmur.operators import replies, results, scoring
-from murmur.operators.stats import percentile_linear
+from murmur.operators.stats import percentiles
 from murmur.schemas import OUTBOX, RECORD_KEYS
 from murmur.session import work_dir
 from murmur.sources.tables import read_table
@@ -95,12 +95,10 @@ def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
     rows = respond_rows(spark, folder)
     first_ok = replies.first_success(read_table(spark, folder, "receipts"))
     lat = rows.join(first_ok, rows["TweetID"] == first_ok["tweetID"], "inner").select(
-        "Sentiment", seconds_between(F.col("first_ok_at"), F.col("CreatedAT")).alias("latency"))
-    return (lat.groupBy("Sentiment")
-            .agg(F.count(F.lit(1)).alias("replies"),
-                 percentile_linear(F.col("latency"), 0.5).alias("p50"),
-                 percentile_linear(F.col("latency"), 0.9).alias("p90"),
-                 F.max("latency").alias("max_latency")))
+        "Sentiment", micros_between(F.col("first_ok_at"), F.col("CreatedAT")).alias("latency"))
+    found = percentiles(lat, "Sentiment", "latency", {"p50": 0.5, "p90": 0.9})
+    return found.select("Sentiment", F.col("n").alias("replies"), *[(F.col(c) / 1e6).alias(c) for c in ("p50", "p90")],
+                        (F.col("top") / 1e6).alias("max_latency"))
 
 
 def reply_within_hour_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +112,10 @@ def topic_publish_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per publish day: messages, delay percentiles and maximum."""
     decoded = msg.decode_messages(read_table(spark, folder, "messages"))
     d = decoded.select(utc_date(F.col("timestamp")).alias("day"),
-                       seconds_between(F.col("timestamp"), F.col("tweetDate")).alias("delay"))
-    return (d.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 percentile_linear(F.col("delay"), 0.5).alias("p50"),
-                 percentile_linear(F.col("delay"), 0.99).alias("p99"),
-                 F.max("delay").alias("max_delay")))
+                       micros_between(F.col("timestamp"), F.col("tweetDate")).alias("delay"))
+    found = percentiles(d, "day", "delay", {"p50": 0.5, "p99": 0.99})
+    return found.select("day", F.col("n").alias("messages"), *[(F.col(c) / 1e6).alias(c) for c in ("p50", "p99")],
+                        (F.col("top") / 1e6).alias("max_delay"))
 
 
 def topic_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,11 @@ Every dashboard first reduces the stored table to one row per post
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from murmur.operators import reports, results
+from murmur.functions.timeutil import utc_date
+from murmur.operators import refresh, reports, results
+from murmur.session import work_dir
 from murmur.sources.tables import read_table
 
 
@@ -40,6 +43,17 @@ def sentiment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sentiment_rollup(results_latest_per_tweet(spark, folder))
 
 
+def refresh_dashboard_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment report after each UTC day's results were added to its stored counts, one day after another."""
+    stored, root = read_table(spark, folder, "results"), f"{work_dir(spark, 'dashboard')}/counts"
+    days = [r.day for r in stored.select(utc_date(F.col("CreatedAT")).alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        # Bounds on the time itself let the scan skip other days.
+        start = F.timestamp_seconds(F.unix_date(F.lit(day)) * 86_400)
+        refresh.add_results(stored.filter((F.col("CreatedAT") >= start) & (F.col("CreatedAT") < start + F.expr("INTERVAL 24 HOURS"))), root, str(day))
+    return refresh.report(spark, root)
+
+
 def replay_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return results.duplicate_audit(read_table(spark, folder, "results"))
 
