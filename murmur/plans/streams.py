@@ -10,6 +10,7 @@ from murmur.sources.tables import table_path
 from murmur.streaming.horizon import HorizonConfig, read_first_sightings, start_horizon_dedup
 from murmur.streaming.hours import close_all_hours, read_hours, write_closed_hours
 from murmur.streaming.responder import read_stored_results
+from murmur.streaming.unanswered import AlertConfig, close_alert, read_report, start_alert
 from murmur.streaming.windows import sliding_sentiment
 
 
@@ -38,3 +39,12 @@ def sentiment_sliding_window(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling 24-hour sentiment counts over the responder's stored rows."""
     cfg = run_responder(spark, folder, work_dir(spark, "sliding"))
     return sliding_sentiment(read_stored_results(spark, cfg))
+
+
+def unanswered_posts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts without a delivered reply an hour after they were written, as reported while topic and receipts stream in."""
+    root = work_dir(spark, "unanswered")
+    cfg = AlertConfig(table_path(folder, "messages"), table_path(folder, "receipts"), f"{root}/report", f"{root}/clock", f"{root}/checkpoints/alert")
+    start_alert(spark, cfg).awaitTermination()
+    close_alert(spark, cfg)
+    return read_report(spark, cfg)
