@@ -1,46 +1,31 @@
 """A text classifier for sentiment labels, trained with Spark ML.
 
-Features are the lexicon scores of the text (polarity, number of matched
-words and the sign of the polarity, as computed by the lexicon scorer)
-together with a bag of words; a multinomial logistic regression learns the
-labels from them, so labels from another scorer can be learned too.  Training and scoring run
+Complement naive Bayes learns the labels in one pass from which words the texts have, so labels from any
+scorer can be learned.  Training and scoring run
 on the executors; the fitted pipeline is saved for later scoring runs.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.sentiment import LABELS
 
 
-LEXICON_FEATURES = ["polarity", "matches", "lex_positive", "lex_negative"]
-
-
-def lexicon_feature_columns(scored: DataFrame) -> list:
-    """Lexicon features from a scored frame (polarity and matches columns)."""
-    return [F.col("polarity").cast("double").alias("polarity"),
-            F.col("matches").cast("double").alias("matches"),
-            (F.col("polarity") > 0).cast("double").alias("lex_positive"),
-            (F.col("polarity") < 0).cast("double").alias("lex_negative")]
-
-
-def build_pipeline(text_col: str = "text", buckets: int = 1 << 18) -> Pipeline:
+def build_pipeline(text_col: str = "text", buckets: int = 1 << 14) -> Pipeline:
     """Feature pipeline and classifier; expects ``label_index`` when fitting.
 
     Every word is hashed to one of ``buckets`` features, so no word is left out,
     no vocabulary is gathered, and the model's size does not depend on the corpus.
     """
     tok = RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    words = HashingTF(inputCol="_words", outputCol="_bag", numFeatures=buckets, binary=True)
-    vec = VectorAssembler(inputCols=LEXICON_FEATURES + ["_bag"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            maxIter=50, regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=[tok, words, vec, lr])
+    bag = HashingTF(inputCol="_words", outputCol="features", numFeatures=buckets, binary=True)
+    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", modelType="complement")
+    return Pipeline(stages=[tok, bag, bayes])
 
 
 def with_label_index(df: DataFrame, label_col: str = "label") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.text import tokens
 from murmur.functions.timeutil import utc_date
-from murmur.operators import authors, feed, graph, model, neardup, results, sampling, scoring, sketches
+from murmur.operators import authors, feed, graph, model, neardup, results, sampling, sketches, themes
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 from murmur.sources.versioned import current_version, new_version_path
@@ -62,6 +62,11 @@ def mention_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("in_posts"), F.lit(0)).cast("long").alias("in_posts"))
 
 
+def discussion_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """What people say about the hashtag: each matching post's theme and the theme's top words."""
+    return themes.themes_of(feed.first_sighting(feed.filter_mentions(read_table(spark, folder, "posts"))))
+
+
 def mention_communities(spark: SparkSession, folder: str) -> DataFrame:
     comp = graph.components(_edges(spark, folder))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -77,18 +82,12 @@ def model_root(spark: SparkSession, folder: str) -> str:
 PREDICTIONS_MARKER = "test_predictions/_SUCCESS"
 
 
-def _with_lexicon_features(df: DataFrame, id_col: str, lexicon: DataFrame) -> DataFrame:
-    cols = df.columns
-    scored = scoring.score_texts(df, id_col, "text", lexicon, keep=cols)
-    return scored.select(*cols, *model.lexicon_feature_columns(scored))
-
-
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
     latest = results.latest_per_tweet(read_table(spark, folder, "results"))
     is_test = F.pmod(F.col("TweetID").try_cast("decimal(38,0)"), F.lit(5)) == 0
     rows = latest.select("TweetID", F.col("TweetText").alias("text"), F.col("Sentiment").alias("label"),
                          F.coalesce(is_test, F.lit(False)).alias("is_test"))
-    return model.with_label_index(_with_lexicon_features(rows, "TweetID", read_table(spark, folder, "lexicon")))
+    return model.with_label_index(rows)
 
 
 def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +124,7 @@ def sentiment_model_apply(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "id_str string, sentiment string")
     fitted = PipelineModel.load(f"{path}/model")
     first = feed.first_sighting(feed.filter_mentions(read_table(spark, folder, "posts")))
-    feats = _with_lexicon_features(first.select("id_str", "text"), "id_str", read_table(spark, folder, "lexicon"))
-    scored = model.label_predictions(fitted, feats)
+    scored = model.label_predictions(fitted, first.select("id_str", "text"))
     return scored.select("id_str", F.col("prediction_label").alias("sentiment"))
 
 
