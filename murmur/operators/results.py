@@ -15,24 +15,19 @@ _TIE_ORDER = ["CreatedAT", "Followers", "UserID", "Username", "Location", "Tweet
 REPLY_FIELDS = ["tweetText", "tweetID", "username", "userID", "location", "tweetDate", "followers"]
 
 
-def select_reply_fields(records: DataFrame, keep_all: bool = False) -> DataFrame:
-    """The seven record fields a reply and its result row need; with
-    ``keep_all`` the three author extras (friends, statuses, popularity) stay."""
-    extra = ["friends", "statuses_count", "user_popularity"] if keep_all else []
-    return records.select(*REPLY_FIELDS, *extra)
-
-
-def to_result_rows(df: DataFrame, keep_all: bool = False) -> DataFrame:
-    """Rename record fields to the nine result columns, in the DDL's order;
-    with ``keep_all`` the author extras follow as three more columns."""
-    extra = [F.col("friends").alias("Friends"), F.col("statuses_count").alias("StatusesCount"),
-             F.col("user_popularity").alias("UserPopularity")] if keep_all else []
+def select_reply_fields(records: DataFrame) -> DataFrame:
+    """The seven record fields that a reply and its result row need."""
+    return records.select(*REPLY_FIELDS)
+
+
+def to_result_rows(df: DataFrame) -> DataFrame:
+    """Rename record fields to the nine result columns, in the DDL's order."""
     return df.select(
         F.col("userID").alias("UserID"), F.col("username").alias("Username"),
         F.col("location").alias("Location"), F.col("followers").cast("long").alias("Followers"),
         F.col("tweetID").alias("TweetID"), F.col("tweetText").alias("TweetText"),
         F.col("tweetDate").alias("CreatedAT"), F.col("sentiment").alias("Sentiment"),
-        F.col("Replied").alias("Replied"), *extra)
+        F.col("Replied").alias("Replied"))
 
 
 def latest_per_tweet(results: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def responded_posts(messages: DataFrame, lexicon: DataFrame, receipts: DataFrame
     The first delivery per tweetID fixes the partitioning by tweetID; the
     scoring aggregate and the receipt join reuse it.
     """
-    first = msg.first_delivery(msg.decode_messages(messages)).select(*RECORD_KEYS)
+    first = results.select_reply_fields(msg.first_delivery(msg.decode_messages(messages)))
     scored = scoring.add_sentiment(first, "tweetID", "tweetText", lexicon)
     status = replies.reply_status(scored, receipts)
     return results.to_result_rows(status)

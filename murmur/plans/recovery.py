@@ -53,7 +53,7 @@ def backfill(messages: DataFrame, results_path: str, lexicon: DataFrame, receipt
     aren't stored again.  The responder must not run meanwhile.
     """
     spark = messages.sparkSession
-    first = msg.first_delivery(msg.decode_messages(messages)).select(*RECORD_KEYS)
+    first = results.select_reply_fields(msg.first_delivery(msg.decode_messages(messages)))
     if path_exists(spark, results_path):
         stored = spark.read.schema(RESULTS).parquet(results_path).select(F.col("TweetID").alias("tweetID"))
         first = first.join(stored, "tweetID", "left_anti")

@@ -100,7 +100,7 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
 
         good = (classified.filter(F.col("reason").isNull())
                 .select("partition", "offset", *[F.col("record")[k].alias(k) for k in RECORD_KEYS]))
-        first = msg.first_delivery(good).select(*RECORD_KEYS)
+        first = results.select_reply_fields(msg.first_delivery(good))
         fresh = handled.unknown(first, "tweetID", batch_id)
         # Scored posts feed both the outbox and the result rows; keep them
         # for the batch so scoring runs once.
