@@ -52,7 +52,7 @@ def mix(a: np.ndarray, b: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def word_names(text: str | None) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in words(text)], _U)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words(text))), _U)
 
 
 def _join(names: np.ndarray, lengths: np.ndarray, first: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,7 @@ def parse(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     twins = np.flatnonzero(same[1:-1] & ~same[:-2] & ~same[2:])
     names, lengths = _join(names, lengths, twins, 1)
     for level, longest in enumerate(LEVEL_WORDS):
-        side = (mix(names, names, 16 + level) >> _U(63)).astype(bool)
+        side = (names >> _U(level) & _U(1)).astype(bool)  # names are hashes, so each of their bits splits them evenly
         short = lengths <= longest
         first = np.flatnonzero(~side[:-1] & side[1:] & short[:-1] & short[1:])
         names, lengths = _join(names, lengths, first, 2 + level)
@@ -110,6 +110,12 @@ def anchors(rank: np.ndarray, window: int) -> np.ndarray:
     return sliding_max(rank[EDGE:], inside)[:len(rank) - window + 1]
 
 
+def among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which values are among a few others."""
+    few = np.sort(few)
+    return few[np.minimum(np.searchsorted(few, values), len(few) - 1)] == values if len(few) else np.zeros(len(values), bool)
+
+
 def window_names(names: np.ndarray, window: int) -> np.ndarray:
     """A 64-bit name for each window's whole word sequence, by doubling."""
     span, out = 1, names
@@ -143,8 +149,10 @@ def _anchors_of_texts(window: int):
                 names = word_names(text)
                 if len(names) >= window:
                     rank = ranked_symbols(names)
-                    symbols, times = np.unique(rank, return_counts=True)
-                    used = np.isin(symbols, anchors(rank, window))
+                    symbols, times = np.unique(rank[rank > 0], return_counts=True)
+                    chosen = anchors(rank, window)
+                    # Neighbouring windows mostly share their anchor.
+                    used = np.searchsorted(symbols, np.unique(chosen[np.flatnonzero(np.diff(chosen, prepend=_U(0)))]))
                     found.append((symbols[used], times[used] * copies, key))
             yield _named(found)
     return run
@@ -156,7 +164,7 @@ def _windows_of_texts(window: int):
             found = []
             for key, text, copies, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 names = word_names(text)
-                likely = np.isin(anchors(ranked_symbols(names), window), np.array(shared, np.int64).view(_U))
+                likely = among(anchors(ranked_symbols(names), window), np.array(shared, np.int64).view(_U))
                 windows, times = np.unique(window_names(names, window)[likely], return_counts=True)
                 found.append((windows, times * copies, key))
             yield _named(found)
@@ -168,7 +176,7 @@ def free_text(text: str, repeated: np.ndarray, window: int) -> tuple[str, int, i
     split = words(text)
     kept = split
     if len(repeated):
-        starts = np.isin(window_names(word_names(text), window), repeated)
+        starts = among(window_names(word_names(text), window), repeated)
         change = np.zeros(len(split) + 1, np.int64)
         change[:len(starts)] += starts
         change[window:] -= starts

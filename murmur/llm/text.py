@@ -55,15 +55,15 @@ class Remembered:
 
     def __call__(self, keys: list) -> list:
         found = list(map(self.known.get, keys))
-        new = {k for k, value in zip(keys, found, strict=True) if value is None}
-        if not new:
-            return found
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = set(keys)
-        new = list(new)
-        self.known.update(zip(new, self.compute(new), strict=True))
-        return list(map(self.known.__getitem__, keys))
+        open_places = [i for i, value in enumerate(found) if value is None]
+        if open_places:
+            new = list({keys[i] for i in open_places})
+            if len(self.known) + len(new) > self.limit:
+                self.known.clear()
+            self.known.update(zip(new, self.compute(new), strict=True))
+            for i in open_places:
+                found[i] = self.known[keys[i]]
+        return found
 
 
 def blocks(texts: Iterable, size: int = 2_000_000) -> Iterable[list]:
