@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.text import words
+from murmur.llm.text import blocks, flat, words
 
 WINDOW_WORDS = 35
 
@@ -131,43 +131,74 @@ FREED = pa.schema([("key", pa.int64()), ("kept_text", pa.string()), ("n_words",
                    ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
 
 
-def _named(found: list[tuple[np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
-    """Names, how often each occurs, and the key of the text that holds them."""
-    if not found:
-        return pa.RecordBatch.from_pylist([], NAMED)
-    names, times, keys = zip(*found, strict=True)
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate(names).view(np.int64)), pa.array(np.concatenate(times).astype(np.int64)),
-        pa.array(np.repeat(np.array(keys, np.int64), [len(n) for n in names]))], schema=NAMED)
+class Block:
+    """Some texts as one row of word names, so that each step runs once for all of them.
+
+    Symbols may join across two texts; that changes them no further inward than a passage's end does.
+    """
+
+    def __init__(self, texts: list[str | None], keys: np.ndarray, copies: np.ndarray, window: int):
+        split = [words(t) for t in texts]
+        self.names = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, flat(split))), _U)
+        self.keys, self.copies, self.window = keys, copies, window
+        sizes = np.array([len(s) for s in split], np.int64)
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
+        # Whether a window that starts at a word ends within the word's text.
+        first = np.arange(max(len(self.names) - window + 1, 0))
+        self.whole = first + window <= np.cumsum(sizes)[self.text[:len(first)]]
+
+    def anchored(self) -> pa.RecordBatch:
+        """The symbols that are the anchor of a window."""
+        if not self.whole.any():
+            return pa.RecordBatch.from_pylist([], NAMED)
+        rank = ranked_symbols(self.names)
+        chosen = np.where(self.whole, anchors(rank, self.window), ~_U(0))
+        # A symbol is an anchor if the least of the anchors around it is itself; all others there are greater.
+        inside = self.window - 2 * EDGE - LONGEST + 1
+        least = ~sliding_max(np.pad(~chosen, inside - 1), inside)
+        near = rank[EDGE:EDGE + len(least)]
+        at = np.flatnonzero((near > 0) & (near == least))
+        return self.counted(near[at], self.text[at + EDGE])
+
+    def windows(self, shared: np.ndarray) -> pa.RecordBatch:
+        """The windows whose anchor is among symbols that occur more than once."""
+        if not self.whole.any():
+            return pa.RecordBatch.from_pylist([], NAMED)
+        at = np.flatnonzero(among(anchors(ranked_symbols(self.names), self.window), shared) & self.whole)
+        return self.counted(window_names(self.names, self.window)[at], self.text[at])
+
+    def counted(self, names: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+        """Names, how often each occurs in a text and its copies, and the text's key."""
+        _, first, times = np.unique(mix(names, text.astype(_U)), return_index=True, return_counts=True)
+        text = text[first]
+        return pa.RecordBatch.from_arrays([pa.array(names[first].view(np.int64)), pa.array(times * self.copies[text]), pa.array(self.keys[text])],
+                                          schema=NAMED)
+
+
+def _blocks_of(batch: pa.RecordBatch, window: int) -> Iterator[tuple[Block, slice]]:
+    """The batch's texts in blocks, with each block's place in the batch."""
+    keys, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+    end = 0
+    for texts in blocks(batch.column(1).to_pylist()):
+        part = slice(end, end := end + len(texts))
+        yield Block(texts, keys[part], copies[part], window), part
 
 
 def _anchors_of_texts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for key, text, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                names = word_names(text)
-                if len(names) >= window:
-                    rank = ranked_symbols(names)
-                    symbols, times = np.unique(rank[rank > 0], return_counts=True)
-                    chosen = anchors(rank, window)
-                    # Neighbouring windows mostly share their anchor.
-                    used = np.searchsorted(symbols, np.unique(chosen[np.flatnonzero(np.diff(chosen, prepend=_U(0)))]))
-                    found.append((symbols[used], times[used] * copies, key))
-            yield _named(found)
+            for block, _ in _blocks_of(batch, window):
+                yield block.anchored()
     return run
 
 
 def _windows_of_texts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for key, text, copies, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                names = word_names(text)
-                likely = among(anchors(ranked_symbols(names), window), np.array(shared, np.int64).view(_U))
-                windows, times = np.unique(window_names(names, window)[likely], return_counts=True)
-                found.append((windows, times * copies, key))
-            yield _named(found)
+            for block, part in _blocks_of(batch, window):
+                # What one text shares counts for all: a symbol that occurs more than once does so wherever it is.
+                shared = batch.column(3)[part.start:part.stop].flatten().to_numpy(zero_copy_only=False)
+                yield block.windows(np.unique(shared).view(_U))
     return run
 
 
