@@ -14,6 +14,7 @@ import functools
 import math
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -26,6 +27,9 @@ from murmur.llm.text import blocks, tokenizer_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# Pairs of tokens that a Python worker remembers, in about 100 MB.
+REMEMBERED_PAIRS = 1_000_000
+
 
 class BytePairs:
     """A byte-level BPE vocabulary from a file of base64 tokens and their ranks, which are their ids."""
@@ -38,7 +42,7 @@ class BytePairs:
         self.matches = ahocorasick.Automaton()
         for token in self.ids:
             # The automaton takes text; Latin-1 gives each byte one character.
-            self.matches.add_word(token.decode("latin-1"), len(token))
+            self.matches.add_word(token.decode("latin-1"), (len(token) - 1, self.ids[token]))
         self.matches.make_automaton()
         self.halves: dict[int, tuple[int, int]] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
@@ -58,6 +62,8 @@ class BytePairs:
         """Whether the merges would leave these two tokens side by side."""
         key = left, right
         if key not in self.fitting:
+            if len(self.fitting) >= REMEMBERED_PAIRS:
+                self.fitting.clear()
             self.fitting[key] = self._fits(left, right)
         return self.fitting[key]
 
@@ -81,17 +87,17 @@ class BytePairs:
         """Ids of one match of the split pattern."""
         if part in self.ids:
             return [self.ids[part]]
-        ends: list[list[int]] = [[] for _ in range(len(part) + 1)]
-        for last, length in self.matches.iter(part.decode("latin-1")):
-            ends[last + 1 - length].append(last + 1)
-        found, at, dead, open_ends = [], 0, set(), [ends[0]]
+        # The matches that begin at each byte, shortest first.
+        starts: list[list[tuple[int, int]]] = [[] for _ in range(len(part) + 1)]
+        for last, (before, token) in self.matches.iter(part.decode("latin-1")):
+            starts[last - before].append((last + 1, token))
+        found, at, dead, open_ends = [], 0, set(), [starts[0]]
         while at < len(part):
             while open_ends[-1]:
-                end = open_ends[-1].pop()  # the longest match not tried yet
-                token = self.ids[part[at:end]]
+                end, token = open_ends[-1].pop()  # the longest match not tried yet
                 if end not in dead and (not found or self.fits(found[-1], token)):
                     found.append(token)
-                    open_ends.append(ends[end])
+                    open_ends.append(starts[end])
                     at = end
                     break
             else:
@@ -142,3 +148,20 @@ def decode(ids: Column, ranks_path: str | None = None) -> Column:
         for values in batches:
             yield pd.Series([None if v is None else pairs.decode(v) for v in values], dtype=object)
     return of(ids)
+
+
+def round_trip(text: Column, ranks_path: str | None = None) -> Column:
+    """Encode each text and decode its ids: (n_tokens, ids_sha256, decoded_sha256), digests in lowercase hex.
+
+    Both happen in one place, so each core holds the vocabulary once and no ids leave it.
+    """
+    path = _path(ranks_path)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs, encoder = vocabulary(path)
+        for texts in batches:
+            rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(pairs.decode(ids)).hexdigest())
+                    for block in blocks(t or "" for t in texts) for ids in encoder(block)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    return of(text)

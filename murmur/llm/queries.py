@@ -35,10 +35,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text decoded from them."""
-    coded = read(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text")).alias("ids"))
-    both = coded.select("doc_id", "ids", byte_pairs.decode(F.col("ids")).alias("decoded"))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return read(spark, folder, "documents").select("doc_id", byte_pairs.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_byte_pairs_equal_tiktoken(spark):
         assert bytes(r.back).decode() == (texts[r.i] or "")
 
 
+def test_round_trip_digests_repeated_rows_and_empty_table(spark):
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    got = odd(spark).select("text", byte_pairs.encode(F.col("text"), path).alias("ids"), byte_pairs.round_trip(F.col("text"), path).alias("r")).collect()
+    assert len(got) == len(ODD)
+    for r in got:
+        assert tuple(r.r) == (len(r.ids) // 4, hashlib.sha256(r.ids).hexdigest(), hashlib.sha256((r.text or "").encode()).hexdigest())
+    assert odd(spark).limit(0).select(byte_pairs.round_trip(F.col("text"), path)).count() == 0
+
+
 def chance(history, context, byte):
     """Partial matching for one byte, straight from all (context, byte) pairs of the training texts."""
     ruled, p = set(), 1.0
