@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ ROUNDS = 4
 PIECE_BYTES = 8
 PART_BYTES = 24
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def load_pieces(path: str) -> np.ndarray:
@@ -132,7 +132,9 @@ def train(labelled: DataFrame, vocabulary_path: str | None = None, text_col: str
     shares = {r[0]: min(1.0, texts_per_language / r[1]) for r in usable.groupBy(lang_col).count().collect()}
     picked = F.lit(False)
     for lang, share in shares.items():
-        picked = picked | ((F.col(lang_col) == lang) & (F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(1_000_000 * share)))
+        # Hashes are spread evenly over all 64-bit numbers, so even the smallest share picks some texts.
+        highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+        picked = picked | ((F.col(lang_col) == lang) & (F.xxhash64(text_col) <= highest))
     counts = (usable.filter(picked).select(lang_col, F.explode(F.split(text_col, r"[\x20\x09-\x0D]+")).alias("word"))
               .filter("word != ''").groupBy(lang_col, "word").count().toPandas())
     by_language = defaultdict(lambda: defaultdict(int))

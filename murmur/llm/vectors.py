@@ -95,29 +95,30 @@ def compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     cell, a, b = (int(rows[k].iloc[0]) for k in ("cell", "a", "b"))
     points, nodes, copies = unit(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
     home, part = rows["home"].to_numpy(), rows["part"].to_numpy()
-    close = points @ points.T >= min_cosine
-    np.fill_diagonal(close, False)
+    one, other = np.nonzero(points @ points.T >= min_cosine)
+    here = home == cell
+    counts = (one != other) & (here[one] | here[other])
     if a != b:
-        close &= part[:, None] != part[None]
+        counts &= part[one] != part[other]
     # A pair from two cells may meet in both.  It counts in the lower one, or where only one of them meets the other.
     visits = np.zeros((len(rows), int(max(home.max(), max(v.max() for v in rows["cells"]))) + 1), bool)
     for i, v in enumerate(rows["cells"]):
         visits[i, v] = True
-    here = home == cell
-    away = ~here
-    close &= here[:, None] | here[None]
-    sees = visits[:, home]  # row visits the other's home
-    close &= ~(here[:, None] & away[None] & (home[None] < cell) & sees)
-    close &= ~(away[:, None] & here[None] & (home[:, None] < cell) & sees.T)
+    for host, guest in ((one, other), (other, one)):
+        counts &= ~(here[host] & ~here[guest] & (home[guest] < cell) & visits[host, home[guest]])
+    one, other = one[counts], other[counts]
     label = np.arange(len(rows))
     while True:  # the lowest row reachable over links
-        lowest = np.minimum(label, np.where(close, label[None], len(rows)).min(axis=1, initial=len(rows)))
+        lowest = label.copy()
+        np.minimum.at(lowest, one, label[other])
         lowest = lowest[lowest]
         if (lowest == label).all():
             break
         label = lowest
-    linked = close.any(axis=1)
-    return pd.DataFrame({"node": nodes[linked], "n": (close @ copies)[linked], "to": nodes[label][linked]})
+    links = np.zeros(len(rows), np.int64)
+    np.add.at(links, one, copies[other])
+    linked = np.unique(one)
+    return pd.DataFrame({"node": nodes[linked], "n": links[linked], "to": nodes[label][linked]})
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",

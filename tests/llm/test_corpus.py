@@ -156,6 +156,8 @@ def test_language_held_out(spark):
     assert all(r.lang == r.p.lang_pred and 0.3 < r.p.score <= 1 for r in found)
     blank = odd(spark).filter("doc_id in (1, 2, 3)").select(language.predict(F.col("text"), model).alias("p")).collect()
     assert {(r.p.lang_pred, r.p.score) for r in blank} == {("und", 0.0)}
+    signs = spark.createDataFrame([("\u00bd \u00b2 \u2460 \u2167 12 _",)], "text string").select(language.predict(F.col("text"), model).alias("p"))
+    assert signs.first().p.lang_pred == "und"
 
 
 def test_licenses_own_and_inherited(spark):
