@@ -34,6 +34,10 @@ ROUNDS = 4
 PIECE_BYTES = 8
 PART_BYTES = 24
 
+# A Python worker keeps the scores of so many words, and scores the new words of so many characters at once.
+REMEMBERED_WORDS = 300_000
+BLOCK_CHARACTERS = 500_000
+
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -96,7 +100,7 @@ class LanguageModel:
                 logs[at] = np.log(forward(found, self.chances)[-1])
             starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
             return np.add.reduceat(logs, starts, axis=0)
-        return Remembered(score)
+        return Remembered(score, REMEMBERED_WORDS)
 
 
 def learn_pieces(parts: list[bytes], times: np.ndarray, codes: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -155,7 +159,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score_words = model.word_scorer()
         for texts in batches:
-            found = [row for block in blocks(texts) for row in judge(block, score_words)]
+            found = [row for block in blocks(texts, BLOCK_CHARACTERS) for row in judge(block, score_words)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     def judge(texts: list[str | None], score_words: Remembered) -> list[tuple[str, float]]:
