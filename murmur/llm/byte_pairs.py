@@ -10,7 +10,6 @@ tried again, which keeps the work in proportion to the length of the part.
 from __future__ import annotations
 
 import base64
-import functools
 import math
 import os
 from collections.abc import Iterator
@@ -23,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from murmur.llm.encoding import PartwiseEncoder, WordwiseEncoder, id_bytes
-from murmur.llm.text import blocks, tokenizer_folder
+from murmur.llm.text import blocks, kept, tokenizer_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -112,7 +111,6 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with what it remembers
 def vocabulary(path: str) -> tuple[BytePairs, WordwiseEncoder]:
     pairs = BytePairs(path)
     return pairs, WordwiseEncoder(PartwiseEncoder(lambda parts: [id_bytes(pairs.encode_part(p.encode())) for p in parts]))
@@ -132,7 +130,7 @@ def encode(text: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, ids = vocabulary(path)
+        _, ids = kept(vocabulary, path)  # with what it remembers
         for texts in batches:
             yield pd.Series([x for block in blocks(t or "" for t in texts) for x in ids(block)], dtype=object)
     return of(text)
@@ -144,7 +142,7 @@ def decode(ids: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs, _ = vocabulary(path)
+        pairs, _ = kept(vocabulary, path)  # with what it remembers
         for values in batches:
             yield pd.Series([None if v is None else pairs.decode(v) for v in values], dtype=object)
     return of(ids)
@@ -159,7 +157,7 @@ def round_trip(text: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pairs, encoder = vocabulary(path)
+        pairs, encoder = kept(vocabulary, path)  # with what it remembers
         for texts in batches:
             rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(pairs.decode(ids)).hexdigest())
                     for block in blocks(t or "" for t in texts) for ids in encoder(block)]

@@ -10,7 +10,6 @@ deals them to the rounded patterns.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.encoding import WordwiseEncoder, id_bytes
-from murmur.llm.text import blocks, tokenizer_folder
+from murmur.llm.text import blocks, kept, tokenizer_folder
 from murmur.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -47,7 +46,6 @@ JOINED_WORDS = 200
 REMEMBERED_WORDS = 1_200_000
 
 
-@functools.lru_cache(maxsize=1)  # one for all tasks of a Python worker, with the words it remembers
 def encoder(tokenizer_path: str) -> WordwiseEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from tokenizers import Tokenizer
@@ -81,7 +79,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     end = id_bytes([END_ID])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path)
+        encode = kept(encoder, tokenizer_path)  # with the words it remembers
         for batch in batches:
             keys = iter(batch.column(0).to_pylist())
             rows = []

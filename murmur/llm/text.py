@@ -66,6 +66,22 @@ class Remembered:
         return found
 
 
+_kept = {}
+
+
+def kept(make: Callable, *args):
+    """``make(*args)``, kept for later tasks of the same Python worker until one asks for something else."""
+    if (make, *args) not in _kept:
+        forget()
+        _kept[make, *args] = make(*args)
+    return _kept[make, *args]
+
+
+def forget() -> None:
+    """Free what earlier tasks left behind: Spark uses a Python worker again for other jobs."""
+    _kept.clear()
+
+
 def blocks(texts: Iterable, size: int = 2_000_000) -> Iterable[list]:
     """Texts in their order, in lists of about ``size`` characters each."""
     block, held = [], 0
