@@ -9,6 +9,7 @@ come from labelled texts by expectation maximisation.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.codes import CodeTable
-from murmur.llm.text import Remembered, blocks, flat, tokenizer_folder, words
+from murmur.llm.text import Remembered, blocks, flat, forget, tokenizer_folder, words
 
 UNKNOWN = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,10 +31,6 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TEXTS_PER_LANGUAGE = 400
 ROUNDS = 4
 
-# Pieces of up to eight bytes fit one 64-bit code.  Longer words are scored in parts.
-PIECE_BYTES = 8
-PART_BYTES = 24
-
 # A Python worker keeps the scores of so many words, and scores the new words of so many characters at once.
 REMEMBERED_WORDS = 300_000
 BLOCK_CHARACTERS = 500_000
@@ -41,87 +38,128 @@ BLOCK_CHARACTERS = 500_000
 LETTER = regex.compile(r"\p{L}")
 
 
-def load_pieces(path: str) -> np.ndarray:
-    """Codes of the vocabulary's pieces that are short enough, ascending."""
-    with open(path, "rb") as lines:
-        pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    pieces |= {bytes([b]) for b in range(1, 256)}  # so that every word can be cut somehow
-    return np.unique(np.array([int.from_bytes(p, "big") for p in pieces if 0 < len(p) <= PIECE_BYTES and p[0]], np.uint64))
+@dataclass
+class Vocabulary:
+    """Pieces as a tree of their bytes.
+
+    Node 0 is the root.  ``steps``, ascending, has for each other node its parent's number times 256 plus its byte,
+    and ``whole`` tells whether a piece ends there.
+    """
+
+    steps: np.ndarray
+    whole: np.ndarray
 
+    @classmethod
+    def of(cls, pieces: set[bytes]) -> Vocabulary:
+        pieces = pieces | {bytes([b]) for b in range(256)}  # so that every word can be cut somehow
+        nodes = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        number = {b"": 0} | {p: i for i, p in enumerate(nodes, 1)}
+        return cls(np.array([256 * number[p[:-1]] + p[-1] for p in nodes], np.uint64), np.array([p in pieces for p in nodes]))
 
-def parts_of(word: bytes) -> list[bytes]:
-    spaced = b" " + word.replace(b"\0", b" ")
-    return [spaced[i:i + PART_BYTES] for i in range(0, len(spaced), PART_BYTES)]
+    @classmethod
+    def load(cls, path: str) -> Vocabulary:
+        with open(path, "rb") as lines:
+            return cls.of({base64.b64decode(line.split()[0]) for line in lines if line.strip()} - {b""})
 
 
-def cuts(parts: list[bytes], table: CodeTable) -> Iterator[tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]]:
-    """For parts of each length: their positions, and the piece at each (start, end) or -1."""
-    lengths = np.array([len(p) for p in parts])
-    for n in np.unique(lengths):
-        at = np.flatnonzero(lengths == n)
-        chars = np.frombuffer(b"".join(parts[i] for i in at), np.uint8).reshape(-1, n).astype(np.uint64)
-        found = {}
-        for start in range(n):
-            code = np.zeros(len(at), np.uint64)
-            for end in range(start + 1, min(n, start + PIECE_BYTES) + 1):
-                code = (code << np.uint64(8)) | chars[:, end - 1]
-                found[start, end] = table.find(code)
-        yield at, found
+@dataclass
+class Cuts:
+    """All pieces found in some words, as steps between places.
 
+    Words are first cut where no piece crosses.  Each part has a place before each of its bytes and one at
+    its end; ``first`` and ``last`` are the outer places of the parts, and ``word_parts`` has each word's first part.
+    """
 
-def forward(found: dict[tuple[int, int], np.ndarray], chances: np.ndarray) -> list[np.ndarray]:
-    """For each place in a part, the chance of the text before it, by language."""
-    n = max(end for _, end in found)
-    rows = len(found[0, 1])
-    sums = [np.ones((rows, chances.shape[1]))] + [np.zeros((rows, chances.shape[1])) for _ in range(n)]
-    for end in range(1, n + 1):
-        for start in range(max(0, end - PIECE_BYTES), end):
-            piece = found[start, end]
-            sums[end] += sums[start] * chances[piece]
-    return sums
+    begin: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    word_parts: np.ndarray
+
+
+def find_cuts(found_words: list[bytes], table: CodeTable, whole: np.ndarray) -> Cuts:
+    sizes = np.array([len(w) for w in found_words])
+    chars = np.frombuffer(b"".join(found_words), np.uint8).astype(np.uint64)
+    word_ends = np.repeat(np.cumsum(sizes), sizes)
+    at, node, size, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0, []
+    while len(at):
+        node = table.find((node << np.uint64(8)) | chars[at + size]) + 1
+        size += 1
+        ends_here = (node > 0) & whole[node - 1]
+        found.append((at[ends_here], at[ends_here] + size, node[ends_here] - 1))
+        longer = (node > 0) & (at + size < word_ends[at])
+        at, node = at[longer], node[longer].astype(np.uint64)
+    begin, end, piece = map(np.concatenate, zip(*found, strict=True))
+    crossing = np.cumsum(np.bincount(begin + 1, minlength=len(chars) + 1) - np.bincount(end, minlength=len(chars) + 1))
+    starts = np.flatnonzero(crossing[:-1] == 0)
+    part = np.cumsum(crossing[:-1] == 0) - 1
+    parts = np.arange(len(starts))
+    return Cuts(begin + part[begin], end + part[begin], piece, starts + parts, np.append(starts[1:], len(chars)) + parts,
+                part[np.cumsum(sizes) - sizes])
+
+
+def log_sums(begin: np.ndarray, end: np.ndarray, logs: np.ndarray, sources: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """For each place, the log of the summed chances of all ways there from its part's source.
+
+    ``distance`` tells how far each place is from its source; no step leads nearer to it.
+    """
+    total = np.full((len(distance), logs.shape[1]), -np.inf)
+    total[sources] = 0
+    order = np.argsort(distance[end] * len(distance) + end)
+    begin, end, logs = begin[order], end[order], logs[order]
+    new_place = np.flatnonzero(np.diff(end, prepend=-1))
+    rounds = np.flatnonzero(np.diff(distance[end[new_place]], prepend=0))
+    for low, high in itertools.pairwise([*rounds.tolist(), len(new_place)]):
+        some = new_place[low:high]
+        steps = slice(some[0], new_place[high] if high < len(new_place) else len(end))
+        total[end[some]] = np.logaddexp.reduceat(total[begin[steps]] + logs[steps], some - some[0], axis=0)
+    return total
+
+
+def ahead_and_behind(cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
+    """How far each place is from the start and from the end of its part."""
+    sizes = cuts.last - cuts.first + 1
+    places = np.arange(sizes.sum())
+    return places - np.repeat(cuts.first, sizes), np.repeat(cuts.last, sizes) - places
 
 
 @dataclass
 class LanguageModel:
-    """``chances`` has a row for each piece, a last row of zeros for no piece, and a column for each language."""
+    """``log_chances`` has a row for each node of the vocabulary but the root, and a column for each language."""
 
     languages: list[str]
-    codes: np.ndarray
-    chances: np.ndarray
+    vocabulary: Vocabulary
+    log_chances: np.ndarray
 
     def word_scorer(self) -> Remembered:
         """Log-probabilities by language for words, remembered."""
-        table = CodeTable(self.codes)
+        table = CodeTable(self.vocabulary.steps)
 
         def score(found_words: list[bytes]) -> np.ndarray:
-            parts = [parts_of(w) for w in found_words]
-            logs = np.zeros((sum(map(len, parts)), len(self.languages)))
-            for at, found in cuts(flat(parts), table):
-                logs[at] = np.log(forward(found, self.chances)[-1])
-            starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
-            return np.add.reduceat(logs, starts, axis=0)
+            cuts = find_cuts([b" " + w for w in found_words], table, self.vocabulary.whole)
+            sums = log_sums(cuts.begin, cuts.end, self.log_chances[cuts.piece], cuts.first, ahead_and_behind(cuts)[0])
+            return np.add.reduceat(sums[cuts.last], cuts.word_parts, axis=0)
         return Remembered(score, REMEMBERED_WORDS)
 
 
-def learn_pieces(parts: list[bytes], times: np.ndarray, codes: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Piece probabilities of one language from its word parts and how often each occurs."""
-    grouped = list(cuts(parts, CodeTable(codes)))
-    chances = np.append(np.full(len(codes), 1 / len(codes)), 0.0)
-    for _ in range(rounds):
-        expected = np.full(len(codes) + 1, 0.01)  # no piece is impossible
-        for at, found in grouped:
-            ahead = forward(found, chances[:, None])
-            n = len(ahead) - 1
-            behind = [np.zeros(len(at)) for _ in range(n)] + [times[at] / ahead[n][:, 0]]
-            for start in range(n - 1, -1, -1):
-                for end in range(start + 1, min(n, start + PIECE_BYTES) + 1):
-                    piece = found[start, end]
-                    through = chances[piece] * behind[end]
-                    behind[start] += through
-                    expected += np.bincount(np.where(piece < 0, len(codes), piece), through * ahead[start][:, 0], len(codes) + 1)
-        chances = expected / expected[:-1].sum()
-        chances[-1] = 0
-    return chances
+def learn_pieces(times: dict[bytes, int], vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
+    """Log-probabilities of the pieces in one language from how often each word occurs."""
+    cuts = find_cuts([b" " + w for w in times], CodeTable(vocabulary.steps), vocabulary.whole)
+    ahead, behind = ahead_and_behind(cuts)
+    parts_per_word = np.diff(cuts.word_parts, append=len(cuts.first))
+    part_times = np.repeat(np.array(list(times.values()), float), parts_per_word)
+    part = np.searchsorted(cuts.first, cuts.begin, "right") - 1
+    with np.errstate(divide="ignore"):
+        logs = np.log(vocabulary.whole / vocabulary.whole.sum())
+        for _ in range(rounds):
+            steps = logs[cuts.piece][:, None]
+            before = log_sums(cuts.begin, cuts.end, steps, cuts.first, ahead)[:, 0]
+            after = log_sums(cuts.end, cuts.begin, steps, cuts.last, behind)[:, 0]
+            share = np.exp(before[cuts.begin] + steps[:, 0] + after[cuts.end] - before[cuts.last][part])
+            expected = np.bincount(cuts.piece, part_times[part] * share, len(logs)) + 0.01 * vocabulary.whole  # no piece is impossible
+            logs = np.log(expected / expected.sum())
+    return logs
 
 
 def train(labelled: DataFrame, vocabulary_path: str | None = None, text_col: str = "text", lang_col: str = "lang",
@@ -131,7 +169,7 @@ def train(labelled: DataFrame, vocabulary_path: str | None = None, text_col: str
     Rows without text or language teach nothing; without any labelled text there are no languages and
     every prediction is ``und``.
     """
-    codes = load_pieces(vocabulary_path or os.path.join(tokenizer_folder(None), VOCABULARY_FILE))
+    vocabulary = Vocabulary.load(vocabulary_path or os.path.join(tokenizer_folder(None), VOCABULARY_FILE))
     usable = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     shares = {r[0]: min(1.0, texts_per_language / r[1]) for r in usable.groupBy(lang_col).count().collect()}
     picked = F.lit(False)
@@ -143,11 +181,10 @@ def train(labelled: DataFrame, vocabulary_path: str | None = None, text_col: str
               .filter("word != ''").groupBy(lang_col, "word").count().toPandas())
     by_language = defaultdict(lambda: defaultdict(int))
     for lang, word, times in counts.itertuples(index=False):
-        for part in parts_of(word.lower().encode()):
-            by_language[lang][part] += times
+        by_language[lang][word.lower().encode()] += times
     languages = sorted(by_language)
-    chances = [learn_pieces(list(by_language[k]), np.array(list(by_language[k].values()), float), codes) for k in languages]
-    return LanguageModel(languages, codes, np.stack(chances, axis=1) if languages else np.zeros((len(codes) + 1, 0)))
+    logs = [learn_pieces(by_language[k], vocabulary) for k in languages]
+    return LanguageModel(languages, vocabulary, np.stack(logs, axis=1) if languages else np.zeros((len(vocabulary.steps), 0)))
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
@@ -157,6 +194,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """
     @F.pandas_udf("lang_pred string, score double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget()
         score_words = model.word_scorer()
         for texts in batches:
             found = [row for block in blocks(texts, BLOCK_CHARACTERS) for row in judge(block, score_words)]

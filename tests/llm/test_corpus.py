@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import os
@@ -145,6 +146,26 @@ def test_word_baseline(spark):
     assert (got[2].n_tokens, got[2].n_known, got[2].train_tokens, got[3].n_tokens) == (3, 2, 5, 1)
 
 
+def test_word_chances_sum_all_segmentations(spark, tmp_path):
+    pieces = {b" the", b"the", b"he", b" t", b"abcdefghijklmnop", b"mnop", b"op the", "\u0436\u0438".encode(), "\u0438\u0437\u043d\u044c".encode(), b"aa", b"aaaa"}
+    (tmp_path / "pieces").write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate(pieces)))
+    texts = [("the thethe other abcdefghijklmnop", "en"), ("\u0436\u0438\u0437\u043d\u044c aaaaaa", "ru"), ("THE", "en")]
+    model = language.train(spark.createDataFrame(texts, "text string, lang string"), str(tmp_path / "pieces"))
+    pieces |= {bytes([b]) for b in range(256)}
+    nodes = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+    chances = dict(zip(nodes, np.exp(model.log_chances), strict=True))
+    assert np.allclose(sum(chances[p] for p in pieces), 1)
+
+    def all_cuts(word):
+        return sum(chances[word[:n]] * all_cuts(word[n:]) for n in range(1, len(word) + 1) if word[:n] in pieces) if word else 1.0
+
+    found = [b"the", b"thethe", b"aaaaaaaa", b"xabcdefghijklmnopthe", "\u0436\u0438\u0437\u043d\u044c".encode(), b"\0", b"q"]
+    got = model.word_scorer()(found)
+    for word, logs in zip(found, got, strict=True):
+        assert np.allclose(logs, np.log(all_cuts(b" " + word)))
+    assert np.isfinite(model.word_scorer()([b"ab" * 5000, b"a" * 3000])).all()
+
+
 def test_language_held_out(spark):
     texts = {"en": "the house and the garden with this weather", "de": "der garten und das haus mit diesem wetter",
              "fr": "la maison et le jardin avec ce temps"}
