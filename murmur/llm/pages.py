@@ -1,10 +1,10 @@
 """Main text of web pages, less what each host's template repeats.
 
-Pages of one host come from a shared template.  Its elements and texts appear alike on many pages, so
-over a host's pages each container and each line of text has an occurrence vector: how often each page holds
-it.  Those with equal vectors form a class.  A line found on most pages belongs to the template's frame, and one
-in the class of a container to a part that some pages have, such as a notice.  A page's main text is
-the rest of what its main element or articles hold, without asides.
+Pages of one host come from a shared template.  Its containers appear alike on many pages, so over a host's
+pages each container and each text that fills one has an occurrence vector: the pages that hold it.  Tokens with
+equal vectors form a class.  A container in one class with its text always says the same, so it belongs to the
+template's frame with all that is nested in it, such as a menu or a notice; every other container is a slot that
+pages fill anew.  A page's main text is what the slots of its main element or articles hold, without asides.
 
 A vector is kept as one hash that Spark combines across tasks, so a host with a
 third of all pages needs no more memory than a small one.
@@ -13,19 +13,20 @@ third of all pages needs no more memory than a small one.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A host's pages are dealt to this many groups, so that no task gets all pages of a large host.
+# A host's pages are dealt to this many groups, so that no task gets all pages of a large host.  Groups that
+# are still large are split by Spark's adaptive skew join.
 HOST_GROUPS = 64
 
-# Template parts are on this many different pages of a host at least, and on one page in so many.
+# Parts of a frame are on this many different pages of a host at least, and on one page in so many.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 20
 
@@ -147,53 +148,74 @@ def lines(parts: list[tuple[str, bool, bool, int, str]]) -> dict[int, str]:
     return {block: line for block, line in joined.items() if line}
 
 
-def line_key(line: str) -> int:
-    return xxhash.xxh64_intdigest(line) >> 1  # fits a signed number
+def contents(parts: list[tuple[str, bool, bool, int, str]]) -> dict[str, int]:
+    """A hash of all lines in each container, by path; the empty path has that of the whole page."""
+    places, found = {block: path for path, _, _, block, _ in parts}, defaultdict(int)
+    for block, line in lines(parts).items():
+        found[places[block]] += xxhash.xxh64_intdigest(line)
+    for path in list(found):
+        while path and (path := path.rpartition("/")[0]) not in found:
+            found[path] = 0
+    for path in sorted(found, key=len, reverse=True):
+        if path:
+            found[path.rpartition("/")[0]] += found[path]
+    return found
 
 
-def main_text(html: str, template: Iterable[int] = ()) -> str:
-    """A page's main text, one line for each block, without the lines whose keys are in ``template``.
+def path_key(path: str) -> int:
+    return xxhash.xxh64_intdigest(path) >> 1  # fits a signed number
 
-    A page that would lose most of its text is a copy of others, not a template filled anew, and keeps all of it.
-    """
+
+def main_text(html: str, frame: Iterable[int] = ()) -> str:
+    """A page's main text, one line for each block, without containers whose keys are in ``frame``."""
     parts = [t for t in texts(html) if not t[1]]
-    known = frozenset(template)
-    repeated = {block for block, line in lines(parts).items() if line_key(line) in known} if known else set()
-    own = [t for t in parts if t[3] not in repeated]
-    name = main_element(own) or main_element(parts)
-    whole, kept = ([t for t in some if name in t[0]] for some in (parts, own))
-    return "\n".join(lines(whole if 2 * plain_size(kept) < plain_size(whole) else kept).values())
+    known, framed = frozenset(frame), {"": False}
 
+    def in_frame(path: str) -> bool:
+        around = []
+        while path not in framed:
+            around.append(path)
+            path = path.rpartition("/")[0]
+        for inner in reversed(around):
+            framed[inner] = framed[path] or path_key(inner) in known
+            path = inner
+        return framed[path]
 
-def tokens(html: str) -> list[tuple[int, int, bool]]:
-    """(key, times on the page, whether a container) of a page's lines of text and the containers around them, less asides."""
-    parts = [t for t in texts(html) if not t[1]]
-    found = Counter(map(line_key, lines(parts).values()))
-    return [(line_key(path), 1, True) for path in {t[0] for t in parts}] + [(key, n, False) for key, n in found.items()]
+    own = [t for t in parts if not in_frame(t[0])] if known else parts
+    name = main_element(own)
+    return "\n".join(lines([t for t in own if name in t[0]]).values())
+
+
+def tokens(html: str) -> list[tuple[int, int, int]]:
+    """(page, container, content) for the containers of a page that may belong to a frame, and for the whole page as container 0.
+
+    Pages with the same text are one page, whatever their markup.
+    """
+    found = contents([t for t in texts(html) if not t[1]])
+    page = found.get("", 0) % 2**63
+    return [(page, 0, page)] + [(page, path_key(path), content % 2**63) for path, content in found.items()
+                                if path and path.rpartition("/")[2].split(".")[0] not in NEVER_ASIDES]
 
 
 def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
 
 
-def template_lines(pages: DataFrame) -> DataFrame:
-    """(host, lines) from columns host and html: keys of the lines that each host's template repeats."""
-    @F.pandas_udf("array<struct<key long, times int, container boolean>>")
+def frames(pages: DataFrame) -> DataFrame:
+    """(host, frame) from columns host and html: keys of the containers in the frame of each host's template."""
+    @F.pandas_udf("array<struct<page long, container long, content long>>")
     def found(pages_html: pd.Series) -> pd.Series:
         return pd.Series([tokens(h or "") for h in pages_html], dtype=object)
 
-    page = F.xxhash64("html").alias("page")
-    # A page stored several times counts once.
-    seen = pages.select("host", page, F.explode(found("html")).alias("token")).select("host", "page", "token.*").distinct()
-    vectors = seen.groupBy("host", "key", "container").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count(F.lit(1)).alias("held_by"))
-    totals = pages.select("host", page).groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    common = vectors.filter(F.col("held_by") >= TEMPLATE_PAGES).join(totals, "host").filter(
-        F.col("held_by") * TEMPLATE_SHARE >= F.col("pages"))
-    by_class = Window.partitionBy("host", "vector", "held_by")
-    placed = common.withColumn("placed", F.bool_or("container").over(by_class)).filter(~F.col("container"))
-    return placed.filter((2 * F.col("held_by") >= F.col("pages")) | F.col("placed")).groupBy("host").agg(
-        F.collect_list("key").alias("lines"))
+    seen = pages.select("host", F.explode(found("html")).alias("token")).select("host", "token.*").distinct()
+    filled = seen.groupBy("host", "container", "content").agg(F.bit_xor(F.xxhash64("page")).alias("vector"), F.count(F.lit(1)).alias("held_by"))
+    # A container is on all pages that any of its contents is on.
+    containers = filled.groupBy("host", "container").agg(
+        F.bit_xor("vector").alias("vector"), F.max("vector").alias("content_vector"), F.sum("held_by").alias("held_by"))
+    totals = containers.filter("container = 0").select("host", F.col("held_by").alias("pages"))
+    one_class = containers.filter((F.col("vector") == F.col("content_vector")) & (F.col("held_by") >= TEMPLATE_PAGES) & (F.col("container") != 0))
+    return one_class.join(totals, "host").filter(F.col("held_by") * TEMPLATE_SHARE >= F.col("pages")).groupBy("host").agg(
+        F.collect_list("container").alias("frame"))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -204,13 +226,13 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     """
     keyed = pages.drop("main_text").withColumn("_host", host(F.col(url_col))).withColumn(
         "_group", F.pmod(F.xxhash64(*pages.columns), F.lit(HOST_GROUPS)))
-    templates = template_lines(keyed.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))).select(
-        F.col("host").alias("_line_host"), F.col("lines").alias("_lines"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_GROUPS - 1).cast("long"))).alias("_line_group"))
+    templates = frames(keyed.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))).select(
+        F.col("host").alias("_frame_host"), F.col("frame").alias("_frame"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_GROUPS - 1).cast("long"))).alias("_frame_group"))
 
     @F.pandas_udf("string")
-    def text_of(pages_html: pd.Series, page_lines: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", () if k is None else k) for h, k in zip(pages_html, page_lines, strict=True)], dtype=object)
+    def text_of(pages_html: pd.Series, page_frames: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h or "", () if k is None else k) for h, k in zip(pages_html, page_frames, strict=True)], dtype=object)
 
-    joined = keyed.join(templates, (F.col("_host") == F.col("_line_host")) & (F.col("_group") == F.col("_line_group")), "left")
-    return joined.withColumn("main_text", text_of(html_col, "_lines")).drop("_host", "_group", "_line_host", "_line_group", "_lines")
+    joined = keyed.join(templates, (F.col("_host") == F.col("_frame_host")) & (F.col("_group") == F.col("_frame_group")), "left")
+    return joined.withColumn("main_text", text_of(html_col, "_frame")).drop("_host", "_group", "_frame_host", "_frame_group", "_frame")

@@ -305,13 +305,13 @@ def test_page_text_keeps_all_parts_of_an_article(spark):
 
 
 def test_page_text_without_what_the_template_repeats(spark):
-    # Made-up pages: a line on all of them, a notice in its own container on some, an advert, and a menu without a telling name.
+    # Made-up pages: a notice in its own container on some, an advert, a menu without a telling name, and a line of the article on all.
     def page(i):
         notice = '<div class="x7"><p>This page is old.</p></div>' if i % 3 == 0 else ""
         return (f'<body><div class="top"><a href="/">Start</a></div><article><h1>Title {i}</h1>{notice}<p class="ad">Buy {i}</p>'
                 f"<p>The long and only text of page {i}, of which no other page has a copy</p><p>Write to us.</p></article>")
 
-    texts = {i: f"Title {i}\nThe long and only text of page {i}, of which no other page has a copy" for i in range(12)}
+    texts = {i: f"Title {i}\nThe long and only text of page {i}, of which no other page has a copy\nWrite to us." for i in range(12)}
     copies = {i: "Copied\nOne text that is on several pages" for i in range(12, 16)}
     rows = [(i, "http://h.example/", page(i)) for i in texts] + [
         (i, "http://g.example/", f"<article><h1>Copied</h1><p>One text that is on several pages</article><!-- {i} -->") for i in copies]
@@ -319,6 +319,25 @@ def test_page_text_without_what_the_template_repeats(spark):
     assert got == texts | copies
 
 
+def test_page_text_from_the_template_alone(spark):
+    # Made-up recipes in containers without telling names: a menu, a sidebar and a last line frame the page; headings recur inside.
+    page = ('<div class="a"><div class="b"><ul><li><a href="/">Start</a><li>Recipes</ul></div><div class="c"><h1>Dish {0}</h1>'
+            '<div class="d"><h2>Ingredients</h2><ul><li>{0} eggs<li>Salt</ul></div><div class="e"><h2>Method</h2><p>Stir {0} times.</div></div>'
+            '<div class="f"><div class="g"><p>All about</p></div>our kitchen</div></div><div class="h">Made with care</div>')
+    rows = [(i, "http://h.example/", page.format(i), "x") for i in range(6)] + [(0, "http://h.example/", page.format(0), None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, frame string")
+    found = pages.extract(df).collect()
+    assert len(found) == 7
+    assert {(r.page_id, r.main_text) for r in found} == {(i, f"Dish {i}\nIngredients\n{i} eggs\nSalt\nMethod\nStir {i} times.") for i in range(6)}
+
+
+def test_very_long_and_deep_pages():
+    # Made-up pages: many paragraphs, and containers that are never closed.
+    assert pages.main_text("<p>word " * 50_000, [1]) == "\n".join(["word"] * 50_000)
+    assert pages.main_text("<div>word " * 2_000, [1]) == "\n".join(["word"] * 2_000)
+    assert len(pages.tokens("<div>word " * 2_000)) == 2_001
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.keep_one, quality.judge, recompress.remove_repeats, packing.pack])
 def test_empty_documents(spark, operator):
