@@ -115,3 +115,27 @@ def replies_within(posts: DataFrame, receipts: DataFrame, seconds: int = 3600) -
     return p.join(ok, cond, "inner").select(
         p["tweetID"], p["tweetDate"], ok["sent_at"],
         seconds_between(ok["sent_at"], p["tweetDate"]).alias("delay_seconds"))
+
+
+def reply_effect(results: DataFrame, days: int = 7) -> DataFrame:
+    """How many authors post again within ``days``, and in what mood, by a post's own sentiment and reply status.
+
+    ``results`` has one row per post.  Posts younger than ``days`` at the latest one aren't counted, as their time isn't
+    over.  The next post is the earliest later one, at equal times that with the smallest id.  An author's posts are
+    ordered by hour and then within each, so a very active author's are spread over many tasks.
+    """
+    posts = results.filter(F.col("UserID").isNotNull()).withColumn("hour", F.floor(F.unix_micros("CreatedAT") / 3_600_000_000))
+    window = F.make_dt_interval(F.lit(days))
+    moments = posts.groupBy("UserID", "hour", "CreatedAT").agg(F.min(F.struct("TweetID", "Sentiment"))["Sentiment"].alias("mood"))
+    moment = F.struct("CreatedAT", "mood")
+    within = moments.withColumn("later", F.lead(moment).over(Window.partitionBy("UserID", "hour").orderBy("CreatedAT")))
+    hours = moments.groupBy("UserID", "hour").agg(F.min(moment).alias("opening"))
+    following = hours.select("UserID", "hour", F.lead("opening").over(Window.partitionBy("UserID").orderBy("hour")).alias("next_hour"))
+    after = within.join(following, ["UserID", "hour"]).select("UserID", "CreatedAT", F.coalesce("later", "next_hour").alias("next"))
+    counted = posts.filter(F.col("CreatedAT") <= posts.agg(F.max("CreatedAT") - window).scalar()).join(after, ["UserID", "CreatedAT"])
+    returned = F.coalesce(F.col("next.CreatedAT") <= F.col("CreatedAT") + window, F.lit(False))
+    found = counted.groupBy("Sentiment", "Replied").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(returned).alias("returned"),
+        *[F.count_if(returned & (F.col("next.mood") == mood)).alias(f"next_{mood}") for mood in ("positive", "negative", "neutral")])
+    return found.select("Sentiment", "Replied", "posts", "returned", (F.col("returned") / F.col("posts")).alias("returned_share"),
+                        "next_positive", "next_negative", "next_neutral")

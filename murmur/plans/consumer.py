@@ -101,6 +101,12 @@ def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("top") / 1e6).alias("max_latency"))
 
 
+def reply_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether authors post again within a week, and in what mood, after posts with and without a delivered reply."""
+    rows = respond_rows(spark, folder).select("UserID", "TweetID", "CreatedAT", "Sentiment", "Replied")
+    return replies.reply_effect(_stored(rows, "reply_effect"))
+
+
 def reply_within_hour_join(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and their successful replies sent within one hour."""
     decoded = msg.decode_messages(read_table(spark, folder, "messages"))
