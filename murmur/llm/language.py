@@ -35,6 +35,9 @@ ROUNDS = 4
 REMEMBERED_WORDS = 300_000
 BLOCK_CHARACTERS = 500_000
 
+# New words are cut into pieces in blocks of so many bytes, so that a long text needs little more memory than a short one.
+BLOCK_BYTES = 100_000
+
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -136,10 +139,14 @@ class LanguageModel:
         """Log-probabilities by language for words, remembered."""
         table = CodeTable(self.vocabulary.steps)
 
-        def score(found_words: list[bytes]) -> np.ndarray:
+        def score(found_words: list[bytes]) -> Iterator[np.ndarray]:
+            for some in blocks(found_words, BLOCK_BYTES):
+                yield from score_block(some)
+
+        def score_block(found_words: list[bytes]) -> list[np.ndarray]:
             cuts = find_cuts([b" " + w for w in found_words], table, self.vocabulary.whole)
             sums = log_sums(cuts.begin, cuts.end, self.log_chances[cuts.piece], cuts.first, ahead_and_behind(cuts)[0])
-            return np.add.reduceat(sums[cuts.last], cuts.word_parts, axis=0)
+            return list(np.add.reduceat(sums[cuts.last], cuts.word_parts, axis=0))
         return Remembered(score, REMEMBERED_WORDS)
 
 
