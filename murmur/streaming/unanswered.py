@@ -1,8 +1,9 @@
 """Live alert for posts that nobody answered in time, from the topic and the receipts as they stream in.
 
-Both streams are keyed by post id.  Spark keeps each open post's time and receipts as checkpointed state and
-wakes the post up once the watermark has passed its deadline: a post without a successful reply by then is
-reported, and its state goes.  Rows that come later than the horizon allows are dropped by Spark, so no post is
+Both streams are dealt to groups by post id.  Spark keeps the times and receipts of a group's open posts as checkpointed
+state and wakes the group up once the watermark has passed a deadline: a post without a successful reply by then is
+reported, and it leaves the state.  Waking a group costs far more than looking at one more post in it, so posts don't have a
+state each.  Rows that come later than the horizon allows are dropped by Spark, so no post is
 opened or reported twice, also after a stop and restart.
 
 The watermark follows the newest row.  When no more rows will come, a last tick on a third stream, the clock, moves
@@ -28,13 +29,16 @@ from murmur.sources.versioned import path_exists
 
 REPORT = "tweetID string, tweetDate timestamp, failed_attempts bigint"
 
-# What is remembered of a post: its first delivery's place and time, and its receipts.
-STATE = "partition int, offset bigint, posted bigint, receipts string"
+# By post id, as JSON: the first delivery's partition, offset and time, and each receipt with its time.
+STATE = "posts string"
+
+# What the state is built from.
+SEEN = ["tweetID", "partition", "offset", "micros", "receipt"]
 
 
 @dataclass
 class AlertConfig:
-    """Where the alert reads and writes, how long a reply may take, and how late rows may come."""
+    """Where the alert reads and writes, how long a reply may take, how late rows may come, and how many states hold the open posts."""
 
     topic_path: str
     receipts_path: str
@@ -43,6 +47,7 @@ class AlertConfig:
     checkpoint: str
     answer_minutes: int = 60
     horizon: str = "14 days"
+    groups: int = 4096  # a stopped alert goes on with the number it began with
     topic_format: str = "parquet"
     kafka_options: dict[str, str] | None = None
 
@@ -52,35 +57,43 @@ def events(messages: DataFrame, receipts: DataFrame) -> DataFrame:
     posts = decode_messages(messages).select("tweetID", F.col("tweetDate").alias("time"), "partition", "offset", F.lit(None).cast("string").alias("receipt"))
     sent = F.to_json(F.array(F.unix_micros("sent_at").cast("string"), F.col("ok").cast("string"), F.col("error_code").cast("string"),
                              F.col("batch_id").cast("string")), {"ignoreNullFields": "false"})
-    answers = receipts.filter("tweetID IS NOT NULL").select("tweetID", F.col("sent_at").alias("time"), F.lit(None).cast("int").alias("partition"),
-                                                            F.lit(None).cast("bigint").alias("offset"), sent.alias("receipt"))
+    answers = receipts.filter("tweetID IS NOT NULL").select("tweetID", F.col("sent_at").alias("time"), F.lit(-1).alias("partition"),
+                                                            F.lit(-1).cast("bigint").alias("offset"), sent.alias("receipt"))
     return posts.unionByName(answers)
 
 
-def unanswered(stream: DataFrame, answer_minutes: int) -> DataFrame:
+def unanswered(stream: DataFrame, answer_minutes: int, groups: int) -> DataFrame:
     """One row per post without a successful reply within the time, once its deadline has passed the watermark."""
     allowed = answer_minutes * 60_000_000
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        partition, offset, posted, known = state.get if state.exists else (None, None, None, "[]")
-        receipts = {tuple(r) for r in json.loads(known)}
-        if state.hasTimedOut:
-            state.remove()
-            within = [] if posted is None else [r for r in receipts if posted <= int(r[0]) <= posted + allowed]
-            if posted is not None and all(r[1] != "true" for r in within):
-                yield pd.DataFrame({"tweetID": [key[0]], "tweetDate": pd.to_datetime([posted], unit="us", utc=True), "failed_attempts": [len(within)]})
-            return
-        for batch in batches:
-            receipts |= {tuple(json.loads(r)) for r in batch.receipt.dropna()}
-            for p, o, time in batch[batch.receipt.isna()][["partition", "offset", "micros"]].itertuples(index=False):
-                if posted is None or (p, o) < (partition, offset):
-                    partition, offset, posted = int(p), int(o), int(time)
-        state.update((partition, offset, posted, json.dumps(sorted(receipts, key=str))))
+        posts = json.loads(state.get[0]) if state.exists else {}
+        for batch in () if state.hasTimedOut else batches:
+            for tweet, partition, offset, micros, receipt in zip(*(batch[c].tolist() for c in SEEN), strict=True):
+                post = posts.setdefault(tweet, [None, None, None, {}])
+                if receipt is not None:
+                    post[3][receipt] = micros
+                elif post[2] is None or (partition, offset) < (post[0], post[1]):
+                    post[:3] = partition, offset, micros
         # Receipts that came before their post wait until no such post can come any more.
-        end = max(int(r[0]) for r in receipts) if posted is None else posted + allowed
-        state.setTimeoutTimestamp(max(end // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        ends = {tweet: (max(sent.values()) if posted is None else posted + allowed) // 1000 + 1 for tweet, (_, _, posted, sent) in posts.items()}
+        now, found = state.getCurrentWatermarkMs(), []
+        for tweet in [t for t, end in ends.items() if end < now]:
+            _, _, posted, sent = posts.pop(tweet)
+            within = [] if posted is None else [json.loads(r)[1] for r, at in sent.items() if posted <= at <= posted + allowed]
+            if posted is not None and "true" not in within:
+                found.append((tweet, posted, len(within)))
+        if posts:
+            state.update((json.dumps(posts),))
+            state.setTimeoutTimestamp(max(min(ends[t] for t in posts), now + 1))
+        elif state.exists:
+            state.remove()
+        if found:
+            report = pd.DataFrame(found, columns=["tweetID", "tweetDate", "failed_attempts"])
+            yield report.assign(tweetDate=pd.to_datetime(report["tweetDate"], unit="us", utc=True))
 
-    return stream.withColumn("micros", F.unix_micros("time")).groupBy("tweetID").applyInPandasWithState(
+    dealt = stream.withColumn("micros", F.unix_micros("time")).withColumn("group", F.pmod(F.xxhash64("tweetID"), F.lit(groups)))
+    return dealt.groupBy("group").applyInPandasWithState(
         follow, REPORT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -102,7 +115,7 @@ def start_alert(spark: SparkSession, cfg: AlertConfig, available_now: bool = Tru
     clock = spark.readStream.schema("time timestamp").parquet(cfg.clock_path)
     timed = events(messages, receipts).unionByName(clock, allowMissingColumns=True).withWatermark("time", cfg.horizon)
     # Ticks have done their work here.  The condition names the time too, so that Spark doesn't drop them before the watermark.
-    found = unanswered(timed.filter("tweetID IS NOT NULL OR time IS NULL"), cfg.answer_minutes)
+    found = unanswered(timed.filter("tweetID IS NOT NULL OR time IS NULL"), cfg.answer_minutes, cfg.groups)
     writer = found.writeStream.format("parquet").outputMode("append").option("path", cfg.report_path).option("checkpointLocation", cfg.checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 

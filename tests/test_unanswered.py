@@ -52,3 +52,16 @@ def test_posts_are_reported_once_while_the_streams_run(spark):
     close_alert(spark, cfg)
     assert 0 < reported[-1] < len(want)
     assert spark_rows(read_report(spark, cfg)) == want
+
+
+def test_open_posts_share_a_bounded_number_of_states(spark):
+    folder = sf_folder("odd")
+    root = tempfile.mkdtemp(prefix="murmur-alert-")
+    cfg = AlertConfig(folder + "/messages.parquet", folder + "/receipts.parquet", root + "/report", root + "/clock", root + "/cp", horizon="9000 days", groups=4)
+    query = start_alert(spark, cfg)
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= 4
+    close_alert(spark, cfg)
+    want = list(plain(read_table(spark, folder, "messages"), read_table(spark, folder, "receipts")))
+    assert len(want) > 4 and spark_rows(read_report(spark, cfg)) == spark_rows(spark.createDataFrame(want, "a string, b timestamp, c long"))
