@@ -4,8 +4,10 @@ Posts link when the Jaccard similarity of their sets of five-word shingles is 0.
 the connected components of the links.  Posts with one set count as one node.
 
 No link is missed: with every set in one common order, rare shingles first, two sets that similar share a
-shingle among the first fifth of each, so nodes meet on those shingles only and are then compared in full.
-A shingle shared by many nodes is cut into parts that meet two at a time in separate tasks, and
+shingle among the first fifth of each, so only nodes that share one of those can link.  What such a node shares with
+none of the others, a link or a code of its own for instance, adds to its size but never to what two nodes have in
+common.  Nodes that are equal but for that form a class: they are equally similar to any other node, so one of them is compared for
+all.  A shingle shared by many classes is cut into parts that meet two at a time in separate tasks, and
 each returns a spanning set of links, never all pairs.
 """
 
@@ -30,10 +32,13 @@ COUNT_BUCKETS = 1 << 18
 def shingles(text: Column) -> Column:
     """Hashes of a text's runs of SHINGLE words; a shorter text is one shingle, one without words has none."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    # The words are joined and cut with one pattern, so they are found once per post.
-    runs = F.regexp_extract_all(F.array_join(words, " "), F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{SHINGLE - 1}}}[^ ]+))"), 1)
-    whole = F.filter(F.array(F.array_join(words, " ")), lambda w: w != "")
-    return F.transform(F.when(F.size(runs) > 0, runs).otherwise(whole), lambda s: F.xxhash64(s))
+
+    def runs(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(w) - SHINGLE)
+        return F.when(F.size(w) >= SHINGLE, F.transform(starts, lambda i: F.xxhash64(*[w[i + k] for k in range(SHINGLE)]))).when(
+            F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " ")))).otherwise(F.array().cast("array<long>"))
+    # A function's argument is computed once, so the words are found once per post.
+    return F.transform(F.array(words), runs)[0]
 
 
 def rare_shingles(sets: DataFrame, min_similarity: float) -> Column:
@@ -52,11 +57,14 @@ def rare_shingles(sets: DataFrame, min_similarity: float) -> Column:
     return rarest("set")
 
 
-def spanning_links(sets: list[np.ndarray], min_similarity: float) -> list[tuple[int, int]]:
-    """Links that connect exactly what all pairs of similar sets would connect."""
-    sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
+def spanning_links(sets: list[np.ndarray], sizes: np.ndarray, min_similarity: float) -> list[tuple[int, int]]:
+    """Links that connect exactly what all pairs of similar sets would connect.
+
+    A set may leave out what it shares with no other; ``sizes`` count that too.
+    """
+    held_sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(held_sizes)
+    starts = ends - held_sizes
     values, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     left, found = np.ones(len(sets), bool), []
     for first in range(len(sets)):
@@ -74,26 +82,54 @@ def spanning_links(sets: list[np.ndarray], min_similarity: float) -> list[tuple[
     return found
 
 
+def alike_classes(nodes: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Classes of nodes that differ only in shingles of their own, and the members of each.
+
+    Classes are (class, key, set, size, alike): their smallest key, the shingles that they share with other nodes, rare ones
+    first, the size of each member's whole set, and whether members are similar to each other.  Members are (key, class).
+    Nodes that can't be similar to any other are left out.
+    """
+    keyed = nodes.select("key", F.explode(rare_shingles(nodes, min_similarity)).alias("shingle")).checkpoint()
+    shared = keyed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    met = keyed.join(shared, "shingle").select("key").distinct()
+    # Most shingles are in one set only, so the sets follow later.
+    held = nodes.join(met, "key").select("key", F.size("set").alias("size"), F.explode("set").alias("shingle")).checkpoint()
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = held.join(common, "shingle").groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    members = ranked.select("key", "size", F.col("ranked.shingle").alias("set")).withColumn("class", F.xxhash64("size", "set")).checkpoint()
+    classes = members.groupBy("class").agg(F.min("key").alias("key"), F.first("set").alias("set"), F.first("size").alias("size"))
+    alike = F.size("set") / (2 * F.col("size") - F.size("set")) >= min_similarity
+    return classes.withColumn("alike", alike).checkpoint(), members.select("key", "class")
+
+
 def near_links(nodes: DataFrame, min_similarity: float, part_rows: int) -> DataFrame:
     """(src, dst) links among distinct shingle sets in column ``set``, named by column ``key``."""
-    keyed = nodes.select("key", F.explode(rare_shingles(nodes, min_similarity)).alias("shingle"))
+    classes, members = alike_classes(nodes, min_similarity)
+    # What the members hold alone would come first among their rare shingles.
+    first = F.size("set") - F.ceil(min_similarity * F.col("size") - 1e-9).cast("int") + 1
+    keyed = classes.select("class", F.explode(F.slice("set", F.lit(1), F.greatest(first, F.lit(0)))).alias("shingle"))
     shared = keyed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    # Most shingles are in one set only, so the sets follow later.
-    met = keyed.join(shared, "shingle").join(nodes, "key").withColumn("parts", F.ceil(F.col("n") / part_rows)).withColumn(
-        "part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    met = keyed.join(shared, "shingle").join(classes, "class").withColumn("parts", F.ceil(F.col("n") / part_rows)).withColumn(
+        "part", F.pmod(F.xxhash64("class"), F.col("parts")))
     paired = met.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")).select(
-        "key", "set", "parts", F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+        "class", "set", "size", "parts", F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
     # Small blocks go to a function call together, large ones each by itself.
-    calls = nodes.count() // part_rows + 1
+    calls = classes.count() // part_rows + 1
     dealt = paired.withColumn("call", F.when(F.col("parts") > 1, F.col("block")).otherwise(F.pmod("block", F.lit(calls)))).drop("parts")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, sets, pairs = rows["key"].to_numpy(), rows["set"].to_numpy(), []
+        names, sets, sizes, pairs = rows["class"].to_numpy(), rows["set"].to_numpy(), rows["size"].to_numpy(), []
         for at in rows.groupby("block").indices.values():
-            pairs += [(keys[at[a]], keys[at[b]]) for a, b in spanning_links([sets[i] for i in at], min_similarity)]
-        return pd.DataFrame(pairs, columns=["src", "dst"], dtype="int64")
-
-    return dealt.groupBy("call").applyInPandas(link, "src long, dst long").distinct()
+            pairs += [(names[at[a]], names[at[b]]) for a, b in spanning_links([sets[i] for i in at], sizes[at], min_similarity)]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+    found = dealt.groupBy("call").applyInPandas(link, "a long, b long").distinct().checkpoint()
+    keys = classes.select("class", "key")
+    between = found.join(keys.toDF("a", "src"), "a").join(keys.toDF("b", "dst"), "b").select("src", "dst")
+    # All members are similar to each member of a linked class, so they are connected even if not similar to each other.
+    linked = found.select("a").union(found.select("b")).union(classes.filter("alike").select("class")).distinct().toDF("class")
+    within = members.join(linked.join(keys.toDF("class", "src"), "class"), "class").select("src", F.col("key").alias("dst")).filter("src != dst")
+    return between.union(within)
 
 
 def group_near_duplicates(posts: DataFrame, id_col: str = "id_str", text_col: str = "text",

@@ -242,3 +242,17 @@ def test_model_beats_baseline_and_is_stable(spark):
     b = sorted(advanced.sentiment_model_apply(spark, folder).collect())
     assert a == b and {r.sentiment for r in a} <= {"positive", "negative", "neutral"}
     assert len(a) > 0
+
+
+def test_near_copies_with_codes_of_their_own_are_compared_as_one(spark):
+    offer = " ".join(f"offer{i}" for i in range(30))
+    extra = " ".join(f"extra{i}" for i in range(14))
+    rows = [(f"a{i:03d}", f"{offer} code{i}") for i in range(300)]
+    # Two posts that are only similar through a third one, and two without such a third.
+    rows += [("b0", extra), ("b1", f"{extra} one two"), ("b2", f"{extra} three four")]
+    rows += [("c1", f"{extra[::-1]} one two"), ("c2", f"{extra[::-1]} three four")]
+    posts = spark.createDataFrame(rows, "id_str string, text string")
+    sets = posts.select(F.xxhash64("text").alias("key"), F.array_distinct(neardup.shingles(F.col("text"))).alias("set"))
+    assert neardup.alike_classes(sets, 0.8)[0].count() <= 4
+    found = {r.id_str: (r.group_id, r.group_size) for r in neardup.group_near_duplicates(posts).collect()}
+    assert found == {**{f"a{i:03d}": ("a000", 300) for i in range(300)}, **{f"b{i}": ("b0", 3) for i in range(3)}}
