@@ -33,6 +33,12 @@ def latest_profiles(posts: DataFrame) -> DataFrame:
                       F.col("p.last_poll_seq").alias("last_poll_seq"), "posts")
 
 
+def latest_names(posts: DataFrame) -> DataFrame:
+    """(user_id, screen_name) as in :func:`latest_profiles`, without moving and sorting the other fields."""
+    flat = posts.select(F.col("user.id_str").alias("user_id"), F.col("user.screen_name").alias("screen_name"), "id_str", "poll_seq", "created_at")
+    return flat.groupBy("user_id").agg(F.max_by("screen_name", _order_key(flat)).alias("screen_name"))
+
+
 def profile_history(posts: DataFrame) -> DataFrame:
     """Versioned (SCD type 2) history of name, location and verified flag.
 

@@ -24,10 +24,17 @@ def resolvable_names(profiles: DataFrame) -> DataFrame:
             .filter(F.col("_n") == 1).select("name", "dst"))
 
 
+def mentioning(posts: DataFrame) -> DataFrame:
+    """(id_str, poll_seq, src, names): each row's author and the accounts that it mentions, far smaller than its text."""
+    return posts.select("id_str", "poll_seq", F.col("user.id_str").alias("src"), mentions(F.col("text")).alias("names"))
+
+
 def mention_edges(first: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(src, dst, weight): distinct posts by src mentioning dst, src != dst."""
-    m = first.select("id_str", F.col("user.id_str").alias("src"),
-                     F.explode(mentions(F.col("text"))).alias("name"))
+    """(src, dst, weight): distinct posts by src mentioning dst, src != dst.
+
+    ``first`` has one row per post as :func:`mentioning` gives them.
+    """
+    m = first.select("id_str", "src", F.explode("names").alias("name"))
     # Posts per (author, mentioned name) first, so a name mentioned by many
     # posts reaches the name join as one row per author, not one per post.
     per_pair = m.groupBy("src", "name").agg(F.countDistinct("id_str").alias("weight"))

@@ -49,8 +49,8 @@ def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     posts = read_table(spark, folder, "posts")
-    first = feed.first_sighting(posts)
-    return graph.mention_edges(first, authors.latest_profiles(posts)).checkpoint(eager=True)
+    first = feed.first_sighting(graph.mentioning(posts))
+    return graph.mention_edges(first, authors.latest_names(posts)).checkpoint(eager=True)
 
 
 def mention_influence_rank(spark: SparkSession, folder: str) -> DataFrame:

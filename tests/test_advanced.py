@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators import graph, neardup, sampling, sketches
+from murmur.operators import authors, graph, neardup, sampling, sketches
 from murmur.operators.authors import latest_profiles
 from murmur.plans import advanced
 from murmur.sources.tables import read_table
@@ -256,3 +256,9 @@ def test_near_copies_with_codes_of_their_own_are_compared_as_one(spark):
     assert neardup.alike_classes(sets, 0.8)[0].count() <= 4
     found = {r.id_str: (r.group_id, r.group_size) for r in neardup.group_near_duplicates(posts).collect()}
     assert found == {**{f"a{i:03d}": ("a000", 300) for i in range(300)}, **{f"b{i}": ("b0", 3) for i in range(3)}}
+
+
+def test_mention_graph_moves_names_instead_of_texts_and_profiles(spark):
+    posts = read_table(spark, sf_folder("odd"), "posts")
+    assert spark_rows(authors.latest_names(posts)) == spark_rows(latest_profiles(posts).select("user_id", "screen_name"))
+    assert graph.mentioning(posts).columns == ["id_str", "poll_seq", "src", "names"]
