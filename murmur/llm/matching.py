@@ -47,13 +47,13 @@ BRANCH_ROWS = 200_000
 def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
     """For each byte of the texts and each text's end: the ``order`` bytes before it and itself, in one number."""
     edge = bytes([END]) * order
-    chars = np.frombuffer(b"".join(edge + t + edge[:1] for t in texts), np.uint8).astype(_U)
-    code = np.zeros(len(chars), _U)
-    for back in range(order + 1):
-        code[back:] |= chars[:len(chars) - back] << _U(8 * back)
-    keep = np.ones(len(chars), bool)
-    starts = np.cumsum([0] + [len(t) + order + 1 for t in texts[:-1]])
-    keep[(starts[:, None] + np.arange(order)).ravel()] = False
+    chars = b"".join([bytes(7 - order), *(edge + t + edge[:1] for t in texts)])
+    # The eight bytes that end at each place are read as one number, of which the last ``order`` + 1 bytes count.
+    code = np.ndarray(len(chars) - 7, ">u8", chars, strides=(1,)).astype(_U)
+    code &= _U(256 ** (order + 1) - 1)
+    keep = np.ones(len(code), bool)
+    starts = np.cumsum([len(t) + order + 1 for t in texts[:-1]], dtype=np.int64)
+    keep[(starts[:, None] - np.arange(1, order + 1)).ravel()] = False
     return code[keep]
 
 
@@ -61,16 +61,47 @@ def lower(text: str | None) -> bytes:
     return text.encode().lower() if text else b""
 
 
-def tokens(text: bytes) -> np.ndarray:
-    """Names of a text's words and of its end, which is named like an empty word.
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the words of all texts and of each text's end, which is named like an empty word, and how many each text has.
 
     Names have the highest bit set, which the numbers of :func:`grams` never have.
     """
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in [*text.split(), b""]], _U) | _U(1 << 63)
+    named = [b"".join(map(xxhash.xxh3_64_digest, [*t.split(), b""])) for t in texts]
+    return np.frombuffer(b"".join(named), _U) | _U(1 << 63), np.array([len(n) // 8 for n in named], np.int64)
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The different codes, ascending.  Sorting them takes far less time and memory than the hash set of ``np.unique``."""
+    codes = np.sort(codes)
+    return codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes
 
 
 def codes_of(texts: list[bytes]) -> np.ndarray:
-    return np.concatenate([grams(texts), *map(tokens, texts)])
+    return np.concatenate([grams(texts), tokens(texts)[0]])
+
+
+def add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One list of different codes and their counts from several."""
+    codes, at = np.unique(np.concatenate([c for c, _ in counted]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([n for _, n in counted]), len(codes)).astype(np.int64)
+
+
+def counted_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Codes of column text and how often each occurs where column learn holds, added up over several blocks of texts."""
+    counted = []
+    for batch in batches:
+        for learn, rows in batch.groupby("learn"):
+            for block in blocks(rows["text"]):
+                codes, times = np.unique(codes_of([lower(t) for t in block]), return_counts=True)
+                counted.append((codes, times * learn))
+                if sum(len(c) for c, _ in counted) > 3_000_000:
+                    counted = [add_up(counted)]
+                    if len(counted[0][0]) > 2_000_000:
+                        codes, times = counted.pop()
+                        yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
+    if counted:
+        codes, times = add_up(counted)
+        yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
 
 
 def tally(texts: DataFrame) -> DataFrame:
@@ -78,20 +109,7 @@ def tally(texts: DataFrame) -> DataFrame:
 
     Codes that only other texts hold have n = 0.  Each task adds up its own first.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, times = np.zeros(0, _U), np.zeros(0, np.int64)
-        for batch in batches:
-            for learn, rows in batch.groupby("learn"):
-                for block in blocks(rows["text"], 8_000_000):
-                    found, n = np.unique(codes_of([lower(t) for t in block]), return_counts=True)
-                    merged, at = np.unique(np.concatenate([codes, found]), return_inverse=True)
-                    codes, times = merged, np.bincount(at, np.concatenate([times, n * learn]), len(merged)).astype(np.int64)
-                    if len(codes) > 2_000_000:
-                        yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
-                        codes, times = codes[:0], times[:0]
-        yield pd.DataFrame({"code": codes.view(np.int64), "n": times})
-
-    return texts.mapInPandas(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInPandas(counted_codes, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -207,21 +225,25 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", smoothin
                         F.col(text_col).alias("_text"), *kept)
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        codes = np.unique(np.concatenate([np.unique(codes_of([lower(t) for t in block])) for block in blocks(rows["_text"])]))
+        codes = np.zeros(0, _U)
+        for block in blocks(rows["_text"]):
+            codes = distinct(np.concatenate([codes, codes_of([lower(t) for t in block])]))
         return pd.DataFrame({"block": rows["_block"].iloc[0], "code": codes.view(np.int64)})
 
     def answer(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         codes, found = told["codes"].iloc[0].view(_U), []
         order = np.argsort(codes)
         table, known = CodeTable(codes[order]), told["known"].iloc[0][order]
-        for block in blocks(rows["_text"]):
+        for block in blocks(rows["_text"], 500_000):
             texts = [lower(t) for t in block]
             starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
             scores = np.add.reduceat(known[table.find(grams(texts))], starts)
-            for text, score in zip(texts, scores, strict=True):
-                seen = known[table.find(tokens(text))]
-                found.append((float(score), len(seen), int((seen > 0).sum()), everything,
-                              float(np.log10(seen + smoothing).sum() - len(seen) * base)))
+            names, sizes = tokens(texts)
+            seen = known[table.find(names)]
+            logs, ends = np.log10(seen + smoothing), np.cumsum(sizes)
+            n_known = np.add.reduceat((seen > 0).astype(np.int64), ends - sizes)
+            for score, size, end, n in zip(scores.tolist(), sizes.tolist(), ends.tolist(), n_known.tolist(), strict=True):
+                found.append((score, size, n, everything, float(logs[end - size:end].sum() - size * base)))
         return pd.concat([rows[kept], pd.DataFrame(found, columns=added, index=rows.index)], axis=1)
 
     # Both passes take the same columns, so that the texts are dealt to blocks once.

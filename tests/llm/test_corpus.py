@@ -7,9 +7,11 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +148,17 @@ def test_word_baseline(spark):
     assert (got[2].n_tokens, got[2].n_known, got[2].train_tokens, got[3].n_tokens) == (3, 2, 5, 1)
 
 
+def test_counting_contexts_takes_little_memory():
+    # Made-up texts of 8 million characters in all, in one batch.
+    texts = pd.DataFrame({"text": ["river stone cloud " * 11_000] * 40, "learn": [True] * 40})
+    tracemalloc.start()
+    counts = pd.concat(matching.counted_codes(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts["n"].sum() == 40 * (11_000 * (18 + 3) + 2) and counts["code"].is_unique
+    assert peak < 150_000_000
+
+
 def test_word_chances_sum_all_segmentations(spark, tmp_path):
     pieces = {b" the", b"the", b"he", b" t", b"abcdefghijklmnop", b"mnop", b"op the", "\u0436\u0438".encode(), "\u0438\u0437\u043d\u044c".encode(), b"aa", b"aaaa"}
     (tmp_path / "pieces").write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate(pieces)))
