@@ -129,11 +129,14 @@ class IdStore:
         stored = self.spark.read.schema(IDS).parquet(*paths).select(F.col("id_str").alias("_stored_id"))
         return rows.join(stored, rows[key] == stored["_stored_id"], "left_anti")
 
-    def add(self, ids: DataFrame, batch: int, level: int = 0) -> None:
-        """Store a batch's ids (column ``id_str``); adding a batch again replaces its run."""
+    def add(self, ids: DataFrame, batch: int, level: int = 0, count: int | None = None) -> None:
+        """Store a batch's ids (column ``id_str``); adding a batch again replaces its run.
+
+        ``count`` is the number of ids that aren't null, if the caller knows it.
+        """
         runs = self.runs()
         others = self._merge([r for r in runs if not r.first == r.last == batch], batch)
-        run = self._write(ids.select("id_str").filter("id_str IS NOT NULL"), batch, batch, level)
+        run = self._write(ids.select("id_str").filter("id_str IS NOT NULL"), batch, batch, level, count)
         note = self._note()
         self._publish(note | {"runs": others + run, "next": max(note["next"], batch + 1)})
 

@@ -14,6 +14,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.operators import feed
@@ -22,6 +23,9 @@ from murmur.sources.idstore import SEED_BATCH, SEED_LEVEL, IdStore
 from murmur.sources.tables import read_posts
 from murmur.sources.topic import stream_path, write_topic
 
+# A batch is published in files of about this size, each by one task, however many tasks found its posts.
+MESSAGES_PER_FILE = 10_000
+
 
 @dataclass
 class IngestConfig:
@@ -53,8 +57,10 @@ def ingest_batch(batch: DataFrame, number: int, ledger: IdStore, cfg: IngestConf
     # Published and recorded from the same rows, whatever the topic is stored in.
     records = ledger.unknown(found, "tweetID", number).persist()
     try:
-        write_topic(encode_records(records), cfg.topic, cfg.topic_path, number, cfg.topic_format, cfg.kafka_options)
-        ledger.add(records.selectExpr("tweetID AS id_str"), number)
+        rows, ids = records.agg(F.count(F.lit(1)), F.count("tweetID")).first()
+        messages = encode_records(records.coalesce(rows // MESSAGES_PER_FILE + 1))
+        write_topic(messages, cfg.topic, cfg.topic_path, number, cfg.topic_format, cfg.kafka_options)
+        ledger.add(records.selectExpr("tweetID AS id_str"), number, count=ids)
     finally:
         records.unpersist()
         found.unpersist()
@@ -68,7 +74,9 @@ def start_ingest(spark: SparkSession, cfg: IngestConfig, seed_ledger: DataFrame
     """
     ledger = IdStore(spark, cfg.ledger_root)
     if seed_ledger is not None and all(r.first != SEED_BATCH for r in ledger.runs()):
-        ledger.add(seed_ledger, SEED_BATCH, SEED_LEVEL)
+        seed = seed_ledger.persist()  # counted, then written
+        ledger.add(seed, SEED_BATCH, SEED_LEVEL)
+        seed.unpersist()
     base = ledger.first_number(cfg.checkpoint)
     stream = read_posts(spark, stream_path(cfg.posts_path), streaming=True, fmt=cfg.posts_format,
                         max_files_per_trigger=cfg.max_files_per_trigger)

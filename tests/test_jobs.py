@@ -40,6 +40,11 @@ def test_ingest_equals_batch_records(spark):
     assert_same_rows(got, duck_for(folder), producer.NEW_RECORDS_SQL)
 
 
+def test_small_batch_is_published_as_one_file(spark, tmp_path):
+    jobs.run_ingest(spark, sf_folder("sf0.01"), str(tmp_path))
+    assert len(list((tmp_path / "topic").rglob("*.parquet"))) == 1
+
+
 def test_limit_intake_equals_ingest(spark):
     folder = sf_folder("odd")
     assert spark_rows(jobs.limit_intake(spark, folder)) == spark_rows(jobs.ingest_mentions(spark, folder))
