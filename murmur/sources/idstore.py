@@ -1,8 +1,9 @@
 """A growing set of handled ids that a batch can ask without reading all of it.
 
-Each batch adds one run of ids.  A run deals its ids to hash buckets of bounded size and keeps a Bloom
-filter for each, so a lookup first reads the filters of the buckets that its own ids fall into, and then only
-those buckets that may hold one of them.  A run of a single bucket is small and read without a filter.  When a level has ``FANOUT`` runs, they are merged to one of the next level:
+Each batch adds one run of ids.  A run deals its ids to hash buckets of bounded size, each with a Bloom
+filter, so a lookup first reads the filters of the buckets that its own ids fall into, and then only
+those buckets that may hold one of them.  A bucket that so many of its ids fall into that some would pass the filter
+anyway is read right away.  A run's filters are made when a lookup first needs them.  A run of a single bucket is small and read without a filter.  When a level has ``FANOUT`` runs, they are merged to one of the next level:
 the number of runs grows with the logarithm of the number of batches, and each id is rewritten as often.
 
 A small note names the runs that count.  It is replaced atomically and last, so a stop never leaves part of a
@@ -12,13 +13,14 @@ run visible.  Replaced runs and notes are removed only by the process that wrote
 from __future__ import annotations
 
 import json
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.sources.versioned import new_version_path, read_note, remove, write_note
+from murmur.sources.versioned import new_version_path, path_exists, read_note, remove, write_note
 
 IDS_PER_BUCKET = 100_000
 FANOUT = 8
@@ -27,6 +29,9 @@ FANOUT = 8
 BLOCKS = 32
 BLOCK_BITS = 32_768
 
+# A full bucket's filter lets at least one in a hundred unknown ids pass, so of this many some practically always do.
+SURE_TO_PASS = 1_000
+
 # Ids known before the first batch form a run of their own that small runs are never merged into.
 SEED_BATCH, SEED_LEVEL = -1, 99
 
@@ -107,11 +112,17 @@ class IdStore:
             return small
         # Bucket numbers are powers of two, so the finest one gives all others.
         finest = max(r.buckets for r in runs)
-        touched = [r[0] for r in ids.select(_bucket(F.col("id_str"), finest)).distinct().collect()]
-        if not touched:
-            return small
-        parts = sorted({(r.path, b % r.buckets) for r in runs for b in touched})
-        filters = self.spark.read.schema(FILTERS).parquet(*[f"{path}/filters/bucket={b}" for path, b in parts])
+        fallen = Counter()
+        for bucket, count in ids.groupBy(_bucket(F.col("id_str"), finest)).count().collect():
+            fallen.update({(r.path, bucket % r.buckets): count for r in runs})
+        sure = small + [f"{path}/ids/bucket={b}" for (path, b), count in sorted(fallen.items()) if count >= SURE_TO_PASS]
+        asked = sorted(part for part, count in fallen.items() if count < SURE_TO_PASS)
+        if not asked:
+            return sure
+        for path in {path for path, _ in asked}:
+            if not path_exists(self.spark, f"{path}/filters/_SUCCESS"):
+                self._write_filters(path)
+        filters = self.spark.read.schema(FILTERS).parquet(*[f"{path}/filters/bucket={b}" for path, b in asked])
         places = ids.select(_block(F.col("id_str")).alias("block"), _positions(F.col("id_str")).alias("at"), F.explode(F.array(*[
             F.struct(F.lit(r.path).alias("path"), _bucket(F.col("id_str"), r.buckets).alias("part")) for r in runs])).alias("of"))
         places = places.select("block", "at", "of.path", "of.part")
@@ -119,7 +130,7 @@ class IdStore:
         for i in range(1, 4):
             all_set &= _is_set(F.col("bits"), F.col("at")[i])
         held = places.join(filters, ["path", "part", "block"]).filter(all_set).select("path", "part").distinct()
-        return small + [f"{r.path}/ids/bucket={r.part}" for r in held.collect()]
+        return sure + [f"{r.path}/ids/bucket={r.part}" for r in held.collect()]
 
     def unknown(self, rows: DataFrame, key: str, before_batch: int | None = None) -> DataFrame:
         """The rows whose key isn't stored, or wasn't before a batch; null keys are never stored."""
@@ -165,16 +176,15 @@ class IdStore:
         dealt = ids.select("id_str", _bucket(F.col("id_str"), buckets).alias("bucket"))
         dealt.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/ids")
         self.made.append(path)
-        if buckets > 1:
-            self._write_filters(path)
         return [Run(path, first, last, level, buckets, count)]
 
     def _write_filters(self, path: str) -> None:
+        """Make a run's filters; what a stopped attempt has left says the same and does no harm."""
         bits = self.spark.read.schema(T.StructType([*IDS.fields, T.StructField("bucket", T.IntegerType())])).parquet(f"{path}/ids").select(
             "bucket", _block(F.col("id_str")).alias("block"), F.explode(_positions(F.col("id_str"))).alias("at")).groupBy("bucket", "block").agg(
             F.bitmap_construct_agg("at").alias("bits"))
-        bits.select(F.lit(path).alias("path"), F.col("bucket").alias("part"), "block", "bits", "bucket").repartition("bucket").write.partitionBy(
-            "bucket").parquet(f"{path}/filters")
+        bits.select(F.lit(path).alias("path"), F.col("bucket").alias("part"), "block", "bits", "bucket").repartition("bucket").write.mode(
+            "append").partitionBy("bucket").parquet(f"{path}/filters")
 
     def _publish(self, content: dict) -> None:
         note = write_note(self.spark, f"{self.root}/notes", json.dumps(content))

@@ -65,6 +65,22 @@ def test_lookups_read_few_buckets(spark, store):
     assert unknown(store, [*strangers, "17", None]) == {*strangers, None}
 
 
+def test_filters_are_made_only_for_lookups_that_they_can_narrow(spark, store, monkeypatch):
+    monkeypatch.setattr(idstore, "SURE_TO_PASS", 20)
+    store.add(ids(spark, [str(i) for i in range(1000)]), 0)
+    run = store.runs()[0]
+    many = [None, "7", "7", *[f"x{i}" for i in range(50 * run.buckets)]]
+    assert len(store.held_buckets(ids(spark, many))) == run.buckets > 1
+    assert unknown(store, many) == {*many} - {"7"}
+    assert not os.path.exists(f"{run.path}/filters")
+    assert unknown(store, ["7", "x7", None]) == {"x7", None}
+    assert os.path.exists(f"{run.path}/filters/_SUCCESS")
+    # Filters that a stop left unfinished are made again.
+    os.remove(f"{run.path}/filters/_SUCCESS")
+    assert store.held_buckets(ids(spark, ["7"])) == store.held_buckets(ids(spark, ["7", "7"]))
+    assert unknown(store, ["7", "x7"]) == {"x7"}
+
+
 def test_streams_never_share_batch_numbers(spark, store):
     assert store.first_number("checkpoint-a") == 0
     store.add(ids(spark, ["a"]), 0)
