@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,12 @@ REPORT = "tweetID string, tweetDate timestamp, failed_attempts bigint"
 # By post id, as JSON: the first delivery's partition, offset and time, and each receipt with its time.
 STATE = "posts string"
 
-# What the state is built from.
-SEEN = ["tweetID", "partition", "offset", "micros", "receipt"]
+# What the state is built from.  It reaches Python as one column, as every column is converted anew for each group,
+# which costs far more than a few more rows.
+SEEN = ["tweetID", "receipt", "partition", "offset", "micros"]
+
+# What a group reports; the time becomes a timestamp outside of Python.
+FOUND = "tweetID string, micros bigint, failed_attempts bigint"
 
 
 @dataclass
@@ -69,7 +74,9 @@ def unanswered(stream: DataFrame, answer_minutes: int, groups: int) -> DataFrame
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         posts = json.loads(state.get[0]) if state.exists else {}
         for batch in () if state.hasTimedOut else batches:
-            for tweet, partition, offset, micros, receipt in zip(*(batch[c].tolist() for c in SEEN), strict=True):
+            for tweet, receipt, *numbers in map(itemgetter(*SEEN), batch["seen"]):
+                # An unknown number is neither before nor after any other.
+                partition, offset, micros = (float("nan") if n is None else n for n in numbers)
                 post = posts.setdefault(tweet, [None, None, None, {}])
                 if receipt is not None:
                     post[3][receipt] = micros
@@ -89,12 +96,12 @@ def unanswered(stream: DataFrame, answer_minutes: int, groups: int) -> DataFrame
         elif state.exists:
             state.remove()
         if found:
-            report = pd.DataFrame(found, columns=["tweetID", "tweetDate", "failed_attempts"])
-            yield report.assign(tweetDate=pd.to_datetime(report["tweetDate"], unit="us", utc=True))
+            yield pd.DataFrame(found, columns=["tweetID", "micros", "failed_attempts"])
 
-    dealt = stream.withColumn("micros", F.unix_micros("time")).withColumn("group", F.pmod(F.xxhash64("tweetID"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandasWithState(
-        follow, REPORT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    dealt = stream.withColumn("micros", F.unix_micros("time")).select(
+        "time", F.pmod(F.xxhash64("tweetID"), F.lit(groups)).alias("group"), F.struct(*SEEN).alias("seen"))
+    reported = dealt.groupBy("group").applyInPandasWithState(follow, FOUND, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return reported.select("tweetID", F.timestamp_micros("micros").alias("tweetDate"), "failed_attempts")
 
 
 def tick(spark: SparkSession, cfg: AlertConfig, time: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from murmur.operators.messages import decode_messages
 from murmur.plans import consumer, streams
 from murmur.sources.tables import read_table
-from murmur.streaming.unanswered import AlertConfig, close_alert, read_report, start_alert
+from murmur.streaming.unanswered import AlertConfig, close_alert, read_report, start_alert, unanswered
 from tests.conftest import sf_folder, spark_rows
 
 
@@ -54,6 +54,31 @@ def test_posts_are_reported_once_while_the_streams_run(spark):
     assert spark_rows(read_report(spark, cfg)) == want
 
 
+def test_unknown_times_and_repeated_rows_change_no_report(spark):
+    folder = sf_folder("odd")
+    messages, receipts = read_table(spark, folder, "messages"), read_table(spark, folder, "receipts")
+    want = list(plain(messages, receipts))
+    root = tempfile.mkdtemp(prefix="murmur-alert-")
+    cfg = AlertConfig(root + "/topic", root + "/receipts", root + "/report", root + "/clock", root + "/cp", groups=16)
+    messages.union(messages).write.parquet(cfg.topic_path)
+    # Made up for the test: receipts without a time for posts of the topic, and one without a post.
+    timeless = decode_messages(messages).select("tweetID", F.lit(True), F.lit(None), F.lit(None), F.lit(7)).limit(5)
+    nobody = receipts.limit(1).withColumn("tweetID", F.lit(None).cast("string"))
+    receipts.union(receipts).union(timeless).union(nobody).write.parquet(cfg.receipts_path)
+    start_alert(spark, cfg).awaitTermination()
+    close_alert(spark, cfg)
+    assert want and spark_rows(read_report(spark, cfg)) == spark_rows(spark.createDataFrame(want, "a string, b timestamp, c long"))
+
+
+def test_groups_get_few_columns(spark):
+    # Each column is converted anew for each group, whatever its rows.
+    rows = spark.createDataFrame([], "tweetID string, time timestamp, partition int, offset long, receipt string")
+    node = unanswered(rows.withWatermark("time", "1 day"), 60, 4)._jdf.queryExecution().analyzed()
+    while node.nodeName() != "FlatMapGroupsInPandasWithState":
+        node = node.children().head()
+    assert node.children().head().output().size() == 3
+
+
 def test_open_posts_share_a_bounded_number_of_states(spark):
     folder = sf_folder("odd")
     root = tempfile.mkdtemp(prefix="murmur-alert-")
