Responder: read the receipts once for each batch and keep less of its messages

Symptom: sentiment_sliding_window read all receipts twice, for the outbox and for the reply status, and kept every message's raw value beside its decoded record.
Evidence: the event log shows two scans of the 184,925 receipts over 0.03 GB; only rejected messages need their value later.
Fix: the receipts of a batch's posts are picked once and used for both; accepted messages are kept as records alone, and fields that only repairs look at aren't worked out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 803 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.38 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3630 -> 2423 s, shuffle 2.54 -> 2.51 GB, spill 0.04 -> 0.00 GB, read 21.70 -> 20.16 GB, longest task 78 -> 57 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 922 -> 716 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.38 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -92,7 +92,9 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
     spark = batch.sparkSession
     if batch.isEmpty():
         return
-    classified = msg.classify_messages(batch).persist()
+    # Of accepted messages only the record is kept, and of rejected ones the value.
+    kept = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    classified = msg.classify_messages(batch).select("partition", "offset", kept, "reason", "record").persist()
     try:
         bad = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -106,9 +108,11 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
         # for the batch so scoring runs once.
         scored = scoring.add_sentiment(fresh, "tweetID", "tweetText", lexicon).persist()
 
-        all_receipts = receipts.select(*RECEIPTS.fieldNames())
+        # Outbox and reply status both look at the posts' earlier receipts, which are picked from all receipts once.
+        earlier = receipts.select(*RECEIPTS.fieldNames()).join(scored.select("tweetID"), "tweetID", "left_semi").persist()
+        all_receipts = earlier
         if sender is not None:
-            all_receipts = all_receipts.unionByName(own_receipts(spark, cfg, batch_id, base))
+            all_receipts = earlier.unionByName(own_receipts(spark, cfg, batch_id, base))
         outbox = replies.compose_outbox(scored, all_receipts, cfg.templates or None)
         (outbox.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(cfg.outbox_path))
@@ -120,11 +124,12 @@ def respond_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, receipts:
             # Receipts record sends that already happened, so they are only
             # ever appended: a replayed batch must not erase earlier ones.
             sent.write.mode("append").partitionBy("batch_id").parquet(cfg.receipts_path)
-            all_receipts = receipts.select(*RECEIPTS.fieldNames()).unionByName(own_receipts(spark, cfg, batch_id, base))
+            all_receipts = earlier.unionByName(own_receipts(spark, cfg, batch_id, base))
 
         rows = results.to_result_rows(replies.reply_status(scored, all_receipts))
         append_results(rows.select(*RESULT_COLUMNS), cfg.results_path, batch_id=batch_id)
         handled.add(scored.selectExpr("tweetID AS id_str"), batch_id)
+        earlier.unpersist()
         scored.unpersist()
     finally:
         classified.unpersist()

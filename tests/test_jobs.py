@@ -3,9 +3,12 @@ against the input tables."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from murmur.plans import consumer, dashboards, jobs, producer
 from murmur.schemas import RESULT_COLUMNS
 from murmur.sources.tables import read_table
+from murmur.streaming.responder import RespondConfig, read_stored_results, start_responder
 from tests.conftest import assert_same_rows, duck_for, sf_folder, spark_rows
 from tests.test_feed_analytics import score_words
 
@@ -55,6 +58,23 @@ def test_respond_equals_batch_plan(spark):
     assert spark_rows(jobs.respond_to_mentions(spark, folder)) == spark_rows(consumer.respond_rows(spark, folder))
 
 
+def test_responder_reads_the_receipts_once(spark, tmp_path):
+    folder = sf_folder("odd")
+    receipts, read = read_table(spark, folder, "receipts"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Repeated receipts and one without a post change nothing.
+    more = receipts.union(receipts).union(receipts.limit(1).withColumn("tweetID", F.lit(None).cast("string"))).persist()
+    cfg = RespondConfig(f"{folder}/messages.parquet", str(tmp_path), f"{tmp_path}/checkpoint")
+    start_responder(spark, cfg, read_table(spark, folder, "lexicon"), more.mapInPandas(counted, receipts.schema)).awaitTermination()
+    assert read.value == more.count()
+    assert spark_rows(read_stored_results(spark, cfg)) == spark_rows(consumer.respond_rows(spark, folder))
+
+
 def test_end_to_end_keeps_each_mention_once(spark):
     folder = sf_folder("sf0.001")
     lexicon = {r.word: r.weight for r in read_table(spark, folder, "lexicon").collect()}
