Sentiment: sum up only words that have a weight

Symptom: scoring posts took about as much CPU time as decoding them in sentiment_sliding_window.
Evidence: each word of a text was grouped by all of the post's columns, although few words are in the lexicon.
Fix: after the lexicon join only words with a weight go on, and each text's first one, which gives the text its row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 803 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.38 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3630 -> 2423 s, shuffle 2.54 -> 2.51 GB, spill 0.04 -> 0.00 GB, read 21.70 -> 20.16 GB, longest task 78 -> 57 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 922 -> 716 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.38 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -43,7 +43,8 @@ def token_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
     pairs = F.zip_with(tk, shifted, lambda t, p: F.struct(t.alias("tok"), p.alias("prev")))
     exploded = tokenised.select(*keys, F.explode_outer(pairs).alias("_p"))
     lex = lexicon_side(lexicon)
-    joined = exploded.join(lex, exploded["_p.tok"] == lex["_tok"], "left")
+    # Of the tokens without a weight only a text's first is kept, which gives the text its row.
+    joined = exploded.join(lex, exploded["_p.tok"] == lex["_tok"], "left").filter("_w IS NOT NULL OR _p.prev IS NULL")
     signed = F.when(F.col("_p.prev").isin(*NEGATORS), -F.col("_w")).otherwise(F.col("_w"))
     return (joined.groupBy(*keys)
             .agg(F.count("_w").alias("matches"),

@@ -51,6 +51,14 @@ def test_sentiment_cases(spark):
     assert matches["9"] == 1 and matches["7"] == 0
 
 
+def test_every_text_keeps_its_row_whatever_the_lexicon_holds(spark):
+    # Made up for the test: a repeated id, one without a value, and texts that hold no word or no known word.
+    df = spark.createDataFrame([("1", "good day"), ("1", "good day"), (None, "odd"), ("2", None), ("3", "12"), ("4", "day no good good")], "id string, text string")
+    lex = spark.createDataFrame([("good", 60), ("good", 20), ("day", None), (None, 5)], "word string, weight int")
+    got = sorted((str(r.id), r.matches, r.score_sum) for r in score_texts(df, "id", "text", lex).collect())
+    assert got == [("1", 4, 160), ("2", 0, 0), ("3", 0, 0), ("4", 4, 0), ("None", 0, 0)]
+
+
 def test_term_boundaries(spark):
     rows = [("#SuperLeague!", True), ("(#superleague)", True), ("#SuperLeagueOut", False),
             ("#SuperLeague_", False), ("x#SuperLeague", False), ("＃SuperLeague", False),

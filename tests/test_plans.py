@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -42,6 +43,11 @@ def test_plan_shape(spark, plan):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_words_without_a_weight_are_not_summed_up(spark):
+    text = plan_text(producer.score_post_sentiment(spark, sf_folder("sf0.01")))
+    assert re.search(r"isnotnull\(_w#\d+L?\) OR isnull\(", text)
+
+
 def test_search_predicates_reach_the_scan(spark):
     text = plan_text(producer.filter_mentions(spark, sf_folder("sf0.01")))
     assert "EqualTo(lang,en)" in text and "GreaterThanOrEqual(created_at" in text
